@@ -20,3 +20,11 @@ def parse_uprn(col: Column | str) -> Column:
     text = F.btrim(F.col(col).cast("string") if isinstance(col, str) else col.cast("string"), F.lit(" "))
     digits = F.regexp_extract(text, r"^([0-9]+)", 1)
     return F.when(text.rlike(_KEY_TEXT), digits.try_cast("long"))
+
+
+# The same reading of a text key in DuckDB SQL, for reference queries over a
+# column named UPRN.
+UPRN_KEY_SQL = (
+    r"CASE WHEN regexp_full_match(trim(UPRN), '[0-9]+(\.0*)?') "
+    r"THEN TRY_CAST(regexp_extract(trim(UPRN), '^[0-9]+') AS BIGINT) END"
+)

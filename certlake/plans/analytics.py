@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from certlake.functions.keys import parse_uprn
+from certlake.functions.keys import UPRN_KEY_SQL, parse_uprn
 from certlake.functions.publish import publish_fuel
 from certlake.operators.relational import keep_located, latest_per_key
 from certlake.sources import tables
@@ -227,3 +227,125 @@ def floor_area_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("_q")[2].alias("p75"),
         "n",
     )
+
+
+# Reference SQL (DuckDB) of the analytics jobs.
+
+_NEWEST_DOMESTIC_SQL = f"""
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY key ORDER BY INSPECTION_DATE DESC NULLS LAST, LMK_KEY) AS rn
+    FROM (SELECT {UPRN_KEY_SQL} AS key, * FROM domestic_certs) WHERE key IS NOT NULL
+  ) WHERE rn = 1
+"""
+
+LOCATED_FUEL_COUNTS_SQL = f"""
+WITH homes AS (
+  SELECT n.MAIN_FUEL FROM ({_NEWEST_DOMESTIC_SQL}) n
+  JOIN uprn_locations l ON l.uprn = n.key
+  WHERE l.geometry.x IS NOT NULL AND l.geometry.y IS NOT NULL
+)
+SELECT trim(
+    replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(
+      lower(MAIN_FUEL),
+      '- this is for backwards compatibility only and should not be used', ''),
+      'to be used only when there is no heating/hot-water system or data is from a community network', 'none'),
+      'to be used only when there is no heating/hot-water system', 'none'),
+      'no heating/hot-water system or data is from a community network', 'none'),
+      'appliances able to use ', ''),
+      '(not community)', ''),
+      'solid fuel: ', ''),
+      'gas: ', ''),
+      'electric', 'electricity'),
+      'electricity: ', ''),
+      'oil: ', ''),
+    ' ' || chr(9) || chr(13) || chr(10)) AS fuel,
+  count(*) AS properties
+FROM homes GROUP BY 1
+"""
+
+RATING_BAND_BY_YEAR_SQL = """
+SELECT CAST(year(LODGEMENT_DATE) AS INTEGER) AS year, CURRENT_ENERGY_RATING AS band, count(*) AS certificates
+FROM (SELECT DISTINCT LMK_KEY, LODGEMENT_DATE, CURRENT_ENERGY_RATING FROM domestic_certs)
+GROUP BY 1, 2
+"""
+
+PROPERTY_HISTORY_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT {UPRN_KEY_SQL} AS key, LMK_KEY, INSPECTION_DATE, CURRENT_ENERGY_EFFICIENCY FROM domestic_certs
+), k AS (SELECT * FROM c WHERE key IS NOT NULL),
+firsts AS (
+  SELECT key, CURRENT_ENERGY_EFFICIENCY AS eff FROM (
+    SELECT *, row_number() OVER (PARTITION BY key ORDER BY INSPECTION_DATE, LMK_KEY) AS rn
+    FROM k WHERE INSPECTION_DATE IS NOT NULL) WHERE rn = 1
+), lasts AS (
+  SELECT key, CURRENT_ENERGY_EFFICIENCY AS eff FROM (
+    SELECT *, row_number() OVER (PARTITION BY key ORDER BY INSPECTION_DATE DESC, LMK_KEY) AS rn
+    FROM k WHERE INSPECTION_DATE IS NOT NULL) WHERE rn = 1
+), g AS (
+  SELECT key, count(DISTINCT LMK_KEY) AS certificates, min(INSPECTION_DATE) AS first_date,
+         max(INSPECTION_DATE) AS last_date
+  FROM k GROUP BY key
+)
+SELECT g.key AS UPRN, g.certificates, g.first_date, g.last_date, f.eff AS first_eff, l.eff AS last_eff,
+       l.eff - f.eff AS change
+FROM g LEFT JOIN firsts f ON f.key = g.key LEFT JOIN lasts l ON l.key = g.key
+"""
+
+RECOMMENDATIONS_FOR_CURRENT_HOMES_SQL = f"""
+SELECT r.IMPROVEMENT_SUMMARY_TEXT AS summary, count(DISTINCT n.key) AS homes, count(*) AS items
+FROM ({_NEWEST_DOMESTIC_SQL}) n JOIN domestic_recommendations r ON r.LMK_KEY = n.LMK_KEY
+GROUP BY 1
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT 'domestic' AS register, CAST(LMK_KEY AS VARCHAR) AS id, count(*) AS copies
+FROM domestic_certs GROUP BY LMK_KEY HAVING count(*) > 1
+UNION ALL
+SELECT 'nondomestic', CAST(LMK_KEY AS VARCHAR), count(*) FROM nondom_certs GROUP BY LMK_KEY HAVING count(*) > 1
+UNION ALL
+SELECT 'scotland', REPORT_REFERENCE_NUMBER, count(*) FROM scot_domestic_certs
+GROUP BY REPORT_REFERENCE_NUMBER HAVING count(*) > 1
+"""
+
+UNLOCATED_PROPERTIES_SQL = f"""
+WITH keys AS (
+  SELECT DISTINCT 'domestic' AS register, {UPRN_KEY_SQL} AS key FROM domestic_certs
+  UNION SELECT 'nondomestic', UPRN FROM nondom_certs
+  UNION SELECT 'scot_domestic', OSG_UPRN FROM scot_domestic_certs
+  UNION SELECT 'scot_nondomestic', OSG_UPRN FROM scot_nondom_certs
+  UNION SELECT 'display', UPRN FROM display_certs
+)
+SELECT k.register, count(*) AS properties,
+  count(*) FILTER (WHERE l.uprn IS NULL) AS missing,
+  count(*) FILTER (WHERE l.uprn IS NOT NULL AND (l.geometry.x IS NULL OR l.geometry.y IS NULL)) AS empty
+FROM keys k LEFT JOIN uprn_locations l ON l.uprn = k.key
+WHERE k.key IS NOT NULL
+GROUP BY k.register
+"""
+
+MIXED_USE_PROPERTIES_SQL = f"""
+WITH d AS (
+  SELECT key, count(DISTINCT LMK_KEY) AS domestic_certs
+  FROM (SELECT {UPRN_KEY_SQL} AS key, LMK_KEY FROM domestic_certs) WHERE key IS NOT NULL GROUP BY key
+), n AS (
+  SELECT UPRN AS key, count(DISTINCT LMK_KEY) AS nondomestic_certs FROM nondom_certs
+  WHERE UPRN IS NOT NULL GROUP BY UPRN
+)
+SELECT d.key AS UPRN, d.domestic_certs, n.nondomestic_certs FROM d JOIN n ON n.key = d.key
+"""
+
+OPERATIONAL_VS_ASSET_RATING_SQL = """
+WITH d AS (
+  SELECT * FROM (SELECT *, row_number() OVER (
+      PARTITION BY UPRN ORDER BY INSPECTION_DATE DESC NULLS LAST, LMK_KEY) AS rn
+    FROM display_certs WHERE UPRN IS NOT NULL) WHERE rn = 1
+), a AS (
+  SELECT * FROM (SELECT *, row_number() OVER (
+      PARTITION BY UPRN ORDER BY INSPECTION_DATE DESC NULLS LAST, LMK_KEY) AS rn
+    FROM nondom_certs WHERE UPRN IS NOT NULL) WHERE rn = 1
+)
+SELECT d.UPRN, d.CURRENT_OPERATIONAL_RATING AS operational, a.ASSET_RATING AS asset,
+       d.OPERATIONAL_RATING_BAND AS operational_band, a.ASSET_RATING_BAND AS asset_band,
+       d.CURRENT_OPERATIONAL_RATING - a.ASSET_RATING AS gap
+FROM d JOIN a ON a.UPRN = d.UPRN
+"""

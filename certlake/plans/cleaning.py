@@ -350,3 +350,44 @@ def clean_domestic_scotland(spark: SparkSession, source_dir: str) -> DataFrame:
         scottish=True,
     )
     return stage.stage_and_reload(frame, path)
+
+
+# Reference SQL (DuckDB) of the non-domestic cleaners.
+
+NEWEST_LOCATED_NONDOMESTIC_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY UPRN ORDER BY INSPECTION_DATE DESC NULLS LAST, LMK_KEY) AS rn
+  FROM nondom_certs WHERE UPRN IS NOT NULL
+)
+SELECT r.UPRN, r.ADDRESS1, r.ADDRESS2, r.ASSET_RATING, r.PROPERTY_TYPE, r.ASSET_RATING_BAND,
+       r.TRANSACTION_TYPE, r.FLOOR_AREA, r.INSPECTION_DATE, r.MAIN_HEATING_FUEL, l.geometry
+FROM r JOIN uprn_locations l ON l.uprn = r.UPRN
+WHERE r.rn = 1 AND l.geometry.x IS NOT NULL AND l.geometry.y IS NOT NULL
+"""
+
+
+def _newest_located_scottish_nondomestic_sql() -> str:
+    from certlake.plans.columns import standardised_sql
+
+    return f"""
+WITH s AS (
+  SELECT OSG_UPRN AS UPRN, ADDRESS1, ADDRESS2, CURRENT_ENERGY_PERFORMANCE_RATING AS ASSET_RATING,
+         PROPERTY_TYPE, ENERGY_BAND AS ASSET_RATING_BAND, TRANSACTION_TYPE,
+         TOTAL_FLOOR_AREA_M2 AS FLOOR_AREA, DATE_OF_ASSESSMENT AS INSPECTION_DATE,
+         MAIN_HEATING_FUEL, REPORT_REFERENCE_NUMBER
+  FROM scot_nondom_certs
+), r AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY UPRN ORDER BY INSPECTION_DATE DESC NULLS LAST, REPORT_REFERENCE_NUMBER) AS rn
+  FROM s WHERE UPRN IS NOT NULL
+)
+SELECT r.UPRN, r.ADDRESS1, r.ADDRESS2, r.ASSET_RATING, r.PROPERTY_TYPE, r.ASSET_RATING_BAND,
+       r.TRANSACTION_TYPE, r.FLOOR_AREA, r.INSPECTION_DATE,
+       {standardised_sql('r.MAIN_HEATING_FUEL')} AS MAIN_HEATING_FUEL,
+       l.geometry
+FROM r JOIN uprn_locations l ON l.uprn = r.UPRN
+WHERE r.rn = 1 AND l.geometry.x IS NOT NULL AND l.geometry.y IS NOT NULL
+"""
+
+
+NEWEST_LOCATED_SCOTTISH_NONDOMESTIC_SQL = _newest_located_scottish_nondomestic_sql()

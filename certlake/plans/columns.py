@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from certlake.functions import publish as pub
 from certlake.functions.ages import age_band
-from certlake.functions.keys import parse_uprn
+from certlake.functions.keys import UPRN_KEY_SQL, parse_uprn
 from certlake.functions.text import normalise_u_value, split_bilingual, standardise_text
 from certlake.operators import quality
 from certlake.operators.relational import (
@@ -240,11 +240,6 @@ def all_null_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 # Reference SQL (DuckDB, over the tables as views under their names) stating
 # what each column job returns.  The test suite compares the jobs with them.
 
-# The text property key read as a number, in DuckDB terms.
-UPRN_KEY_SQL = (
-    r"CASE WHEN regexp_full_match(trim(UPRN), '[0-9]+(\.0*)?') "
-    r"THEN TRY_CAST(regexp_extract(trim(UPRN), '^[0-9]+') AS BIGINT) END"
-)
 
 _ELEMENT_LEVELS = "('Very Good', 'Good', 'Average', 'Poor', 'Very Poor')"
 
@@ -321,15 +316,12 @@ SELECT input,
 FROM p
 """
 
-STANDARDISED_TEXT_SQL = """
-WITH v AS (
-  SELECT FLOOR_DESCRIPTION AS input FROM domestic_certs
-  UNION SELECT MAINHEAT_DESCRIPTION FROM domestic_certs
-  UNION SELECT WINDOWS_DESCRIPTION FROM domestic_certs
-)
-SELECT input,
-  replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(
-    lower(input),
+
+
+def standardised_sql(expr: str) -> str:
+    """DuckDB text of the standardisation of the SQL expression ``expr``."""
+    return f"""replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(
+    lower({expr}),
     repeat('?', 52), ', '),
     'house coal', 'coal'),
     '&', 'and'),
@@ -342,7 +334,17 @@ SELECT input,
     '  ', ' '),
     'fully', 'full'),
     'electricity', 'electric'),
-    'description:', '') AS output
+    'description:', '')"""
+
+
+STANDARDISED_TEXT_SQL = f"""
+WITH v AS (
+  SELECT FLOOR_DESCRIPTION AS input FROM domestic_certs
+  UNION SELECT MAINHEAT_DESCRIPTION FROM domestic_certs
+  UNION SELECT WINDOWS_DESCRIPTION FROM domestic_certs
+)
+SELECT input,
+  {standardised_sql('input')} AS output
 FROM v WHERE input IS NOT NULL
 """
 

@@ -164,3 +164,85 @@ def ingest_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     """The property location lookup: key plus point geometry, unchanged."""
     return tables.read_table(spark, source_dir, tables.LOCATIONS).select("uprn", "geometry")
+
+
+# Reference SQL (DuckDB) of the import jobs.
+
+_NUMBER_RE = r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _truncated_sql(column: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match(trim({column}), '{_NUMBER_RE}') "
+        f"THEN TRY_CAST(trunc(TRY_CAST(trim({column}) AS DOUBLE)) AS INTEGER) END"
+    )
+
+
+def _flag_sql(column: str) -> str:
+    return (
+        f"CASE WHEN {column} IS NULL THEN NULL WHEN {column} = 'Y' THEN true "
+        f"WHEN {column} = 'N' THEN false ELSE error('unknown flag in {column}') END"
+    )
+
+
+def _nulled_sql(column: str, markers: list[str]) -> str:
+    listed = ", ".join("'" + m + "'" for m in markers)
+    return f"CASE WHEN {column} NOT IN ({listed}) THEN {column} END"
+
+
+_DOMESTIC_MARKER_SQL = {
+    "MAIN_HEATING_CONTROLS": ["%%MAINHEATCONTROL%%"],
+    "FLOOR_LEVEL": ["NO DATA!", "NODATA!"],
+    "ENERGY_TARIFF": ["NO DATA!", "INVALID!"],
+    "GLAZED_TYPE": ["NO DATA!", "INVALID!"],
+    "MAIN_FUEL": ["NO DATA!", "INVALID!"],
+    "GLAZED_AREA": ["NO DATA!"],
+    "MECHANICAL_VENTILATION": ["NO DATA!"],
+    "FLOOR_ENERGY_EFF": ["NO DATA!", "N/A"],
+    "MAINHEAT_ENERGY_EFF": ["N/A"],
+    "MAINHEATC_ENERGY_EFF": ["N/A"],
+    "HOT_WATER_ENERGY_EFF": ["N/A"],
+    "WINDOWS_ENERGY_EFF": ["N/A"],
+    "WALLS_ENERGY_EFF": ["N/A"],
+    "ROOF_ENERGY_EFF": ["N/A"],
+    "LIGHTING_ENERGY_EFF": ["N/A"],
+    "SHEATING_ENERGY_EFF": ["N/A"],
+    "CURRENT_ENERGY_RATING": ["INVALID!"],
+    "POTENTIAL_ENERGY_RATING": ["INVALID!"],
+}
+
+TYPED_DOMESTIC_SQL = (
+    "SELECT * EXCLUDE (CONSTITUENCY) REPLACE (\n  "
+    + ",\n  ".join(
+        [f"{_flag_sql(c)} AS {c}" for c in ("MAINS_GAS_FLAG", "FLAT_TOP_STOREY", "SOLAR_WATER_HEATING_FLAG")]
+        + [
+            f"{_truncated_sql(c)} AS {c}"
+            for c in ("ENERGY_CONSUMPTION_POTENTIAL", "HEATING_COST_CURRENT", "HOT_WATER_COST_CURRENT",
+                      "LIGHTING_COST_CURRENT")
+        ]
+        + [f"{_truncated_sql(_nulled_sql('MAIN_HEATING_CONTROLS', ['%%MAINHEATCONTROL%%']))} AS MAIN_HEATING_CONTROLS"]
+        + [f"{_nulled_sql(c, m)} AS {c}" for c, m in _DOMESTIC_MARKER_SQL.items() if c != "MAIN_HEATING_CONTROLS"]
+    )
+    + "\n) FROM domestic_certs"
+)
+
+_SCOTTISH_MARKER_LIST = ["NO DATA!", "N/A", "N/A | N/A", "N/A | N/A | N/A"]
+
+TYPED_SCOTTISH_DOMESTIC_SQL = (
+    "SELECT * REPLACE (\n  "
+    + ",\n  ".join(
+        [f"{_truncated_sql(c)} AS {c}" for c in ("WIND_TURBINES_COUNT", "OPEN_FIREPLACES_COUNT")]
+        + [
+            f"{_nulled_sql(c, _SCOTTISH_MARKER_LIST)} AS {c}"
+            for c in ("FLOOR_ENERGY_EFF", "MAINHEAT_ENERGY_EFF", "MAINHEATC_ENERGY_EFF", "HOT_WATER_ENERGY_EFF",
+                      "WINDOWS_ENERGY_EFF", "WALL_ENERGY_EFF", "ROOF_ENERGY_EFF", "LIGHTING_ENERGY_EFF")
+        ]
+    )
+    + "\n) FROM scot_domestic_certs"
+)
+
+RAW_NONDOMESTIC_SQL = "SELECT * EXCLUDE (POSTTOWN) FROM nondom_certs"
+RAW_SCOTTISH_NONDOMESTIC_SQL = "SELECT * FROM scot_nondom_certs"
+RAW_DISPLAY_SQL = "SELECT * FROM display_certs"
+RAW_RECOMMENDATIONS_SQL = "SELECT * FROM domestic_recommendations"
+LOCATION_LOOKUP_SQL = "SELECT uprn, geometry FROM uprn_locations"

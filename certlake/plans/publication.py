@@ -142,3 +142,23 @@ def gb_nondomestic(spark: SparkSession, source_dir: str) -> DataFrame:
         cleaning.clean_nondomestic(spark, source_dir), cleaning.clean_nondomestic_scotland(spark, source_dir)
     )
     return stage.stage_and_reload(frame, _published_path(spark, "gb_nondomestic"))
+
+
+# Reference SQL (DuckDB) of the published GB non-domestic table.
+GB_NONDOMESTIC_SQL = f"""
+WITH stacked AS (
+  SELECT * FROM ({cleaning.NEWEST_LOCATED_NONDOMESTIC_SQL})
+  UNION ALL
+  SELECT * FROM ({cleaning.NEWEST_LOCATED_SCOTTISH_NONDOMESTIC_SQL})
+)
+SELECT UPRN, ADDRESS1 AS adr1, ADDRESS2 AS adr2, ASSET_RATING AS rating, PROPERTY_TYPE AS type,
+  CASE WHEN ASSET_RATING_BAND = 'Carbon Neu' THEN 'A+'
+       WHEN ASSET_RATING_BAND = 'INVALID!' THEN NULL
+       ELSE ASSET_RATING_BAND END AS band,
+  replace(TRANSACTION_TYPE, '.', '') AS transaction,
+  FLOOR_AREA AS area,
+  lower(MAIN_HEATING_FUEL) AS fuel,
+  geometry,
+  CAST(year(INSPECTION_DATE) AS INTEGER) AS year
+FROM stacked
+"""

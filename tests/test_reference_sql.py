@@ -37,6 +37,44 @@ CASES = {
 }
 
 
+CASES.update(
+    {
+        "clean_nondomestic": (cleaning.clean_nondomestic, cleaning.NEWEST_LOCATED_NONDOMESTIC_SQL),
+        "clean_nondomestic_scotland": (
+            cleaning.clean_nondomestic_scotland,
+            cleaning.NEWEST_LOCATED_SCOTTISH_NONDOMESTIC_SQL,
+        ),
+        "gb_nondomestic": (publication.gb_nondomestic, publication.GB_NONDOMESTIC_SQL),
+        "classify_properties": (classification.classify_properties, classification.CLASSIFICATION_SQL),
+        "export_classification_spatial": (
+            classification.export_classification_spatial,
+            classification.CLASSIFICATION_SPATIAL_SQL,
+        ),
+        "import_domestic": (imports.import_domestic, imports.TYPED_DOMESTIC_SQL),
+        "import_domestic_scotland": (imports.import_domestic_scotland, imports.TYPED_SCOTTISH_DOMESTIC_SQL),
+        "import_nondomestic": (imports.import_nondomestic, imports.RAW_NONDOMESTIC_SQL),
+        "import_nondomestic_scotland": (imports.import_nondomestic_scotland, imports.RAW_SCOTTISH_NONDOMESTIC_SQL),
+        "import_display": (imports.import_display, imports.RAW_DISPLAY_SQL),
+        "ingest_recommendations": (imports.ingest_recommendations, imports.RAW_RECOMMENDATIONS_SQL),
+        "load_locations": (imports.load_locations, imports.LOCATION_LOOKUP_SQL),
+        "located_fuel_counts": (analytics.located_fuel_counts, analytics.LOCATED_FUEL_COUNTS_SQL),
+        "rating_band_by_year": (analytics.rating_band_by_year, analytics.RATING_BAND_BY_YEAR_SQL),
+        "property_history": (analytics.property_history, analytics.PROPERTY_HISTORY_SQL),
+        "recommendations_for_current_homes": (
+            analytics.recommendations_for_current_homes,
+            analytics.RECOMMENDATIONS_FOR_CURRENT_HOMES_SQL,
+        ),
+        "duplicate_deliveries": (analytics.duplicate_deliveries, analytics.DUPLICATE_DELIVERIES_SQL),
+        "unlocated_properties": (analytics.unlocated_properties, analytics.UNLOCATED_PROPERTIES_SQL),
+        "mixed_use_properties": (analytics.mixed_use_properties, analytics.MIXED_USE_PROPERTIES_SQL),
+        "operational_vs_asset_rating": (
+            analytics.operational_vs_asset_rating,
+            analytics.OPERATIONAL_VS_ASSET_RATING_SQL,
+        ),
+    }
+)
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("table_set", ["small_dir", "odd_dir"])
 def test_job_matches_reference_sql(spark, request, name, table_set):
