@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certlake.functions.text import normalise_u_value, split_bilingual, standardise_text
-from certlake.operators.dictionary import map_distinct
 from certlake.operators.quality import unknown_values, UnknownValuesError
 from certlake.operators.relational import (
     SCOTTISH_DOMESTIC_NAMES,
@@ -25,7 +24,7 @@ from certlake.operators.relational import (
     latest_per_key,
     require_key,
 )
-from certlake.operators.rules import apply_rules
+from certlake.operators.rules import RULE_ARRAY_TYPE, field_rule_arrays, fold_rules
 from certlake.session import stage_dir
 from certlake.sources import stage, tables
 
@@ -137,20 +136,72 @@ DOMESTIC_TEXT: list[TextSpec] = [
 FUEL_TEXT = TextSpec("MAIN_HEATING_FUEL", split=False, translate=False, rules=("fuel",))
 
 
-def _clean_values(values: DataFrame, spec: TextSpec, rules: DataFrame | None) -> DataFrame:
-    """``(input, output)`` for the distinct values of one column."""
-    out = values.withColumn("output", F.col("input"))
-    for _ in range(spec.passes):
-        if spec.split:
-            out = out.withColumn("output", split_bilingual("output"))
-        out = out.withColumn("output", standardise_text("output"))
-        if spec.translate and rules is not None:
-            out = apply_rules(out, "output", rules, [WELSH_RULES])
-        if spec.fix_units:
-            out = out.withColumn("output", normalise_u_value("output"))
-    if spec.rules and rules is not None:
-        out = apply_rules(out, "output", rules, list(spec.rules))
-    return out.select("input", "output")
+def _spec_table(spark: SparkSession, specs: Sequence[TextSpec], rules: DataFrame | None) -> DataFrame:
+    """One row per cleaned column: its flags and its ordered rule arrays.
+
+    ``welsh_rules`` holds the phrase rules applied after standardising;
+    ``field_rules`` the column's own rule fields, concatenated in order.
+    The table has one row per spec, so it is broadcast.
+    """
+    spec_df = spark.createDataFrame(
+        [(s.column, s.split, s.translate, s.fix_units, s.passes, list(s.rules)) for s in specs],
+        "column_name string, split boolean, translate boolean, fix_units boolean, passes int, fields array<string>",
+    )
+    empty = F.array().cast(RULE_ARRAY_TYPE)
+    if rules is None:
+        return spec_df.select("*", empty.alias("welsh_rules"), empty.alias("field_rules")).drop("fields")
+    arrays = field_rule_arrays(rules)
+    exploded = spec_df.select("column_name", F.posexplode_outer("fields").alias("pos", "field"))
+    ordered = exploded.join(arrays, "field", "left").groupBy("column_name").agg(
+        F.array_sort(
+            F.collect_list(F.struct(F.coalesce("pos", F.lit(0)).alias("pos"), F.coalesce("rules", empty).alias("r")))
+        ).alias("_parts")
+    )
+    field_rules = ordered.select("column_name", F.flatten(F.transform("_parts", lambda p: p["r"])).alias("field_rules"))
+    welsh = arrays.where(F.col("field") == WELSH_RULES).select(F.col("rules").alias("welsh_rules"))
+    return (
+        spec_df.drop("fields")
+        .join(field_rules, "column_name", "left")
+        .join(welsh, how="left")
+        .withColumns(
+            {
+                "welsh_rules": F.coalesce("welsh_rules", empty),
+                "field_rules": F.coalesce("field_rules", empty),
+            }
+        )
+    )
+
+
+def _common_steps(df: DataFrame, source: str, target: str) -> DataFrame:
+    """Split (when set), standardise, translate (when set), repair U-values
+    (when set), one projection per step so no step's expression is copied
+    into the next."""
+    steps = [
+        F.when(F.col("split"), split_bilingual(source)).otherwise(F.col(source)),
+        standardise_text(F.col("_step")),
+        F.when(F.col("translate"), fold_rules(F.col("_step"), F.col("welsh_rules"))).otherwise(F.col("_step")),
+        F.when(F.col("fix_units"), normalise_u_value(F.col("_step"))).otherwise(F.col("_step")),
+    ]
+    for expr in steps:
+        df = df.withColumn("_step", expr)
+    return df.withColumnRenamed("_step", target)
+
+
+def clean_values(values: DataFrame, specs: Sequence[TextSpec], rules: DataFrame | None) -> DataFrame:
+    """``(column_name, input, output)`` for distinct ``(column_name, input)`` rows.
+
+    Every column's cleaning runs in the same projections: the broadcast spec
+    table supplies each value's flags and rule arrays, and the ordered rules
+    are folded over the value with ``aggregate``.
+    """
+    spec = F.broadcast(_spec_table(values.sparkSession, specs, rules))
+    joined = values.join(spec, "column_name")
+    once = _common_steps(joined, "input", "_once")
+    twice = _common_steps(once.where(F.col("passes") >= 2), "_once", "_twice")
+    passed = once.where(F.col("passes") < 2).withColumn("_twice", F.col("_once")).unionByName(twice)
+    return passed.select(
+        "column_name", "input", fold_rules(F.col("_twice"), F.col("field_rules")).alias("output")
+    )
 
 
 def text_dictionary(df: DataFrame, specs: Sequence[TextSpec], rules: DataFrame | None) -> DataFrame:
@@ -169,25 +220,27 @@ def text_dictionary(df: DataFrame, specs: Sequence[TextSpec], rules: DataFrame |
             )
         )
     ).where(F.col("input").isNotNull())
-    distinct = melted.distinct()
-    parts = [
-        _clean_values(distinct.where(F.col("column_name") == s.column).select("input"), s, rules).select(
-            F.lit(s.column).alias("column_name"), "input", "output"
-        )
-        for s in present
-    ]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    return clean_values(melted.distinct(), present, rules)
+
+
+# A dictionary up to this size (bytes of text) is broadcast to the rows by
+# an explicit hint; a larger one is joined without it, and adaptive
+# execution decides per join from the measured size.
+BROADCAST_DICTIONARY_BYTES = 64 * 1024 * 1024
 
 
 def apply_dictionary(df: DataFrame, dictionary: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace each column by its cleaned value from ``dictionary``.
 
-    Each join's right side is one column's slice of a small stored
-    dictionary, so adaptive execution broadcasts it from its measured size.
+    The dictionary's size is measured first (one aggregation over the
+    stored, small table); when it is within ``BROADCAST_DICTIONARY_BYTES``
+    every column's lookup is a broadcast hash join, and all of them run in
+    the same stage as the scan of ``df``.
     """
+    size = dictionary.agg(
+        F.sum(F.length("input") + F.coalesce(F.length("output"), F.lit(0)) + F.lit(32)).alias("bytes")
+    ).first()["bytes"]
+    small = size is None or size <= BROADCAST_DICTIONARY_BYTES
     out = df
     for c in columns:
         if c not in df.columns:
@@ -195,6 +248,8 @@ def apply_dictionary(df: DataFrame, dictionary: DataFrame, columns: Sequence[str
         d = dictionary.where(F.col("column_name") == c).select(
             F.col("input").alias(f"_{c}_in"), F.col("output").alias(f"_{c}_out")
         )
+        if small:
+            d = F.broadcast(d)
         out = out.join(d, out[c] == d[f"_{c}_in"], "left")
         out = out.withColumn(c, F.col(f"_{c}_out")).drop(f"_{c}_in", f"_{c}_out")
     return out
@@ -220,11 +275,15 @@ def clean_nondomestic_frame(raw: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def clean_nondomestic_scotland_frame(raw: DataFrame, locations: DataFrame) -> DataFrame:
-    """Scottish non-domestic: E&W names, newest located row, fuel standardised."""
+    """Scottish non-domestic: E&W names, newest located row, fuel standardised.
+
+    Thirteen literal replacements cost less per row than a dictionary's
+    extra shuffle, so the fuel text is standardised in place.
+    """
     renamed = harmonise_names(raw, SCOTTISH_NONDOMESTIC_NAMES)
     picked = renamed.select(*NONDOMESTIC_COLUMNS, "REPORT_REFERENCE_NUMBER")
     newest = newest_located(picked, locations, tie="REPORT_REFERENCE_NUMBER")
-    cleaned = map_distinct(newest, "MAIN_HEATING_FUEL", standardise_text)
+    cleaned = newest.withColumn("MAIN_HEATING_FUEL", standardise_text("MAIN_HEATING_FUEL"))
     return cleaned.select(*NONDOMESTIC_COLUMNS, "geometry")
 
 
@@ -232,13 +291,8 @@ def clean_display_frame(raw: DataFrame, locations: DataFrame, rules: DataFrame |
     """One located display certificate per building, heating fuel cleaned."""
     picked = raw.select(*DISPLAY_COLUMNS, "LMK_KEY")
     newest = newest_located(picked, locations, tie="LMK_KEY")
-    cleaned = map_distinct(
-        newest,
-        FUEL_TEXT.column,
-        lambda values, i, o: _clean_values(values.withColumnRenamed(i, "input"), FUEL_TEXT, rules),
-        frame=True,
-    )
-    return cleaned.select(*DISPLAY_COLUMNS, "geometry")
+    dictionary = text_dictionary(newest, [FUEL_TEXT], rules)
+    return apply_dictionary(newest, dictionary, [FUEL_TEXT.column]).select(*DISPLAY_COLUMNS, "geometry")
 
 
 def clean_domestic_frame(

@@ -10,8 +10,8 @@ the result equals one pass over all batches in any order.
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Iterable
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,15 +48,30 @@ def newest_per_home(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, "UPRN", "INSPECTION_DATE", ties=[F.col("LMK_KEY").desc()]).select(*LATEST_COLUMNS)
 
 
+def _ledger(spark: SparkSession, table_path: str):
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{table_path.rstrip('/')}/{_LEDGER}")
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
 def merged_batches(spark: SparkSession, table_path: str) -> set[str]:
-    """Ids of the batches already merged into the table."""
-    try:
-        ledger = spark.read.parquet(f"{table_path}/{_LEDGER}")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return set()
-        raise
-    return {r["batch_id"] for r in ledger.select("batch_id").distinct().collect()}
+    """Ids of the batches already merged into the table.
+
+    The ledger is a folder with one small marker file per merged batch,
+    holding the version that merge produced; listing it starts no job.
+    """
+    fs, folder = _ledger(spark, table_path)
+    if not fs.exists(folder):
+        return set()
+    return {unquote(status.getPath().getName()) for status in fs.listStatus(folder)}
+
+
+def _record(spark: SparkSession, table_path: str, batch_id: str, version: int) -> None:
+    fs, folder = _ledger(spark, table_path)
+    jvm = spark.sparkContext._jvm
+    out = fs.create(jvm.org.apache.hadoop.fs.Path(folder, quote(batch_id, safe="")), True)
+    out.write(bytearray(f"version {version}\n".encode("utf-8")))
+    out.close()
 
 
 def merge_batch(spark: SparkSession, table_path: str, batch_id: str, certificates: DataFrame) -> bool:
@@ -69,11 +84,7 @@ def merge_batch(spark: SparkSession, table_path: str, batch_id: str, certificate
     else:
         combined = stage.read_stage(spark, table_path).unionByName(incoming)
     version = stage.write_stage(newest_per_home(combined), table_path, info=batch_id)
-    entry = spark.createDataFrame(
-        [(batch_id, version, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))],
-        "batch_id string, version int, merged_at timestamp_ntz",
-    )
-    entry.coalesce(1).write.mode("append").parquet(f"{table_path}/{_LEDGER}")
+    _record(spark, table_path, batch_id, version)
     return True
 
 

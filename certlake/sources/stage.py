@@ -1,39 +1,51 @@
 """Stage tables: raw, clean and published tables written atomically.
 
-A stage table is a folder of numbered versions plus a small manifest.  A
-write lands a complete new version first and only then appends one manifest
-row naming it, so a reader never sees a half-written table and a job that
-dies mid-write leaves the previous version current.  Writing again replaces
-the table for readers ("overwrite"), which is also how a GIS export is
-replaced atomically.
+A stage table is a folder of numbered versions ``v000001``, ``v000002``, ...
+Each version is a complete Parquet table written by the executors; Spark's
+output committer adds the ``_SUCCESS`` marker only once every task has
+committed.  Readers take the highest version holding that marker, so a
+reader never sees a half-written table, a job that dies mid-write leaves the
+previous version current, and writing again replaces the table for readers
+("overwrite"), which is also how a GIS export is replaced atomically.
+
+Versions are found by listing the folder through Hadoop's file system API,
+which works on HDFS and object stores alike and starts no Spark job.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-_MANIFEST = "_manifest"
+_VERSION = re.compile(r"^v(\d{6})$")
+_COMMITTED = "_SUCCESS"
 
 
-def _manifest(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{path}/{_MANIFEST}")
-    except Exception as exc:  # no manifest yet: the table was never written
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
+    """``(number, committed)`` of every version folder under ``path``."""
+    fs, root = _fs(spark, path)
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        match = _VERSION.match(status.getPath().getName())
+        if status.isDirectory() and match:
+            marker = status.getPath().suffix("/" + _COMMITTED)
+            found.append((int(match.group(1)), bool(fs.exists(marker))))
+    return sorted(found)
 
 
 def current_version(spark: SparkSession, path: str) -> int | None:
     """Latest committed version number of the stage table, or None."""
-    manifest = _manifest(spark, path)
-    if manifest is None:
-        return None
-    row = manifest.agg(F.max("version").alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
+    committed = [n for n, ok in _versions(spark, path) if ok]
+    return committed[-1] if committed else None
 
 
 def write_stage(
@@ -46,20 +58,23 @@ def write_stage(
     """Write ``df`` as the next version of the stage table at ``path``.
 
     Returns the version number.  The data is written by the executors in
-    parallel; only the one-row manifest entry is made on the driver.
+    parallel; the driver only names the folder.  ``info`` is kept as a
+    one-line note beside the version, for people reading the folder.
     """
     spark = df.sparkSession
-    previous = current_version(spark, path)
-    version = 1 if previous is None else previous + 1
+    versions = _versions(spark, path)
+    version = versions[-1][0] + 1 if versions else 1
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{path}/v{version:06d}")
-    entry = spark.createDataFrame(
-        [(version, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), info)],
-        "version int, written_at timestamp_ntz, info string",
-    )
-    entry.coalesce(1).write.mode("append").parquet(f"{path}/{_MANIFEST}")
+    target = f"{path.rstrip('/')}/v{version:06d}"
+    writer.parquet(target)
+    if info:
+        fs, _ = _fs(spark, path)
+        jvm = spark.sparkContext._jvm
+        out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{target}.info"), True)
+        out.write(bytearray(info.encode("utf-8")))
+        out.close()
     return version
 
 
@@ -69,7 +84,7 @@ def read_stage(spark: SparkSession, path: str, version: int | None = None) -> Da
         version = current_version(spark, path)
     if version is None:
         raise FileNotFoundError(f"no stage table at {path}")
-    return spark.read.parquet(f"{path}/v{version:06d}")
+    return spark.read.parquet(f"{path.rstrip('/')}/v{version:06d}")
 
 
 def stage_and_reload(df: DataFrame, path: str, **kwargs) -> DataFrame:
