@@ -45,12 +45,15 @@ AGE_MARKERS = ["INVALID!", "NO DATA!"]
 
 
 def bin_year(year: Column) -> Column:
-    """Published band of an integer year (bounds inclusive)."""
-    out = None
-    for label, last in AGE_BANDS:
-        cond = year.isNotNull() if last is None else year <= last
-        out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
-    return out
+    """Published band of an integer year (bounds inclusive).
+
+    The band's position is the number of band ends the year lies beyond,
+    so the year appears once in the expression however many bands there are.
+    """
+    ends = F.array(*[F.lit(last) for _, last in AGE_BANDS if last is not None])
+    labels = F.array(*[F.lit(label) for label, _ in AGE_BANDS])
+    beyond = F.aggregate(ends, F.lit(0), lambda n, last: n + F.when(year > last, 1).otherwise(0))
+    return F.when(year.isNotNull(), F.element_at(labels, beyond + 1))
 
 
 def simplify_age(col: Column | str) -> Column:
@@ -61,11 +64,8 @@ def simplify_age(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     binned = F.coalesce(bin_year(truncate_to_int(c)), c)
-    out = None
-    for alias, band in BAND_ALIASES:
-        cond = binned == alias
-        out = F.when(cond, F.lit(band)) if out is None else out.when(cond, F.lit(band))
-    return out.otherwise(binned)
+    aliases = F.create_map(*[F.lit(x) for pair in BAND_ALIASES for x in pair])
+    return F.coalesce(F.element_at(aliases, binned), binned)
 
 
 def age_band(col: Column | str) -> Column:

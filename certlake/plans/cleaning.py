@@ -172,16 +172,20 @@ def _spec_table(spark: SparkSession, specs: Sequence[TextSpec], rules: DataFrame
     )
 
 
-def _common_steps(df: DataFrame, source: str, target: str) -> DataFrame:
+def _common_steps(df: DataFrame, source: str, target: str, specs: Sequence[TextSpec]) -> DataFrame:
     """Split (when set), standardise, translate (when set), repair U-values
     (when set), one projection per step so no step's expression is copied
-    into the next."""
-    steps = [
-        F.when(F.col("split"), split_bilingual(source)).otherwise(F.col(source)),
-        standardise_text(F.col("_step")),
-        F.when(F.col("translate"), fold_rules(F.col("_step"), F.col("welsh_rules"))).otherwise(F.col("_step")),
-        F.when(F.col("fix_units"), normalise_u_value(F.col("_step"))).otherwise(F.col("_step")),
-    ]
+    into the next.  A step no spec asks for is left out of the plan."""
+    steps = []
+    if any(s.split for s in specs):
+        steps.append(F.when(F.col("split"), split_bilingual(source)).otherwise(F.col(source)))
+    steps.append(standardise_text(F.col("_step") if steps else F.col(source)))
+    if any(s.translate for s in specs):
+        steps.append(
+            F.when(F.col("translate"), fold_rules(F.col("_step"), F.col("welsh_rules"))).otherwise(F.col("_step"))
+        )
+    if any(s.fix_units for s in specs):
+        steps.append(F.when(F.col("fix_units"), normalise_u_value(F.col("_step"))).otherwise(F.col("_step")))
     for expr in steps:
         df = df.withColumn("_step", expr)
     return df.withColumnRenamed("_step", target)
@@ -196,9 +200,12 @@ def clean_values(values: DataFrame, specs: Sequence[TextSpec], rules: DataFrame
     """
     spec = F.broadcast(_spec_table(values.sparkSession, specs, rules))
     joined = values.join(spec, "column_name")
-    once = _common_steps(joined, "input", "_once")
-    twice = _common_steps(once.where(F.col("passes") >= 2), "_once", "_twice")
-    passed = once.where(F.col("passes") < 2).withColumn("_twice", F.col("_once")).unionByName(twice)
+    once = _common_steps(joined, "input", "_once", specs)
+    if any(s.passes >= 2 for s in specs):
+        twice = _common_steps(once.where(F.col("passes") >= 2), "_once", "_twice", specs)
+        passed = once.where(F.col("passes") < 2).withColumn("_twice", F.col("_once")).unionByName(twice)
+    else:
+        passed = once.withColumn("_twice", F.col("_once"))
     return passed.select(
         "column_name", "input", fold_rules(F.col("_twice"), F.col("field_rules")).alias("output")
     )
@@ -229,18 +236,24 @@ def text_dictionary(df: DataFrame, specs: Sequence[TextSpec], rules: DataFrame |
 BROADCAST_DICTIONARY_BYTES = 64 * 1024 * 1024
 
 
-def apply_dictionary(df: DataFrame, dictionary: DataFrame, columns: Sequence[str]) -> DataFrame:
+def apply_dictionary(
+    df: DataFrame, dictionary: DataFrame, columns: Sequence[str], measure: bool = True
+) -> DataFrame:
     """Replace each column by its cleaned value from ``dictionary``.
 
-    The dictionary's size is measured first (one aggregation over the
-    stored, small table); when it is within ``BROADCAST_DICTIONARY_BYTES``
-    every column's lookup is a broadcast hash join, and all of them run in
-    the same stage as the scan of ``df``.
+    With ``measure`` (for a stored dictionary) its size is taken first, one
+    aggregation over the small table; when it is within
+    ``BROADCAST_DICTIONARY_BYTES`` every column's lookup is a broadcast hash
+    join, and all of them run in the same stage as the scan of ``df``.
+    Without it, adaptive execution chooses each join from the measured size
+    of the dictionary at run time.
     """
-    size = dictionary.agg(
-        F.sum(F.length("input") + F.coalesce(F.length("output"), F.lit(0)) + F.lit(32)).alias("bytes")
-    ).first()["bytes"]
-    small = size is None or size <= BROADCAST_DICTIONARY_BYTES
+    small = False
+    if measure:
+        size = dictionary.agg(
+            F.sum(F.length("input") + F.coalesce(F.length("output"), F.lit(0)) + F.lit(32)).alias("bytes")
+        ).first()["bytes"]
+        small = size is None or size <= BROADCAST_DICTIONARY_BYTES
     out = df
     for c in columns:
         if c not in df.columns:
@@ -292,7 +305,9 @@ def clean_display_frame(raw: DataFrame, locations: DataFrame, rules: DataFrame |
     picked = raw.select(*DISPLAY_COLUMNS, "LMK_KEY")
     newest = newest_located(picked, locations, tie="LMK_KEY")
     dictionary = text_dictionary(newest, [FUEL_TEXT], rules)
-    return apply_dictionary(newest, dictionary, [FUEL_TEXT.column]).select(*DISPLAY_COLUMNS, "geometry")
+    return apply_dictionary(newest, dictionary, [FUEL_TEXT.column], measure=False).select(
+        *DISPLAY_COLUMNS, "geometry"
+    )
 
 
 def clean_domestic_frame(
