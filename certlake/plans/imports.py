@@ -10,6 +10,8 @@ from certlake.operators.quality import all_null_columns
 from certlake.operators.relational import drop_columns, union_registers
 from certlake.session import stage_dir
 from certlake.sources import stage, tables
+from certlake.sources.archive import ARCHIVE_COLUMN, MEMBER_COLUMN, read_zipped_csv
+from certlake.sources.csv import type_columns
 
 # Columns the domestic registers carry but the data products never use.
 DOMESTIC_UNUSED = ["CONSTITUENCY", "CONSTITUENCY_LABEL", "ADDRESS"]
@@ -118,6 +120,41 @@ def _report_empty_columns(spark: SparkSession, typed: DataFrame, name: str) -> N
     stage.write_stage(all_null_columns(typed), f"{stage_dir(spark)}/reports/{name}_empty_columns")
 
 
+# Declared types of the E&W domestic extract's columns; the rest stay text.
+DOMESTIC_TYPES: dict[str, str] = {
+    "LMK_KEY": "bigint",
+    "BUILDING_REFERENCE_NUMBER": "bigint",
+    "CURRENT_ENERGY_EFFICIENCY": "int",
+    "POTENTIAL_ENERGY_EFFICIENCY": "int",
+    "ENVIRONMENT_IMPACT_CURRENT": "int",
+    "ENERGY_CONSUMPTION_CURRENT": "int",
+    "CO2_EMISSIONS_CURRENT": "double",
+    "TOTAL_FLOOR_AREA": "double",
+    "INSPECTION_DATE": "date",
+    "LODGEMENT_DATE": "date",
+    "LODGEMENT_DATETIME": "timestamp_ntz",
+}
+
+
+def import_domestic_archives(spark: SparkSession, folder: str, member: str = r"(^|/)certificates\.csv$") -> DataFrame:
+    """Type the E&W domestic register straight from its zipped CSV extract."""
+    text = read_zipped_csv(spark, folder, member).drop(ARCHIVE_COLUMN, MEMBER_COLUMN)
+    typed = type_domestic(type_columns(text, DOMESTIC_TYPES))
+    stored = stage.stage_and_reload(typed, _raw_path(spark, "domestic"))
+    _report_empty_columns(spark, stored, "domestic")
+    return stored
+
+
+def import_domestic_scotland_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Stack and type the Scottish domestic files (title on line 1, header on line 2)."""
+    text = read_zipped_csv(spark, folder, header_line=2).drop(MEMBER_COLUMN)
+    stored = stage.stage_and_reload(
+        type_domestic_scotland(text.withColumnRenamed(ARCHIVE_COLUMN, "source_file")), _raw_path(spark, "scot_domestic")
+    )
+    _report_empty_columns(spark, stored, "scot_domestic")
+    return stored
+
+
 def import_domestic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type the E&W domestic register, store it raw, report empty columns."""
     typed = type_domestic(tables.read_table(spark, source_dir, tables.DOMESTIC))

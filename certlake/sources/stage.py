@@ -54,12 +54,14 @@ def write_stage(
     *,
     partition_by: list[str] | None = None,
     info: str = "",
+    file_format: str = "parquet",
 ) -> int:
     """Write ``df`` as the next version of the stage table at ``path``.
 
     Returns the version number.  The data is written by the executors in
     parallel; the driver only names the folder.  ``info`` is kept as a
     one-line note beside the version, for people reading the folder.
+    ``file_format`` is ``parquet`` or ``csv`` (for tools that read text).
     """
     spark = df.sparkSession
     versions = _versions(spark, path)
@@ -68,7 +70,9 @@ def write_stage(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     target = f"{path.rstrip('/')}/v{version:06d}"
-    writer.parquet(target)
+    if file_format == "csv":
+        writer = writer.option("header", "true").option("escape", '"')
+    writer.format(file_format).save(target)
     if info:
         fs, _ = _fs(spark, path)
         jvm = spark.sparkContext._jvm
