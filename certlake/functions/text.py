@@ -136,3 +136,37 @@ def normalise_u_value(col: Column | str) -> Column:
         .when(number.isNull(), F.concat(F.lit("NA "), unit))
         .otherwise(F.concat(formatted, F.lit(" "), unit))
     )
+
+
+# Lighting text, after the common cleaning, reduced to the percentage of
+# fixed outlets with low-energy lighting: English and Welsh wording (with
+# its garbled spellings) deleted or replaced in this order...
+LIGHTING_REPLACEMENTS: list[tuple[str, str]] = [
+    ("low energy lighting in ", ""),
+    ("% fixed outlets", ""),
+    ("% of fixed outlets", ""),
+    ("all fixed outlets", "100"),
+    ("no low energy lighting", "0"),
+    ("sap05:lighting", ""),
+    ("goleuadau ynni-isel mewn ", ""),
+    ("% o'r mannau gosod", ""),
+    ("% o?r mannau gosod", ""),
+    ("ogçör mannau gosod", ""),
+    ("% o???r mannau gosod", ""),
+    ("goleuadau ynni-isel ym mhob un o?r mannau gosod", "100"),
+]
+# ...then these whole values recoded, in this order.
+LIGHTING_RECODES: list[tuple[str, str]] = [
+    ("dim goleuadau ynni-isel", "0"),
+    ("low energy lighting 100% 100", "100"),
+    ("goleuadau ynni-isel ym mhob un o'r mannau gosod", "100"),
+    ("goleuadau ynni-isel ym mhob un ogçör mannau gosod", "100"),
+]
+
+
+def lighting_text(col: Column | str) -> Column:
+    """Cleaned lighting text reduced to the text of a percentage."""
+    out = replace_all(_col(col), LIGHTING_REPLACEMENTS)
+    for source, target in LIGHTING_RECODES:
+        out = F.when(out == source, F.lit(target)).otherwise(out)
+    return out

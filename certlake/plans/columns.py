@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from certlake.functions import publish as pub
 from certlake.functions.ages import age_band
 from certlake.functions.keys import UPRN_KEY_SQL, parse_uprn
-from certlake.functions.text import normalise_u_value, split_bilingual, standardise_text
+from certlake.functions.convert import truncate_to_int
+from certlake.functions.text import lighting_text, normalise_u_value, split_bilingual, standardise_text
 from certlake.operators import quality
 from certlake.operators.relational import (
     SCOTTISH_DOMESTIC_NAMES,
@@ -120,6 +121,27 @@ def window_description_values(spark: SparkSession, source_dir: str) -> DataFrame
     return value_map(values, pub.publish_window_description)
 
 
+def lighting_percent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of low-energy lighting per distinct lighting description.
+
+    Each value gets the lighting column's common cleaning (English parts,
+    standardised, Welsh phrases translated), then the lighting wording is
+    reduced to a number.  ``percent`` is that number cut to an integer; text
+    that is not a number is left in ``cleaned`` with a null ``percent`` for
+    review, where a strict run would stop.
+    """
+    from certlake.plans.cleaning import DOMESTIC_TEXT, clean_values
+
+    spec = [s for s in DOMESTIC_TEXT if s.column == "LIGHTING_DESCRIPTION"]
+    dom = _read(spark, source_dir, tables.DOMESTIC)
+    values = distinct_inputs([(dom, "LIGHTING_DESCRIPTION")]).select(
+        F.lit("LIGHTING_DESCRIPTION").alias("column_name"), "input"
+    )
+    cleaned = clean_values(values, spec, _read(spark, source_dir, tables.RULES))
+    reduced = cleaned.select("input", lighting_text(F.col("output")).alias("cleaned"))
+    return reduced.select("input", "cleaned", truncate_to_int(F.col("cleaned")).alias("percent"))
+
+
 ELEMENT_RATING_COLUMNS = [
     "MAINHEAT_ENERGY_EFF",
     "MAINHEATC_ENERGY_EFF",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from certlake.functions.text import normalise_u_value, split_bilingual, standardise_text
 from certlake.operators.rules import apply_rules
-from certlake.plans import cleaning
+from certlake.plans import cleaning, columns
 from certlake.sources import tables
 from tests.compare import rows_of
 
@@ -53,3 +53,14 @@ def test_cleaning_plan_has_no_python(spark, odd_dir):
     rules = tables.read_table(spark, odd_dir, tables.RULES)
     plan = cleaning.text_dictionary(raw, cleaning.DOMESTIC_TEXT, rules)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_lighting_percent(spark, small_dir):
+    got = {r["input"]: (r["cleaned"], r["percent"]) for r in columns.lighting_percent(spark, small_dir).collect()}
+    assert got["Low energy lighting in all fixed outlets"] == ("100", 100)
+    assert got["Low energy lighting in 50% of fixed outlets"] == ("50", 50)
+    assert got["No low energy lighting"] == ("0", 0)
+    assert got["Goleuadau ynni-isel mewn 40% o'r mannau gosod"] == ("40", 40)
+    assert got["Goleuadau ynni-isel ym mhob un o'r mannau gosod"] == ("100", 100)
+    # wording with no number is kept for review, with no percentage
+    assert got["Excellent lighting efficiency"] == ("excellent lighting efficiency", None)
