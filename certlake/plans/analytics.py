@@ -15,9 +15,11 @@ from certlake.functions.publish import publish_fuel
 from certlake.operators.relational import keep_located, latest_per_key
 from certlake.sources import tables
 
-# Relative standard deviation asked of the distinct-count sketch: 0.5% keeps
-# a 2% error bound at four standard deviations, with 64K registers per group.
-DISTINCT_RSD = 0.005
+# Relative standard deviation asked of the distinct-count sketch.  0.0066
+# gives 2^15 registers (standard error 0.57%), so the 2% bound holds at 3.5
+# standard deviations; 2^16 registers would double the sketch that every
+# task ships and merges for little gain.
+DISTINCT_RSD = 0.0066
 # Accuracy of the quantile sketch: rank error at most 1/10000 of the group.
 QUANTILE_ACCURACY = 10_000
 
