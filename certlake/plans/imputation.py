@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from certlake.functions.ages import AGE_BANDS, age_band
@@ -61,6 +61,11 @@ NUMERIC_FEATURES = [
     "CO2_EMISSIONS_CURRENT",
 ]
 BANDS = [label for label, _ in AGE_BANDS]
+# Each text feature keeps its most frequent values; rarer ones share one
+# slot, so the feature vector (and the model) stays bounded however varied
+# the register's text is.
+TOP_VALUES = 200
+OTHER = "(other)"
 HOLDOUT_FRACTION = 0.2
 SEED = 20240630
 
@@ -78,7 +83,31 @@ def labelled_certificates(certificates: DataFrame) -> DataFrame:
         "LMK_KEY", age_band(F.col("CONSTRUCTION_AGE_BAND")).alias("age"), lodged, *numeric, *categorical
     )
     filled = {c: F.coalesce(F.col(c), F.lit(-1.0)) for c in [*NUMERIC_FEATURES, "LODGEMENT_YEAR"] if c in rows.columns}
-    return rows.withColumns(filled)
+    return bucket_rare_values(rows.withColumns(filled), CATEGORICAL_FEATURES)
+
+
+def bucket_rare_values(rows: DataFrame, columns: list[str], top: int = TOP_VALUES) -> DataFrame:
+    """Replace values outside each column's ``top`` most frequent by ``(other)``.
+
+    Counts come from one unpivot and a partial aggregation; the kept values
+    (at most ``top`` per column, a fixed bound) are broadcast back.
+    """
+    present = [c for c in columns if c in rows.columns]
+    if not present:
+        return rows
+    melted = rows.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in present]))
+    )
+    counts = melted.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    rank = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("n"), "value"))
+    kept = counts.withColumn("rank", rank).where(F.col("rank") <= top).select("column_name", "value")
+    out = rows
+    for c in present:
+        values = F.broadcast(kept.where(F.col("column_name") == c).select(F.col("value").alias(f"_{c}_kept")))
+        out = out.join(values, out[c] == values[f"_{c}_kept"], "left")
+        out = out.withColumn(c, F.when(F.col(f"_{c}_kept").isNotNull(), F.col(c)).otherwise(F.lit(OTHER)))
+        out = out.drop(f"_{c}_kept")
+    return out
 
 
 def age_model(columns: list[str], trees: int = 30, depth: int = 8) -> Pipeline:

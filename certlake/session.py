@@ -13,17 +13,33 @@ from pyspark.sql import SparkSession
 
 STAGE_CONF = "certlake.stage.dir"
 
-# Settings that suit the jobs at scale: adaptive execution re-plans joins and
-# splits skewed partitions at run time (one property can hold a large share
-# of all certificates), and Arrow speeds up the few pandas-backed steps.
+# Settings that suit the jobs at scale.  Adaptive execution re-plans joins
+# from measured sizes, coalesces small shuffle partitions and splits skewed
+# ones (one property can hold a large share of all certificates).  Shuffle
+# partitions start high and are coalesced toward the advisory size, so one
+# setting serves small and very large inputs.  Scan splits of 256 MB keep
+# tasks few without making them large.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
+def configure(builder: SparkSession.Builder, **overrides: str) -> SparkSession.Builder:
+    """Apply ``RECOMMENDED_CONF`` (then ``overrides``) to a session builder."""
+    for key, value in {**RECOMMENDED_CONF, **overrides}.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 

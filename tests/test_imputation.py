@@ -55,3 +55,13 @@ def test_every_missing_age_gets_a_band(spark):
     assert predicted.count() == missing.count() == predicted.select("LMK_KEY").distinct().count()
     assert predicted.join(missing, "LMK_KEY", "left_anti").count() == 0
     assert {r["predicted_age"] for r in predicted.collect()} <= set(BANDS)
+
+
+def test_rare_text_values_share_one_slot(spark):
+    rows = spark.createDataFrame(
+        [(i, "common" if i % 2 else f"rare {i}") for i in range(40)], "LMK_KEY long, WALLS_DESCRIPTION string"
+    )
+    out = imputation.bucket_rare_values(rows, ["WALLS_DESCRIPTION"], top=3)
+    values = {r[0] for r in out.select("WALLS_DESCRIPTION").distinct().collect()}
+    assert "common" in values and imputation.OTHER in values and len(values) == 4
+    assert out.count() == 40
