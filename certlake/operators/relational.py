@@ -139,3 +139,14 @@ def align_report(left: DataFrame, right: DataFrame, left_name: str, right_name:
 def align_to(df: DataFrame, target_columns: Sequence[str]) -> DataFrame:
     """Project ``df`` onto ``target_columns`` (in that order)."""
     return df.select(*target_columns)
+
+
+def newest_first(df: DataFrame, order_by: str | Column, ties: Sequence[Column | str] = ()) -> DataFrame:
+    """Sort newest first (nulls last), for outputs a person reads in order.
+
+    A global sort is a range-partitioned shuffle of the whole table; use it
+    only on request, never between steps.
+    """
+    order = F.col(order_by) if isinstance(order_by, str) else order_by
+    tie_cols = [F.col(t).asc_nulls_last() if isinstance(t, str) else t for t in ties]
+    return df.orderBy(order.desc_nulls_last(), *tie_cols)

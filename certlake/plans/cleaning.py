@@ -135,6 +135,24 @@ DOMESTIC_TEXT: list[TextSpec] = [
 
 FUEL_TEXT = TextSpec("MAIN_HEATING_FUEL", split=False, translate=False, rules=("fuel",))
 
+# The field canonicalisers: each cleans one domestic column by its spec and
+# checks it against a vocabulary field where one governs it.
+_SPECS = {s.column: s for s in DOMESTIC_TEXT}
+CANONICALISERS: dict[str, tuple[TextSpec, str | None]] = {
+    "floor": (_SPECS["FLOOR_DESCRIPTION"], None),
+    "walls": (_SPECS["WALLS_DESCRIPTION"], None),
+    "roof": (_SPECS["ROOF_DESCRIPTION"], None),
+    "controls": (_SPECS["MAINHEATCONT_DESCRIPTION"], None),
+    "lighting": (_SPECS["LIGHTING_DESCRIPTION"], None),
+    "main_heating": (_SPECS["MAINHEAT_DESCRIPTION"], None),
+    "hot_water": (_SPECS["HOTWATER_DESCRIPTION"], None),
+    "second_heating": (_SPECS["SECONDHEAT_DESCRIPTION"], None),
+    "windows": (_SPECS["WINDOWS_DESCRIPTION"], None),
+    "floor_level": (_SPECS["FLOOR_LEVEL"], None),
+    "transaction": (_SPECS["TRANSACTION_TYPE"], None),
+    "fuel": (_SPECS["MAIN_FUEL"], "main_fuel"),
+}
+
 
 def _spec_table(spark: SparkSession, specs: Sequence[TextSpec], rules: DataFrame | None) -> DataFrame:
     """One row per cleaned column: its flags and its ordered rule arrays.
@@ -268,6 +286,29 @@ def apply_dictionary(
     return out
 
 
+def canonicalise(
+    df: DataFrame,
+    field: str,
+    rules: DataFrame | None,
+    vocabulary: DataFrame | None = None,
+    strict: bool = False,
+) -> tuple[DataFrame, DataFrame | None]:
+    """Clean one field's column (see ``CANONICALISERS``) over its distinct values.
+
+    Returns the table with the column replaced, and, when the field has a
+    vocabulary and one is given, the report of cleaned values outside it.
+    With ``strict`` an unknown value raises before anything is returned.
+    """
+    spec, vocabulary_field = CANONICALISERS[field]
+    cleaned = apply_dictionary(df, text_dictionary(df, [spec], rules), [spec.column], measure=False)
+    if vocabulary is None or vocabulary_field is None:
+        return cleaned, None
+    report = unknown_values(cleaned, vocabulary, {spec.column: vocabulary_field})
+    if strict and report.limit(1).count() > 0:
+        raise UnknownValuesError(f"{spec.column} holds values outside the {vocabulary_field} vocabulary")
+    return cleaned, report
+
+
 def newest_located(
     df: DataFrame,
     locations: DataFrame,

@@ -64,3 +64,41 @@ def test_lighting_percent(spark, small_dir):
     assert got["Goleuadau ynni-isel ym mhob un o'r mannau gosod"] == ("100", 100)
     # wording with no number is kept for review, with no percentage
     assert got["Excellent lighting efficiency"] == ("excellent lighting efficiency", None)
+
+
+def test_canonicalise_fuel_reports_unknowns(spark, odd_dir):
+    import pytest
+
+    from certlake.operators.quality import UnknownValuesError
+
+    raw = tables.read_table(spark, odd_dir, tables.DOMESTIC).select("LMK_KEY", "MAIN_FUEL")
+    rules = tables.read_table(spark, odd_dir, tables.RULES)
+    vocabulary = tables.read_table(spark, odd_dir, tables.VOCABULARY)
+    cleaned, report = cleaning.canonicalise(raw, "fuel", rules, vocabulary)
+    assert cleaned.count() == raw.count()
+    known = {r["value"] for r in vocabulary.where("field = 'main_fuel'").collect()}
+    values = {r[0] for r in cleaned.select("MAIN_FUEL").distinct().collect()} - {None}
+    assert {r["value"] for r in report.collect()} == values - known
+    if values - known:
+        with pytest.raises(UnknownValuesError):
+            cleaning.canonicalise(raw, "fuel", rules, vocabulary, strict=True)
+
+
+def test_newest_per_key_limits_rows_before_the_shuffle(spark, odd_dir):
+    plan = columns.latest_per_key(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
+
+
+def test_strict_vocabulary_fails_before_writing(spark, odd_dir):
+    import pytest
+
+    from certlake.operators.quality import UnknownValuesError
+
+    vocabulary = tables.read_table(spark, odd_dir, tables.VOCABULARY)
+    walls = tables.read_table(spark, odd_dir, tables.DOMESTIC).select("WALLS_ENERGY_EFF").distinct()
+    unknown = walls.join(vocabulary.where("field = 'energy_eff'"), walls.WALLS_ENERGY_EFF == vocabulary.value, "left_anti")
+    if unknown.where("WALLS_ENERGY_EFF is not null").count():
+        with pytest.raises(UnknownValuesError):
+            columns.enforce_vocabulary(spark, odd_dir, strict=True)
+    accepted = columns.enforce_vocabulary(spark, odd_dir)
+    assert accepted.where("WALLS_ENERGY_EFF is not null and code is null").count() == 0
