@@ -64,18 +64,23 @@ def rating_band_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
 def property_history_frame(domestic: DataFrame) -> DataFrame:
     """Per home: certificate count, date range, first and newest efficiency.
 
-    The earliest and newest dated certificates are found with ``min``/``max``
-    over ``(date, id, efficiency)`` structs, which aggregate partially on the
-    map side; the newest uses the negated id so that ties go to the lowest.
+    Certificates are deduplicated first (a shuffle on the whole row, which
+    spreads even a key holding a large share of all rows); every measure
+    after that is a grouped aggregate that combines partially on the map
+    side.  The earliest and newest dated certificates are found with
+    ``min``/``max`` over ``(date, id, efficiency)`` structs; the newest uses
+    the negated id so that ties go to the lowest.
     """
-    certs = keyed_domestic(domestic.select("UPRN", "LMK_KEY", "INSPECTION_DATE", "CURRENT_ENERGY_EFFICIENCY"))
+    certs = keyed_domestic(
+        domestic.select("UPRN", "LMK_KEY", "INSPECTION_DATE", "CURRENT_ENERGY_EFFICIENCY")
+    ).distinct()
     dated = F.col("INSPECTION_DATE").isNotNull()
     first = F.min(F.when(dated, F.struct("INSPECTION_DATE", "LMK_KEY", "CURRENT_ENERGY_EFFICIENCY")))
     last = F.max(
         F.when(dated, F.struct("INSPECTION_DATE", (-F.col("LMK_KEY")).alias("neg_id"), "CURRENT_ENERGY_EFFICIENCY"))
     )
     history = certs.groupBy("UPRN").agg(
-        F.countDistinct("LMK_KEY").alias("certificates"),
+        F.count(F.lit(1)).alias("certificates"),
         F.min("INSPECTION_DATE").alias("first_date"),
         F.max("INSPECTION_DATE").alias("last_date"),
         first.alias("_first"),
@@ -98,10 +103,20 @@ def property_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def recommendations_for_current_homes_frame(domestic: DataFrame, recommendations: DataFrame) -> DataFrame:
+    """Per recommendation text: homes whose newest certificate carries it,
+    and the number of such recommendation rows.
+
+    Counting per ``(summary, home)`` first shuffles on both columns, so a
+    recommendation given to most homes is still counted across many tasks;
+    the per-summary totals then combine partially.
+    """
     newest = newest_domestic(domestic.select("UPRN", "LMK_KEY", "INSPECTION_DATE")).select("UPRN", "LMK_KEY")
     advice = newest.join(recommendations.select("LMK_KEY", "IMPROVEMENT_SUMMARY_TEXT"), "LMK_KEY")
-    return advice.groupBy(F.col("IMPROVEMENT_SUMMARY_TEXT").alias("summary")).agg(
-        F.countDistinct("UPRN").alias("homes"), F.count(F.lit(1)).alias("items")
+    per_home = advice.groupBy(F.col("IMPROVEMENT_SUMMARY_TEXT").alias("summary"), "UPRN").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per_home.groupBy("summary").agg(
+        F.count(F.lit(1)).alias("homes"), F.sum("n").cast("long").alias("items")
     )
 
 
@@ -169,16 +184,22 @@ def unlocated_properties(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _certificates_per_key(keys: DataFrame, name: str) -> DataFrame:
+    """Distinct certificates per key: deduplicate ``(key, id)`` pairs (a
+    shuffle on both), then count per key with map-side partial counts."""
+    return keys.distinct().groupBy("UPRN").agg(F.count(F.lit(1)).alias(name))
+
+
 def mixed_use_properties(spark: SparkSession, source_dir: str) -> DataFrame:
     """Properties holding both domestic and non-domestic E&W certificates."""
-    dom = keyed_domestic(_read(spark, source_dir, tables.DOMESTIC)).groupBy("UPRN").agg(
-        F.countDistinct("LMK_KEY").alias("domestic_certs")
+    dom = _certificates_per_key(
+        keyed_domestic(_read(spark, source_dir, tables.DOMESTIC).select("UPRN", "LMK_KEY")), "domestic_certs"
     )
-    nondom = (
+    nondom = _certificates_per_key(
         _read(spark, source_dir, tables.NONDOMESTIC)
         .where(F.col("UPRN").isNotNull())
-        .groupBy(F.col("UPRN").cast("long").alias("UPRN"))
-        .agg(F.countDistinct("LMK_KEY").alias("nondomestic_certs"))
+        .select(F.col("UPRN").cast("long").alias("UPRN"), "LMK_KEY"),
+        "nondomestic_certs",
     )
     return dom.join(nondom, "UPRN")
 

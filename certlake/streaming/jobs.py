@@ -15,7 +15,6 @@ from certlake.streaming.sink import batch_writer, read_batches
 from certlake.streaming.source import register_stream
 
 NEWEST_SCHEMA = "UPRN bigint, LMK_KEY bigint, INSPECTION_DATE date, CURRENT_ENERGY_RATING string"
-DAILY_SCHEMA = "day date, certificates bigint"
 UNKNOWN_SCHEMA = "column_name string, value string, rows bigint"
 
 # Vocabulary tables are configuration: at most this many rows are broadcast
@@ -103,10 +102,6 @@ _NEWEST_STRUCT = (
 )
 
 
-def _daily_counts(batch: DataFrame) -> DataFrame:
-    return batch.groupBy(F.col("LODGEMENT_DATE").alias("day")).agg(F.count(F.lit(1)).alias("certificates"))
-
-
 def stream_daily_lodgements(
     spark: SparkSession,
     source: str,
@@ -117,18 +112,20 @@ def stream_daily_lodgements(
 ) -> DataFrame:
     """Certificates lodged per day, each certificate counted once, however late.
 
-    Repeated deliveries are dropped by the stream's deduplication state
-    (every certificate id seen so far; no watermark, since a copy may come
-    at any time).  Each micro-batch's first deliveries are counted per day
-    and written; the result sums the batches.
+    The stream keeps a running count per ``(day, certificate)``: a stateful
+    aggregation with no watermark, since a copy may come at any time.  Its
+    partial aggregation collapses repeated deliveries before the shuffle, so
+    a certificate delivered very many times costs no more than others.  Each
+    micro-batch writes the pairs it touched; the result counts distinct
+    pairs per day over all batches.
     """
     stream = register_stream(spark, source, table, max_files_per_trigger)
-    firsts = stream.select("LMK_KEY", "LODGEMENT_DATE").dropDuplicates(["LMK_KEY"])
-    query = _start(firsts, "append", batch_writer(f"{work_dir}/counts", _daily_counts), f"{work_dir}/checkpoint", once)
+    pairs = stream.groupBy(F.col("LODGEMENT_DATE").alias("day"), "LMK_KEY").agg(F.count(F.lit(1)).alias("copies"))
+    query = _start(pairs, "update", batch_writer(f"{work_dir}/pairs"), f"{work_dir}/checkpoint", once)
     if once:
         _run(query)
-    counts = read_batches(spark, f"{work_dir}/counts", DAILY_SCHEMA)
-    return counts.groupBy("day").agg(F.sum("certificates").cast("long").alias("certificates"))
+    written = read_batches(spark, f"{work_dir}/pairs", "day date, LMK_KEY bigint, copies bigint")
+    return written.select("day", "LMK_KEY").distinct().groupBy("day").agg(F.count(F.lit(1)).alias("certificates"))
 
 
 def unknown_value_updates(
