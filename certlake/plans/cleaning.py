@@ -176,11 +176,15 @@ def _spec_table(spark: SparkSession, specs: Sequence[TextSpec], rules: DataFrame
         ).alias("_parts")
     )
     field_rules = ordered.select("column_name", F.flatten(F.transform("_parts", lambda p: p["r"])).alias("field_rules"))
-    welsh = arrays.where(F.col("field") == WELSH_RULES).select(F.col("rules").alias("welsh_rules"))
+    welsh = arrays.where(F.col("field") == WELSH_RULES).select(
+        F.col("field").alias("_welsh_field"), F.col("rules").alias("welsh_rules")
+    )
     return (
         spec_df.drop("fields")
         .join(field_rules, "column_name", "left")
-        .join(welsh, how="left")
+        .withColumn("_welsh", F.lit(WELSH_RULES))
+        .join(welsh, F.col("_welsh") == F.col("_welsh_field"), "left")
+        .drop("_welsh", "_welsh_field")
         .withColumns(
             {
                 "welsh_rules": F.coalesce("welsh_rules", empty),

@@ -66,6 +66,7 @@ BANDS = [label for label, _ in AGE_BANDS]
 # the register's text is.
 TOP_VALUES = 200
 OTHER = "(other)"
+RANK_BUCKETS = 64
 HOLDOUT_FRACTION = 0.2
 SEED = 20240630
 
@@ -99,8 +100,15 @@ def bucket_rare_values(rows: DataFrame, columns: list[str], top: int = TOP_VALUE
         F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in present]))
     )
     counts = melted.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    rank = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("n"), "value"))
-    kept = counts.withColumn("rank", rank).where(F.col("rank") <= top).select("column_name", "value")
+    # Rank inside hash buckets of the values first, so no task holds all of
+    # a column's values; the global top values are among the buckets' tops,
+    # and those candidates (at most top x buckets per column) are ranked again.
+    order = [F.desc("n"), F.col("value").asc_nulls_first()]
+    bucket = F.pmod(F.xxhash64("value"), F.lit(RANK_BUCKETS))
+    local = F.row_number().over(Window.partitionBy("column_name", "_bucket").orderBy(*order))
+    candidates = counts.withColumn("_bucket", bucket).withColumn("_rank", local).where(F.col("_rank") <= top)
+    overall = F.row_number().over(Window.partitionBy("column_name").orderBy(*order))
+    kept = candidates.withColumn("_rank", overall).where(F.col("_rank") <= top).select("column_name", "value")
     out = rows
     for c in present:
         values = F.broadcast(kept.where(F.col("column_name") == c).select(F.col("value").alias(f"_{c}_kept")))
@@ -142,16 +150,16 @@ def train_and_score(rows: DataFrame):
     labelled = rows.where(F.col("age").isin(*BANDS))
     train, holdout = labelled.randomSplit([1 - HOLDOUT_FRACTION, HOLDOUT_FRACTION], seed=SEED)
     model = age_model(rows.columns).fit(train)
-    majority = train.groupBy("age").count().orderBy(F.desc("count"), "age").limit(1)
-    scored = model.transform(holdout).join(F.broadcast(majority.select(F.col("age").alias("_top"))))
+    top = train.groupBy("age").count().orderBy(F.desc("count"), "age").first()
+    majority = F.lit(top["age"] if top else None)
+    scored = model.transform(holdout)
     labels = model.stages[-3].labels
     predicted = F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1)
     report = scored.agg(
         F.count(F.lit(1)).alias("holdout_rows"),
         F.avg((predicted == F.col("age")).cast("double")).alias("accuracy"),
-        F.avg((F.col("_top") == F.col("age")).cast("double")).alias("majority_accuracy"),
-        F.first("_top").alias("majority_band"),
-    )
+        F.avg((majority == F.col("age")).cast("double")).alias("majority_accuracy"),
+    ).withColumn("majority_band", majority)
     return model, report
 
 
