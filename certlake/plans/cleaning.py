@@ -24,7 +24,7 @@ from certlake.operators.relational import (
     latest_per_key,
     require_key,
 )
-from certlake.operators.rules import RULE_ARRAY_TYPE, field_rule_arrays, fold_rules
+from certlake.operators.rules import RULE_ARRAY_TYPE, RULES_LIMIT, field_rule_arrays, fold_rules
 from certlake.session import stage_dir
 from certlake.sources import stage, tables
 
@@ -168,6 +168,8 @@ def _spec_table(spark: SparkSession, specs: Sequence[TextSpec], rules: DataFrame
     empty = F.array().cast(RULE_ARRAY_TYPE)
     if rules is None:
         return spec_df.select("*", empty.alias("welsh_rules"), empty.alias("field_rules")).drop("fields")
+    if rules.count() > RULES_LIMIT:
+        raise ValueError(f"rule table holds more than {RULES_LIMIT} rules")
     arrays = field_rule_arrays(rules)
     exploded = spec_df.select("column_name", F.posexplode_outer("fields").alias("pos", "field"))
     ordered = exploded.join(arrays, "field", "left").groupBy("column_name").agg(
@@ -176,18 +178,13 @@ def _spec_table(spark: SparkSession, specs: Sequence[TextSpec], rules: DataFrame
         ).alias("_parts")
     )
     field_rules = ordered.select("column_name", F.flatten(F.transform("_parts", lambda p: p["r"])).alias("field_rules"))
-    welsh = arrays.where(F.col("field") == WELSH_RULES).select(
-        F.col("field").alias("_welsh_field"), F.col("rules").alias("welsh_rules")
-    )
+    welsh = arrays.where(F.col("field") == WELSH_RULES).select("rules").scalar()
     return (
         spec_df.drop("fields")
         .join(field_rules, "column_name", "left")
-        .withColumn("_welsh", F.lit(WELSH_RULES))
-        .join(welsh, F.col("_welsh") == F.col("_welsh_field"), "left")
-        .drop("_welsh", "_welsh_field")
         .withColumns(
             {
-                "welsh_rules": F.coalesce("welsh_rules", empty),
+                "welsh_rules": F.coalesce(welsh, empty),
                 "field_rules": F.coalesce("field_rules", empty),
             }
         )

@@ -130,14 +130,11 @@ def lighting_percent(spark: SparkSession, source_dir: str) -> DataFrame:
     that is not a number is left in ``cleaned`` with a null ``percent`` for
     review, where a strict run would stop.
     """
-    from certlake.plans.cleaning import DOMESTIC_TEXT, clean_values
+    from certlake.plans.cleaning import DOMESTIC_TEXT, text_dictionary
 
     spec = [s for s in DOMESTIC_TEXT if s.column == "LIGHTING_DESCRIPTION"]
-    dom = _read(spark, source_dir, tables.DOMESTIC)
-    values = distinct_inputs([(dom, "LIGHTING_DESCRIPTION")]).select(
-        F.lit("LIGHTING_DESCRIPTION").alias("column_name"), "input"
-    )
-    cleaned = clean_values(values, spec, _read(spark, source_dir, tables.RULES))
+    dom = _read(spark, source_dir, tables.DOMESTIC).select("LIGHTING_DESCRIPTION")
+    cleaned = text_dictionary(dom, spec, _read(spark, source_dir, tables.RULES))
     reduced = cleaned.select("input", lighting_text(F.col("output")).alias("cleaned"))
     return reduced.select("input", "cleaned", truncate_to_int(F.col("cleaned")).alias("percent"))
 

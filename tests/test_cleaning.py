@@ -53,6 +53,7 @@ def test_cleaning_plan_has_no_python(spark, odd_dir):
     rules = tables.read_table(spark, odd_dir, tables.RULES)
     plan = cleaning.text_dictionary(raw, cleaning.DOMESTIC_TEXT, rules)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
 def test_lighting_percent(spark, small_dir):
