@@ -97,26 +97,37 @@ def merge_all(spark: SparkSession, table_path: str, batches: Iterable[tuple[str,
     return stage.read_stage(spark, table_path)
 
 
-def yearly_batches(certificates: DataFrame, first_year: int = 2012) -> list[tuple[str, DataFrame]]:
+def yearly_batches(
+    certificates: DataFrame, first_year: int = 2012, landing: str | None = None
+) -> list[tuple[str, DataFrame]]:
     """The register split by lodgement year: one batch of every year before
     ``first_year`` (the initial load), then one batch per later year.
 
-    Only the list of years is gathered on the driver; each batch stays a
-    filtered scan of the register.
+    With ``landing``, the kept columns are first written once, partitioned
+    by year, so each batch reads only its own partition instead of
+    filtering the whole register.  Only the list of years is gathered on
+    the driver.
     """
     year = F.year("LODGEMENT_DATE")
+    source = certificates.select(*LATEST_COLUMNS)
+    if landing:
+        stage.write_stage(source.withColumn("_year", year), landing, partition_by=["_year"])
+        source = stage.read_stage(certificates.sparkSession, landing)
+        year = F.col("_year")
     years = sorted(
-        r["y"] for r in certificates.select(year.alias("y")).distinct().collect() if r["y"] is not None
+        r["y"] for r in source.select(year.alias("y")).distinct().collect() if r["y"] is not None
     )
-    batches = [("initial", certificates.where((year < first_year) | year.isNull()))]
-    batches += [(str(y), certificates.where(year == y)) for y in years if y >= first_year]
-    return batches
+    batches = [("initial", source.where((year < first_year) | year.isNull()))]
+    batches += [(str(y), source.where(year == y)) for y in years if y >= first_year]
+    return [(batch_id, frame.select(*LATEST_COLUMNS)) for batch_id, frame in batches]
 
 
 def upsert_latest_domestic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the newest-certificate table from yearly lodgement batches."""
+    work = scratch_dir(spark, "latest-domestic")
     certificates = tables.read_table(spark, source_dir, tables.DOMESTIC)
-    return merge_all(spark, scratch_dir(spark, "latest-domestic"), yearly_batches(certificates))
+    batches = yearly_batches(certificates, landing=f"{work}/batches")
+    return merge_all(spark, f"{work}/table", batches)
 
 
 # Reference SQL (DuckDB): the table equals one pass over the whole register.
