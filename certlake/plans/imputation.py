@@ -67,6 +67,7 @@ BANDS = [label for label, _ in AGE_BANDS]
 TOP_VALUES = 200
 OTHER = "(other)"
 RANK_BUCKETS = 64
+_SEP = "\u0001"
 HOLDOUT_FRACTION = 0.2
 SEED = 20240630
 
@@ -91,7 +92,7 @@ def bucket_rare_values(rows: DataFrame, columns: list[str], top: int = TOP_VALUE
     """Replace values outside each column's ``top`` most frequent by ``(other)``.
 
     Counts come from one unpivot and a partial aggregation; the kept values
-    (at most ``top`` per column, a fixed bound) are broadcast back.
+    (at most ``top`` per column, a fixed bound) come back as one map value.
     """
     present = [c for c in columns if c in rows.columns]
     if not present:
@@ -108,14 +109,18 @@ def bucket_rare_values(rows: DataFrame, columns: list[str], top: int = TOP_VALUE
     local = F.row_number().over(Window.partitionBy("column_name", "_bucket").orderBy(*order))
     candidates = counts.withColumn("_bucket", bucket).withColumn("_rank", local).where(F.col("_rank") <= top)
     overall = F.row_number().over(Window.partitionBy("column_name").orderBy(*order))
-    kept = candidates.withColumn("_rank", overall).where(F.col("_rank") <= top).select("column_name", "value")
-    out = rows
-    for c in present:
-        values = F.broadcast(kept.where(F.col("column_name") == c).select(F.col("value").alias(f"_{c}_kept")))
-        out = out.join(values, out[c] == values[f"_{c}_kept"], "left")
-        out = out.withColumn(c, F.when(F.col(f"_{c}_kept").isNotNull(), F.col(c)).otherwise(F.lit(OTHER)))
-        out = out.drop(f"_{c}_kept")
-    return out
+    kept = candidates.withColumn("_rank", overall).where(F.col("_rank") <= top)
+    # One map of the kept (column, value) keys, at most ``top`` per column,
+    # attached once as a scalar subquery; every column is then looked up in
+    # the same projection.
+    key = F.concat_ws(_SEP, "column_name", "value")
+    lookup = kept.agg(F.map_from_entries(F.collect_list(F.struct(key, F.lit(True)))).alias("m"))
+    out = rows.withColumn("_kept", lookup.select("m").scalar())
+    found = {
+        c: F.when(F.map_contains_key("_kept", F.concat_ws(_SEP, F.lit(c), F.col(c))), F.col(c)).otherwise(F.lit(OTHER))
+        for c in present
+    }
+    return out.withColumns(found).drop("_kept")
 
 
 def age_model(columns: list[str], trees: int = 30, depth: int = 8) -> Pipeline:
