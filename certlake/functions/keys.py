@@ -22,7 +22,7 @@ def parse_uprn(col: Column | str) -> Column:
     return F.when(text.rlike(_KEY_TEXT), digits.try_cast("long"))
 
 
-# The same reading of a text key in DuckDB SQL, for reference queries over a
+# The same reading of a text key in DuckDB SQL, for the SQL statements over a
 # column named UPRN.
 UPRN_KEY_SQL = (
     r"CASE WHEN regexp_full_match(trim(UPRN), '[0-9]+(\.0*)?') "

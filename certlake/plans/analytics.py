@@ -252,7 +252,7 @@ def floor_area_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) of the analytics jobs.
+# DuckDB SQL stating what the analytics jobs return.
 
 _NEWEST_DOMESTIC_SQL = f"""
   SELECT * FROM (

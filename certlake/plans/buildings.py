@@ -29,7 +29,7 @@ def link_building_references(spark: SparkSession, source_dir: str) -> DataFrame:
     return building_groups(tables.read_table(spark, source_dir, tables.DOMESTIC))
 
 
-# Reference SQL (DuckDB): reachability between keys by brute force.
+# DuckDB SQL stating the groups: reachability between keys by brute force.
 BUILDING_GROUPS_SQL = f"""
 WITH RECURSIVE links AS (
   SELECT DISTINCT {UPRN_KEY_SQL} AS u, BUILDING_REFERENCE_NUMBER AS b FROM domestic_certs

@@ -463,7 +463,7 @@ def clean_domestic_scotland(spark: SparkSession, source_dir: str) -> DataFrame:
     return stage.stage_and_reload(frame, path)
 
 
-# Reference SQL (DuckDB) of the non-domestic cleaners.
+# DuckDB SQL stating what the non-domestic cleaners return.
 
 NEWEST_LOCATED_NONDOMESTIC_SQL = """
 WITH r AS (

@@ -256,7 +256,7 @@ def all_null_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.all_null_columns(_read(spark, source_dir, tables.DOMESTIC))
 
 
-# Reference SQL (DuckDB, over the tables as views under their names) stating
+# DuckDB SQL (over the tables as views under their names) stating
 # what each column job returns.  The test suite compares the jobs with them.
 
 

@@ -203,7 +203,7 @@ def load_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     return tables.read_table(spark, source_dir, tables.LOCATIONS).select("uprn", "geometry")
 
 
-# Reference SQL (DuckDB) of the import jobs.
+# DuckDB SQL stating what the import jobs return.
 
 _NUMBER_RE = r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?"
 

@@ -144,7 +144,7 @@ def gb_nondomestic(spark: SparkSession, source_dir: str) -> DataFrame:
     return stage.stage_and_reload(frame, _published_path(spark, "gb_nondomestic"))
 
 
-# Reference SQL (DuckDB) of the published GB non-domestic table.
+# DuckDB SQL stating the published GB non-domestic table.
 GB_NONDOMESTIC_SQL = f"""
 WITH stacked AS (
   SELECT * FROM ({cleaning.NEWEST_LOCATED_NONDOMESTIC_SQL})

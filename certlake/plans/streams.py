@@ -44,7 +44,7 @@ def stream_unknown_values(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): what each stream's final result equals.
+# DuckDB SQL stating what each stream's final result equals.
 
 NEWEST_CERTIFICATE_SQL = f"""
 WITH r AS (

@@ -130,7 +130,7 @@ def upsert_latest_domestic(spark: SparkSession, source_dir: str) -> DataFrame:
     return merge_all(spark, f"{work}/table", batches)
 
 
-# Reference SQL (DuckDB): the table equals one pass over the whole register.
+# DuckDB SQL stating the table: one pass over the whole register.
 NEWEST_PER_HOME_SQL = f"""
 WITH r AS (
   SELECT *, row_number() OVER (PARTITION BY key ORDER BY INSPECTION_DATE DESC NULLS LAST, LMK_KEY DESC) AS rn

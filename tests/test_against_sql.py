@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables.
+"""Each job against DuckDB SQL stating what it returns, over the same tables.
 
 Both the smallest full table set and the odd set (nulls, repeated rows,
 repeated keys) are used.
@@ -77,7 +77,7 @@ CASES.update(
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("table_set", ["small_dir", "odd_dir"])
-def test_job_matches_reference_sql(spark, request, name, table_set):
+def test_job_matches_its_sql(spark, request, name, table_set):
     folder = request.getfixturevalue(table_set)
     job, sql = CASES[name]
     assert_same(job(spark, folder), folder, sql)

@@ -59,5 +59,5 @@ def test_random_graphs(spark, links):
     assert _groups(spark, links) == _union_find(links)
 
 
-def test_building_groups_match_reference_sql(spark, odd_dir):
+def test_building_groups_match_their_sql(spark, odd_dir):
     assert_same(buildings.link_building_references(spark, odd_dir), odd_dir, buildings.BUILDING_GROUPS_SQL)
