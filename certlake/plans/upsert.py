@@ -69,7 +69,7 @@ def merged_batches(spark: SparkSession, table_path: str) -> set[str]:
 def _record(spark: SparkSession, table_path: str, batch_id: str, version: int) -> None:
     fs, folder = _ledger(spark, table_path)
     jvm = spark.sparkContext._jvm
-    out = fs.create(jvm.org.apache.hadoop.fs.Path(folder, quote(batch_id, safe="")), True)
+    out = fs.create(jvm.org.apache.hadoop.fs.Path(folder, quote(batch_id, safe="")), False)
     out.write(bytearray(f"version {version}\n".encode("utf-8")))
     out.close()
 

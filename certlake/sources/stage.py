@@ -66,7 +66,7 @@ def write_stage(
     spark = df.sparkSession
     versions = _versions(spark, path)
     version = versions[-1][0] + 1 if versions else 1
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     target = f"{path.rstrip('/')}/v{version:06d}"
@@ -76,7 +76,7 @@ def write_stage(
     if info:
         fs, _ = _fs(spark, path)
         jvm = spark.sparkContext._jvm
-        out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{target}.info"), True)
+        out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{target}.info"), False)
         out.write(bytearray(info.encode("utf-8")))
         out.close()
     return version

@@ -1,37 +1,62 @@
-"""Micro-batch table sink with exactly-once effect.
-
-Every micro-batch lands in ``<path>/batch_id=<n>``, replacing whatever an
-earlier, failed attempt of the same batch left there.  Spark re-runs a
-failed batch over the same input offsets and the same restored state, so
-the replacement holds exactly the rows of the committed batch.
+"""Micro-batch table sink with exactly-once effect and no deletes.
+
+Every attempt at a micro-batch lands in a fresh folder
+``<path>/batch_id=<n>/attempt=<id>``; Spark's output committer adds the
+``_SUCCESS`` marker when the write is complete.  Spark re-runs a failed batch
+over the same input offsets and the same restored state, so every committed
+attempt of a batch holds the same rows, and readers take exactly one
+committed attempt per batch.  Nothing already written is ever removed.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
+_ATTEMPT = "attempt"
 
 
 def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing each (transformed) batch to its folder."""
+    """A ``foreachBatch`` function writing each (transformed) batch attempt."""
     root = path.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(f"{root}/{BATCH_COLUMN}={batch_id}")
+        target = f"{root}/{BATCH_COLUMN}={batch_id}/{_ATTEMPT}={uuid.uuid4().hex}"
+        out.write.mode("errorifexists").parquet(target)
 
     return write
 
 
-def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def committed_batches(spark: SparkSession, path: str) -> list[str]:
+    """One committed attempt folder per batch (listing only, no job)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    chosen = []
+    for batch in fs.listStatus(root):
+        if not batch.isDirectory() or not batch.getPath().getName().startswith(f"{BATCH_COLUMN}="):
+            continue
+        attempts = sorted(
+            a.getPath().toString()
+            for a in fs.listStatus(batch.getPath())
+            if a.isDirectory() and fs.exists(a.getPath().suffix("/_SUCCESS"))
+        )
+        if attempts:
+            chosen.append(attempts[0])
+    return chosen
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All written batches, with their ``batch_id``; empty when none ran yet."""
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # no batch written yet (empty input)
-        if schema is None or "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
+    folders = committed_batches(spark, path)
+    if not folders:
         return spark.createDataFrame([], schema).withColumn(BATCH_COLUMN, F.lit(None).cast("int"))
+    frames = spark.read.option("basePath", path.rstrip("/")).parquet(*folders)
+    return frames.drop(_ATTEMPT)
