@@ -6,7 +6,8 @@ output committer adds the ``_SUCCESS`` marker only once every task has
 committed.  Readers take the highest version holding that marker, so a
 reader never sees a half-written table, a job that dies mid-write leaves the
 previous version current, and writing again replaces the table for readers
-("overwrite"), which is also how a GIS export is replaced atomically.
+(older versions stay on disk), which is also how a GIS export is replaced
+atomically.
 
 Versions are found by listing the folder through Hadoop's file system API,
 which works on HDFS and object stores alike and starts no Spark job.

@@ -1,9 +1,9 @@
 """Structured Streaming jobs over a register that arrives as a stream.
 
 Each job reads the register's Parquet files as a file stream, keeps its
-running result in Spark's checkpointed state (or derives it per micro-batch)
-and writes every micro-batch to a table folder named by the batch id.  A
-batch that is re-run after a failure overwrites its own folder, so results
-are neither lost nor counted twice, and a restart with the same checkpoint
-folder resumes where the last committed batch ended.
+running result in Spark's checkpointed state and writes every micro-batch
+to a folder named by the batch id.  A batch re-run after a failure writes a
+second, identical attempt, and readers take one committed attempt per
+batch, so results are neither lost nor counted twice.  A restart with the
+same working folder resumes where the last committed batch ended.
 """
