@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certlake.functions.keys import UPRN_KEY_SQL, parse_uprn
+from certlake.functions.ages import age_band
 from certlake.functions.publish import publish_fuel
 from certlake.operators.relational import keep_located, latest_per_key
 from certlake.sources import tables
@@ -127,6 +128,29 @@ def recommendations_for_current_homes(spark: SparkSession, source_dir: str) -> D
     )
 
 
+def efficiency_by_age_band_frame(domestic: DataFrame) -> DataFrame:
+    """Per published age band and property type, over each home's newest
+    certificate: homes, and mean current and potential efficiency (rounded
+    to 6 decimals).  Aggregates combine partially, so a band holding most
+    homes is summed across many tasks."""
+    newest = newest_domestic(
+        domestic.select(
+            "UPRN", "LMK_KEY", "INSPECTION_DATE", "CONSTRUCTION_AGE_BAND", "PROPERTY_TYPE",
+            "CURRENT_ENERGY_EFFICIENCY", "POTENTIAL_ENERGY_EFFICIENCY",
+        )
+    )
+    return newest.groupBy(age_band(F.col("CONSTRUCTION_AGE_BAND")).alias("age"), "PROPERTY_TYPE").agg(
+        F.count(F.lit(1)).alias("homes"),
+        F.round(F.avg("CURRENT_ENERGY_EFFICIENCY"), 6).alias("current_efficiency"),
+        F.round(F.avg("POTENTIAL_ENERGY_EFFICIENCY"), 6).alias("potential_efficiency"),
+    )
+
+
+def efficiency_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How efficient current E&W homes are by construction age and type."""
+    return efficiency_by_age_band_frame(_read(spark, source_dir, tables.DOMESTIC))
+
+
 def _copies(df: DataFrame, register: str, id_col: str) -> DataFrame:
     counted = df.groupBy(F.col(id_col).cast("string").alias("id")).agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") > 1).select(F.lit(register).alias("register"), "id", "copies")
@@ -372,3 +396,18 @@ SELECT d.UPRN, d.CURRENT_OPERATIONAL_RATING AS operational, a.ASSET_RATING AS as
        d.CURRENT_OPERATIONAL_RATING - a.ASSET_RATING AS gap
 FROM d JOIN a ON a.UPRN = d.UPRN
 """
+
+def _efficiency_by_age_band_sql() -> str:
+    from certlake.plans.columns import AGE_BANDS_SQL
+
+    return f"""
+WITH ages AS (SELECT * FROM ({AGE_BANDS_SQL})), n AS ({_NEWEST_DOMESTIC_SQL})
+SELECT a.output AS age, n.PROPERTY_TYPE, count(*) AS homes,
+       round(avg(n.CURRENT_ENERGY_EFFICIENCY), 6) AS current_efficiency,
+       round(avg(n.POTENTIAL_ENERGY_EFFICIENCY), 6) AS potential_efficiency
+FROM n LEFT JOIN ages a ON a.input = n.CONSTRUCTION_AGE_BAND
+GROUP BY 1, 2
+"""
+
+
+EFFICIENCY_BY_AGE_BAND_SQL = _efficiency_by_age_band_sql()

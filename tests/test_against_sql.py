@@ -71,6 +71,7 @@ CASES.update(
             analytics.operational_vs_asset_rating,
             analytics.OPERATIONAL_VS_ASSET_RATING_SQL,
         ),
+        "efficiency_by_age_band": (analytics.efficiency_by_age_band, analytics.EFFICIENCY_BY_AGE_BAND_SQL),
     }
 )
 
