@@ -62,8 +62,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         )
     local = tempfile.mkdtemp(prefix="certlake-ckpt-")
     sc.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return sc.getCheckpointDir().rstrip("/") if sc.getCheckpointDir() else local
+    return (sc.getCheckpointDir() or local).rstrip("/")
 
 
 def stage_dir(spark: SparkSession) -> str:
