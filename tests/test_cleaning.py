@@ -103,3 +103,14 @@ def test_strict_vocabulary_fails_before_writing(spark, odd_dir):
             columns.enforce_vocabulary(spark, odd_dir, strict=True)
     accepted = columns.enforce_vocabulary(spark, odd_dir)
     assert accepted.where("WALLS_ENERGY_EFF is not null and code is null").count() == 0
+
+
+def test_clean_domestic_scotland_one_located_row_per_home(spark, odd_dir):
+    cleaned = cleaning.clean_domestic_scotland(spark, odd_dir)
+    assert cleaned.columns[:3] == ["UPRN", "ADDRESS1", "CURRENT_ENERGY_RATING"]
+    assert "WALLS_DESCRIPTION" in cleaned.columns and "WALL_DESCRIPTION" not in cleaned.columns
+    assert cleaned.count() == cleaned.select("UPRN").distinct().count()
+    assert cleaned.where(F.col("geometry.x").isNull() | F.col("geometry.y").isNull()).count() == 0
+    raw = tables.read_table(spark, odd_dir, tables.SCOT_DOMESTIC)
+    keys = {r[0] for r in raw.where("OSG_UPRN is not null").select("OSG_UPRN").distinct().collect()}
+    assert {r["UPRN"] for r in cleaned.select("UPRN").collect()} <= keys
