@@ -171,12 +171,16 @@ def import_domestic_scotland(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored
 
 
-def import_nondomestic(spark: SparkSession, source_dir: str, recommendations: str | None = None) -> DataFrame:
-    """Store the E&W non-domestic register (and its recommendations if given)."""
+def import_nondomestic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the E&W non-domestic register, and its recommendations unchanged
+    when the folder holds them (``nondom_recommendations``)."""
     typed = type_nondomestic(tables.read_table(spark, source_dir, tables.NONDOMESTIC))
     stored = stage.stage_and_reload(typed, _raw_path(spark, "nondomestic"))
-    if recommendations:
-        stage.write_stage(spark.read.parquet(recommendations), _raw_path(spark, "nondomestic_recommendations"))
+    if tables.table_exists(spark, source_dir, tables.NONDOMESTIC_RECOMMENDATIONS):
+        stage.write_stage(
+            tables.read_table(spark, source_dir, tables.NONDOMESTIC_RECOMMENDATIONS),
+            _raw_path(spark, "nondomestic_recommendations"),
+        )
     return stored
 
 

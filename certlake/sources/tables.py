@@ -13,8 +13,16 @@ RECOMMENDATIONS = "domestic_recommendations"
 LOCATIONS = "uprn_locations"
 VOCABULARY = "field_vocabulary"
 RULES = "text_rules"
+NONDOMESTIC_RECOMMENDATIONS = "nondom_recommendations"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from ``root`` (``<root>/<name>.parquet``)."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def table_exists(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether ``<root>/<name>.parquet`` exists (a listing, no job)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
+    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))

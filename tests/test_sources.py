@@ -138,3 +138,20 @@ def test_domestic_import_from_archive(spark, small_dir):
     assert typed.schema["MAINS_GAS_FLAG"].dataType.simpleString() == "boolean"
     assert typed.schema["HEATING_COST_CURRENT"].dataType.simpleString() == "int"
     assert "CONSTITUENCY" not in typed.columns
+
+
+def test_nondomestic_import_loads_recommendations_when_present(spark, small_dir):
+    from certlake.plans import imports
+    from certlake.session import stage_dir
+
+    folder = _scratch("nondom-")
+    tables.read_table(spark, small_dir, tables.NONDOMESTIC).write.parquet(f"{folder}/nondom_certs.parquet")
+    before = stage.current_version(spark, f"{stage_dir(spark)}/raw/nondomestic_recommendations")
+    imports.import_nondomestic(spark, folder)
+    assert stage.current_version(spark, f"{stage_dir(spark)}/raw/nondomestic_recommendations") == before
+    spark.createDataFrame([(1, "Add insulation")], "LMK_KEY long, TEXT string").write.parquet(
+        f"{folder}/nondom_recommendations.parquet"
+    )
+    imports.import_nondomestic(spark, folder)
+    stored = stage.read_stage(spark, f"{stage_dir(spark)}/raw/nondomestic_recommendations")
+    assert [tuple(r) for r in stored.collect()] == [(1, "Add insulation")]
