@@ -123,7 +123,7 @@ def bucket_rare_values(rows: DataFrame, columns: list[str], top: int = TOP_VALUE
     return out.withColumns(found).drop("_kept")
 
 
-def age_model(columns: list[str], trees: int = 30, depth: int = 8) -> Pipeline:
+def age_model(columns: list[str], trees: int = 20, depth: int = 8) -> Pipeline:
     """Index (one pass for all columns) and one-hot the text features,
     assemble them with the numbers, and fit a forest."""
     categorical = [c for c in CATEGORICAL_FEATURES if c in columns]
