@@ -183,3 +183,50 @@ def test_union_pads_and_widens(spark):
     assert got == [(1, "true", None), (2, "Yes", "x")]
     assert pad_columns(a, {"TENURE": "string"}).columns == ["k", "flag", "TENURE"]
     assert harmonise_names(a, {"k": "UPRN", "absent": "x"}).columns == ["UPRN", "flag"]
+
+
+def _py_key(text):
+    if text is None:
+        return None
+    t = text.strip(" ")
+    import re
+
+    if not re.fullmatch(r"[0-9]+(\.0*)?", t):
+        return None
+    n = int(t.split(".")[0])
+    return n if n < 2**63 else None
+
+
+def _py_truncate(text):
+    import math
+    import re
+
+    if text is None:
+        return None
+    t = text.strip(" ")
+    if not re.fullmatch(r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?", t):
+        return None
+    v = float(t)
+    if math.isinf(v) or not (-2147483649.0 < v < 2147483648.0):
+        return None
+    return int(v)
+
+
+_KEYISH = st.one_of(
+    st.none(),
+    st.from_regex(r"\A ?[0-9]{1,14}(\.0{0,2})? ?\Z"),
+    st.from_regex(r"\A[0-9.eE+ -]{0,8}\Z"),
+    st.text(max_size=6),
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(_KEYISH, min_size=1, max_size=30))
+def test_key_parsing_matches_plain_python(spark, values):
+    assert _map(spark, parse_uprn, values) == [_py_key(v) for v in values]
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(_KEYISH, min_size=1, max_size=30))
+def test_truncation_matches_plain_python(spark, values):
+    assert _map(spark, truncate_to_int, values) == [_py_truncate(v) for v in values]
