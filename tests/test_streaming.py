@@ -83,3 +83,13 @@ def test_rerun_of_finished_stream_changes_nothing(spark, odd_dir):
     first = rows_of(jobs.stream_daily_lodgements(spark, odd_dir, work))
     again = rows_of(jobs.stream_daily_lodgements(spark, odd_dir, work))
     assert sorted(first, key=str) == sorted(again, key=str)
+
+
+def test_table_stored_as_a_folder_of_parts(spark, odd_dir):
+    # The same tables, with the domestic register written by Spark as a
+    # folder of part files instead of one file.
+    folder = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
+    tables.read_table(spark, odd_dir, tables.DOMESTIC).repartition(4).write.parquet(f"{folder}/domestic_certs.parquet")
+    shutil.copy(f"{odd_dir}/field_vocabulary.parquet", folder)
+    assert_same(streams.stream_latest_certificate(spark, folder), odd_dir, streams.NEWEST_CERTIFICATE_SQL)
+    assert_same(streams.stream_unknown_values(spark, folder), odd_dir, streams.DOMESTIC_UNKNOWN_VALUES_SQL)
