@@ -273,18 +273,16 @@ def apply_dictionary(
             F.sum(F.length("input") + F.coalesce(F.length("output"), F.lit(0)) + F.lit(32)).alias("bytes")
         ).first()["bytes"]
         small = size is None or size <= BROADCAST_DICTIONARY_BYTES
+    present = [c for c in columns if c in df.columns]
     out = df
-    for c in columns:
-        if c not in df.columns:
-            continue
+    for c in present:
         d = dictionary.where(F.col("column_name") == c).select(
             F.col("input").alias(f"_{c}_in"), F.col("output").alias(f"_{c}_out")
         )
         if small:
             d = F.broadcast(d)
         out = out.join(d, out[c] == d[f"_{c}_in"], "left")
-        out = out.withColumn(c, F.col(f"_{c}_out")).drop(f"_{c}_in", f"_{c}_out")
-    return out
+    return out.select(*[F.col(f"_{c}_out").alias(c) if c in present else F.col(c) for c in df.columns])
 
 
 def canonicalise(
