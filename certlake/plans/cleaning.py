@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certlake.functions.text import normalise_u_value, split_bilingual, standardise_text
-from certlake.operators.quality import unknown_values, UnknownValuesError
+from certlake.operators.quality import UnknownValuesError, u_value_levels, unknown_values
 from certlake.operators.relational import (
     SCOTTISH_DOMESTIC_NAMES,
     SCOTTISH_NONDOMESTIC_NAMES,
@@ -135,22 +135,24 @@ DOMESTIC_TEXT: list[TextSpec] = [
 
 FUEL_TEXT = TextSpec("MAIN_HEATING_FUEL", split=False, translate=False, rules=("fuel",))
 
-# The field canonicalisers: each cleans one domestic column by its spec and
-# checks it against a vocabulary field where one governs it.
 _SPECS = {s.column: s for s in DOMESTIC_TEXT}
-CANONICALISERS: dict[str, tuple[TextSpec, str | None]] = {
-    "floor": (_SPECS["FLOOR_DESCRIPTION"], None),
-    "walls": (_SPECS["WALLS_DESCRIPTION"], None),
-    "roof": (_SPECS["ROOF_DESCRIPTION"], None),
-    "controls": (_SPECS["MAINHEATCONT_DESCRIPTION"], None),
-    "lighting": (_SPECS["LIGHTING_DESCRIPTION"], None),
-    "main_heating": (_SPECS["MAINHEAT_DESCRIPTION"], None),
-    "hot_water": (_SPECS["HOTWATER_DESCRIPTION"], None),
-    "second_heating": (_SPECS["SECONDHEAT_DESCRIPTION"], None),
-    "windows": (_SPECS["WINDOWS_DESCRIPTION"], None),
-    "floor_level": (_SPECS["FLOOR_LEVEL"], None),
-    "transaction": (_SPECS["TRANSACTION_TYPE"], None),
-    "fuel": (_SPECS["MAIN_FUEL"], "main_fuel"),
+
+# The field canonicalisers: each cleans one domestic column by its spec and
+# checks it against a vocabulary field, with generated U-value levels up to
+# the given value for element descriptions that carry U-values.
+CANONICALISERS: dict[str, tuple[TextSpec, str | None, float | None]] = {
+    "floor": (_SPECS["FLOOR_DESCRIPTION"], "floor", 5.00),
+    "walls": (_SPECS["WALLS_DESCRIPTION"], "walls", 5.00),
+    "roof": (_SPECS["ROOF_DESCRIPTION"], "roof", 5.05),
+    "controls": (_SPECS["MAINHEATCONT_DESCRIPTION"], "controls", None),
+    "lighting": (_SPECS["LIGHTING_DESCRIPTION"], None, None),
+    "main_heating": (_SPECS["MAINHEAT_DESCRIPTION"], "main_heating", None),
+    "hot_water": (_SPECS["HOTWATER_DESCRIPTION"], "hot_water", None),
+    "second_heating": (_SPECS["SECONDHEAT_DESCRIPTION"], "second_heating", None),
+    "windows": (_SPECS["WINDOWS_DESCRIPTION"], "windows", None),
+    "floor_level": (_SPECS["FLOOR_LEVEL"], "floor_level", None),
+    "transaction": (_SPECS["TRANSACTION_TYPE"], "transaction", None),
+    "fuel": (_SPECS["MAIN_FUEL"], "main_fuel", None),
 }
 
 
@@ -294,15 +296,19 @@ def canonicalise(
 ) -> tuple[DataFrame, DataFrame | None]:
     """Clean one field's column (see ``CANONICALISERS``) over its distinct values.
 
-    Returns the table with the column replaced, and, when the field has a
-    vocabulary and one is given, the report of cleaned values outside it.
-    With ``strict`` an unknown value raises before anything is returned.
+    Returns the table with the column replaced, and, when a vocabulary is
+    given and the field has one, the report of cleaned values outside it
+    (generated U-value levels count as known).  With ``strict`` an unknown
+    value raises before anything is returned.
     """
-    spec, vocabulary_field = CANONICALISERS[field]
+    spec, vocabulary_field, u_value_last = CANONICALISERS[field]
     cleaned = apply_dictionary(df, text_dictionary(df, [spec], rules), [spec.column], measure=False)
     if vocabulary is None or vocabulary_field is None:
         return cleaned, None
-    report = unknown_values(cleaned, vocabulary, {spec.column: vocabulary_field})
+    levels = vocabulary.select("field", "value", "ordinal")
+    if u_value_last is not None:
+        levels = levels.unionByName(u_value_levels(df.sparkSession, vocabulary_field, u_value_last))
+    report = unknown_values(cleaned, levels, {spec.column: vocabulary_field})
     if strict and report.limit(1).count() > 0:
         raise UnknownValuesError(f"{spec.column} holds values outside the {vocabulary_field} vocabulary")
     return cleaned, report

@@ -114,3 +114,18 @@ def test_clean_domestic_scotland_one_located_row_per_home(spark, odd_dir):
     raw = tables.read_table(spark, odd_dir, tables.SCOT_DOMESTIC)
     keys = {r[0] for r in raw.where("OSG_UPRN is not null").select("OSG_UPRN").distinct().collect()}
     assert {r["UPRN"] for r in cleaned.select("UPRN").collect()} <= keys
+
+
+def test_u_value_levels_and_roof_check(spark, odd_dir):
+    from certlake.operators.quality import u_value_levels
+
+    levels = [r["value"] for r in u_value_levels(spark, "roof", 5.05).orderBy("ordinal").collect()]
+    assert len(levels) == 506 and levels[:2] == ["0.00 w/m2k", "0.01 w/m2k"] and levels[-1] == "5.05 w/m2k"
+    assert "0.30 w/m2k" in levels and "1.00 w/m2k" in levels
+    raw = tables.read_table(spark, odd_dir, tables.DOMESTIC).select("LMK_KEY", "ROOF_DESCRIPTION")
+    rules = tables.read_table(spark, odd_dir, tables.RULES)
+    vocabulary = tables.read_table(spark, odd_dir, tables.VOCABULARY)
+    cleaned, report = cleaning.canonicalise(raw, "roof", rules, vocabulary)
+    unknown = {r["value"] for r in report.collect()}
+    values = {r[0] for r in cleaned.select("ROOF_DESCRIPTION").distinct().collect()} - {None}
+    assert unknown == values - set(levels)
