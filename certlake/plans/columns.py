@@ -593,3 +593,58 @@ EMPTY_COLUMNS_SQL = """
 WITH counts AS (SELECT count(COLUMNS(*)) FROM domestic_certs)
 SELECT column_name FROM (UNPIVOT counts ON COLUMNS(*) INTO NAME column_name VALUE n) WHERE n = 0
 """
+
+
+def _lighting_percent_sql() -> str:
+    from certlake.functions.text import LIGHTING_RECODES, LIGHTING_REPLACEMENTS
+
+    def quoted(text: str) -> str:
+        return "'" + text.replace("'", "''") + "'"
+
+    replaced = "t.output"
+    for source, target in LIGHTING_REPLACEMENTS:
+        replaced = f"replace({replaced}, {quoted(source)}, {quoted(target)})"
+    recoded = "r"
+    for source, target in LIGHTING_RECODES:
+        recoded = f"CASE WHEN {recoded} = {quoted(source)} THEN {quoted(target)} ELSE {recoded} END"
+    return f"""
+WITH RECURSIVE v AS (
+  SELECT DISTINCT LIGHTING_DESCRIPTION AS input FROM domestic_certs WHERE LIGHTING_DESCRIPTION IS NOT NULL
+), p AS (
+  SELECT input,
+    string_split(CASE WHEN suffix(input, '|') THEN left(input, length(input) - 1) ELSE input END, '|') AS pieces
+  FROM v
+), e AS (
+  SELECT input,
+    CASE WHEN len(pieces) % 2 = 0
+         THEN array_to_string(list_filter(pieces, lambda x, i: i % 2 = 1), '')
+         ELSE input END AS english
+  FROM p
+), s AS (
+  SELECT input, {standardised_sql('english')} AS standard FROM e
+), rules AS (
+  SELECT row_number() OVER (ORDER BY seq) AS step, kind, from_text, to_text
+  FROM text_rules WHERE field = 'welsh'
+), applied(input, output, step) AS (
+  SELECT input, standard, 0 FROM s
+  UNION ALL
+  SELECT a.input,
+    CASE WHEN r.kind = 'substring' THEN replace(a.output, r.from_text, coalesce(r.to_text, ''))
+         WHEN a.output = r.from_text THEN r.to_text
+         ELSE a.output END,
+    a.step + 1
+  FROM applied a JOIN rules r ON r.step = a.step + 1
+), t AS (
+  SELECT input, output FROM applied WHERE step = (SELECT coalesce(max(step), 0) FROM rules)
+), l AS (
+  SELECT input, {recoded} AS cleaned
+  FROM (SELECT input, {replaced} AS r FROM t)
+)
+SELECT input, cleaned,
+  CASE WHEN regexp_full_match(trim(cleaned), '{_NUMBER_RE}')
+       THEN TRY_CAST(trunc(TRY_CAST(trim(cleaned) AS DOUBLE)) AS INTEGER) END AS percent
+FROM l
+"""
+
+
+LIGHTING_PERCENT_SQL = _lighting_percent_sql()

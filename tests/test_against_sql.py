@@ -25,6 +25,7 @@ CASES = {
     "round_area": (columns.round_area, columns.ROUNDED_AREA_SQL),
     "inspection_year": (columns.inspection_year, columns.INSPECTION_YEAR_SQL),
     "age_bands": (columns.age_band_values, columns.AGE_BANDS_SQL),
+    "lighting_percent": (columns.lighting_percent, columns.LIGHTING_PERCENT_SQL),
     "require_key": (columns.require_key, columns.KEYED_CERTIFICATES_SQL),
     "latest_per_key": (columns.latest_per_key, columns.NEWEST_BY_INSPECTION_SQL),
     "attach_location": (columns.attach_location_nondomestic, columns.NONDOMESTIC_LOCATIONS_SQL),
