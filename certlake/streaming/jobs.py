@@ -17,6 +17,10 @@ from certlake.streaming.source import register_stream
 NEWEST_SCHEMA = "UPRN bigint, LMK_KEY bigint, INSPECTION_DATE date, CURRENT_ENERGY_RATING string"
 UNKNOWN_SCHEMA = "column_name string, value string, rows bigint"
 
+# A backlog is worked through in micro-batches of at most this many files,
+# so the first run over a large register does not become one huge batch.
+MAX_FILES_PER_TRIGGER = 1000
+
 # Vocabulary tables are configuration: at most this many rows are broadcast
 # to the stream; a larger one is joined without the hint.
 BROADCAST_VOCABULARY_LIMIT = 100_000
@@ -76,7 +80,7 @@ def stream_newest_certificates(
     source: str,
     work_dir: str,
     table: str | None = "domestic_certs",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     once: bool = True,
 ) -> DataFrame:
     """Keep the newest certificate per home as the register streams in.
@@ -107,7 +111,7 @@ def stream_daily_lodgements(
     source: str,
     work_dir: str,
     table: str | None = "domestic_certs",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     once: bool = True,
 ) -> DataFrame:
     """Certificates lodged per day, each certificate counted once, however late.
@@ -147,7 +151,7 @@ def stream_unknown_values(
     work_dir: str,
     columns: Mapping[str, str] = quality.DOMESTIC_VOCABULARY_COLUMNS,
     table: str | None = "domestic_certs",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     once: bool = True,
 ) -> DataFrame:
     """Continuously report categorical values outside their vocabulary."""
