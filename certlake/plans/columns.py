@@ -121,14 +121,14 @@ def window_description_values(spark: SparkSession, source_dir: str) -> DataFrame
     return value_map(values, pub.publish_window_description)
 
 
-def lighting_percent(spark: SparkSession, source_dir: str) -> DataFrame:
+def lighting_percent(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
     """Share of low-energy lighting per distinct lighting description.
 
     Each value gets the lighting column's common cleaning (English parts,
     standardised, Welsh phrases translated), then the lighting wording is
     reduced to a number.  ``percent`` is that number cut to an integer; text
     that is not a number is left in ``cleaned`` with a null ``percent`` for
-    review, where a strict run would stop.
+    review; with ``strict`` such text stops the job instead.
     """
     from certlake.plans.cleaning import DOMESTIC_TEXT, text_dictionary
 
@@ -136,7 +136,12 @@ def lighting_percent(spark: SparkSession, source_dir: str) -> DataFrame:
     dom = _read(spark, source_dir, tables.DOMESTIC).select("LIGHTING_DESCRIPTION")
     cleaned = text_dictionary(dom, spec, _read(spark, source_dir, tables.RULES))
     reduced = cleaned.select("input", lighting_text(F.col("output")).alias("cleaned"))
-    return reduced.select("input", "cleaned", truncate_to_int(F.col("cleaned")).alias("percent"))
+    result = reduced.select("input", "cleaned", truncate_to_int(F.col("cleaned")).alias("percent"))
+    if strict:
+        leftover = result.where(F.col("percent").isNull() & (F.col("cleaned") != ""))
+        if leftover.limit(1).count() > 0:
+            raise quality.UnknownValuesError("LIGHTING_DESCRIPTION holds text that is not a percentage")
+    return result
 
 
 ELEMENT_RATING_COLUMNS = [

@@ -129,3 +129,12 @@ def test_u_value_levels_and_roof_check(spark, odd_dir):
     unknown = {r["value"] for r in report.collect()}
     values = {r[0] for r in cleaned.select("ROOF_DESCRIPTION").distinct().collect()} - {None}
     assert unknown == values - set(levels)
+
+
+def test_lighting_percent_strict_stops_on_leftover_text(spark, small_dir):
+    import pytest
+
+    from certlake.operators.quality import UnknownValuesError
+
+    with pytest.raises(UnknownValuesError):
+        columns.lighting_percent(spark, small_dir, strict=True)
