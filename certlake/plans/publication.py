@@ -162,3 +162,216 @@ SELECT UPRN, ADDRESS1 AS adr1, ADDRESS2 AS adr2, ASSET_RATING AS rating, PROPERT
   CAST(year(INSPECTION_DATE) AS INTEGER) AS year
 FROM stacked
 """
+
+
+def _gb_domestic_sql() -> str:
+    """DuckDB SQL for the published GB domestic table.
+
+    Each cleaned column's steps (split, standardise, Welsh rules, U-value
+    repair, a second pass where asked, then the column's own rule fields)
+    are numbered per column and applied one at a time to every distinct
+    value by a recursive query; the publication rules follow.
+    """
+    from certlake.functions.keys import UPRN_KEY_SQL
+    from certlake.plans.columns import standardised_sql
+
+    def split_sql(v: str) -> str:
+        body = f"(CASE WHEN suffix({v}, '|') THEN left({v}, length({v}) - 1) ELSE {v} END)"
+        pieces = f"string_split({body}, '|')"
+        return (
+            f"(CASE WHEN len({pieces}) % 2 = 0 "
+            f"THEN array_to_string(list_filter({pieces}, lambda x, i: i % 2 = 1), '') ELSE {v} END)"
+        )
+
+    units = ["w/m?k", "w/m-¦k", "w/m¦k", "w/m+é-¦k", "w/m+é¦k", "w/ma?k", "w/mâ2k", "w/mand#0178;k", "w/m??k"]
+
+    def fix_sql(v: str) -> str:
+        rep = f"replace({v}, '²', '2')"
+        for u in units:
+            rep = f"replace({rep}, '{u}', 'w/m2k')"
+        rep = f"replace({rep}, '-', '')"
+        tok = f"string_split({rep}, ' ')"
+        first = f"{tok}[1]"
+        num = (
+            f"(CASE WHEN regexp_full_match({first}, '[+]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+]?[0-9]+)?') "
+            f"THEN TRY_CAST({first} AS DOUBLE) END)"
+        )
+        sci = f"printf('%.1e', {num})"
+        needed = (
+            f"(CASE WHEN {num} > 0 THEN (CASE WHEN substr({sci}, 3, 1) = '0' THEN 0 ELSE 1 END) "
+            f"- CAST(split_part({sci}, 'e', 2) AS INTEGER) END)"
+        )
+        return (
+            f"(CASE WHEN NOT contains({v}, 'w') THEN {v} "
+            f"WHEN NOT contains({rep}, 'w/m2k') OR len({tok}) <> 2 THEN {rep} "
+            f"WHEN length({first}) = 4 THEN {rep} "
+            f"WHEN {first} = 'nan' THEN {rep} "
+            f"WHEN {num} IS NULL THEN 'NA ' || {tok}[2] "
+            f"ELSE printf('%.' || CAST(greatest(2, coalesce({needed}, 2)) AS VARCHAR) || 'f', {num}) || ' ' || {tok}[2] END)"
+        )
+
+    def steps_sql(specs) -> str:
+        parts = []
+        for s in specs:
+            for p in range(1, s.passes + 1):
+                if s.split:
+                    parts.append(f"SELECT '{s.column}' AS col, {p} AS pass, 1 AS phase, 0 AS seq, 'split' AS op, NULL AS f, NULL AS t")
+                parts.append(f"SELECT '{s.column}', {p}, 2, 0, 'standardise', NULL, NULL")
+                if s.translate:
+                    parts.append(
+                        f"SELECT '{s.column}', {p}, 3, seq, kind, from_text, to_text FROM text_rules WHERE field = 'welsh'"
+                    )
+                if s.fix_units:
+                    parts.append(f"SELECT '{s.column}', {p}, 4, 0, 'fix', NULL, NULL")
+            for i, field in enumerate(s.rules):
+                parts.append(
+                    f"SELECT '{s.column}', 99, {10 + i}, seq, kind, from_text, to_text FROM text_rules WHERE field = '{field}'"
+                )
+        return "\n  UNION ALL ".join(parts)
+
+    def cleaned_sql(name: str, rows: str, specs) -> str:
+        melt = "\n    UNION ".join(f"SELECT '{s.column}' AS col, {s.column} AS v FROM {rows}" for s in specs)
+        return f"""
+{name}_values AS (
+  SELECT col, v FROM ({melt}) WHERE v IS NOT NULL
+), {name}_steps AS (
+  SELECT col, op, f, t, row_number() OVER (PARTITION BY col ORDER BY pass, phase, seq) AS step
+  FROM ({steps_sql(specs)})
+), {name}_applied(col, input, value, step) AS (
+  SELECT col, v, v, 0 FROM {name}_values
+  UNION ALL
+  SELECT a.col, a.input,
+    CASE s.op WHEN 'split' THEN {split_sql('a.value')}
+              WHEN 'standardise' THEN {standardised_sql('a.value')}
+              WHEN 'fix' THEN {fix_sql('a.value')}
+              WHEN 'substring' THEN replace(a.value, s.f, coalesce(s.t, ''))
+              WHEN 'recode' THEN (CASE WHEN a.value = s.f THEN s.t ELSE a.value END)
+              ELSE a.value END,
+    a.step + 1
+  FROM {name}_applied a JOIN {name}_steps s ON s.col = a.col AND s.step = a.step + 1
+), {name}_dict AS (
+  SELECT a.col, a.input, a.value AS output FROM {name}_applied a
+  WHERE a.step = (SELECT coalesce(max(s.step), 0) FROM {name}_steps s WHERE s.col = a.col)
+)"""
+
+    def with_dict(name: str, rows: str, specs, columns) -> str:
+        cleaned = {s.column for s in specs}
+        select = ", ".join(
+            f"(SELECT d.output FROM {name}_dict d WHERE d.col = '{c}' AND d.input = r.{c}) AS {c}"
+            if c in cleaned else f"r.{c}"
+            for c in columns
+        )
+        return f"SELECT {select} FROM {rows} r"
+
+    shared = [c for c in DOMESTIC_PUBLISHED if c != "geometry"]
+    ew_specs = cleaning.DOMESTIC_TEXT
+    scot_specs = [s for s in cleaning.DOMESTIC_TEXT if s.column not in cleaning.DOMESTIC_EXTRA_COLUMNS]
+    renames = {
+        "OSG_UPRN": "UPRN", "CURRENT_ENERGY_EFFICIENCY_RATING_BAND": "CURRENT_ENERGY_RATING",
+        "CURRENT_ENERGY_EFFICIENCY_RATING": "CURRENT_ENERGY_EFFICIENCY",
+        "POTENTIAL_ENERGY_EFFICIENCY_RATING": "POTENTIAL_ENERGY_EFFICIENCY",
+        "DATE_OF_ASSESSMENT": "INSPECTION_DATE", "PART_1_CONSTRUCTION_AGE_BAND": "CONSTRUCTION_AGE_BAND",
+        "TOTAL_FLOOR_AREA_M2": "TOTAL_FLOOR_AREA", "MAIN_HEATING_1_FUEL_TYPE": "MAIN_FUEL",
+        "MULTIPLE_GLAZING_TYPE": "GLAZED_TYPE", "WALL_DESCRIPTION": "WALLS_DESCRIPTION",
+        "WALL_ENERGY_EFF": "WALLS_ENERGY_EFF", "PHOTOVOLTAIC_SUPPLY": "PHOTO_SUPPLY",
+        "SOLAR_WATER_HEATING": "SOLAR_WATER_HEATING_FLAG",
+    }
+    scot_select = ", ".join(f"{src} AS {dst}" for src, dst in renames.items())
+    body_cols = [c for c in shared if c != "UPRN"]
+    ew_cols = ", ".join(f"n.{c}" for c in body_cols)
+    fuel = "lower(fuel)"
+    for a, b in [
+        ("- this is for backwards compatibility only and should not be used", ""),
+        ("to be used only when there is no heating/hot-water system or data is from a community network", "none"),
+        ("to be used only when there is no heating/hot-water system", "none"),
+        ("no heating/hot-water system or data is from a community network", "none"),
+        ("appliances able to use ", ""), ("(not community)", ""), ("solid fuel: ", ""), ("gas: ", ""),
+        ("electric", "electricity"), ("electricity: ", ""), ("oil: ", ""),
+    ]:
+        fuel = f"replace({fuel}, '{a}', '{b}')"
+    levels = "('Very Good', 'Good', 'Average', 'Poor', 'Very Poor')"
+    elements = ["floor_ee", "water_ee", "wind_ee", "wall_ee", "roof_ee", "heat_ee", "con_ee", "light_ee"]
+    num_re = r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?"
+    age_t = "CASE WHEN replace(age, 'England and Wales: ', '') NOT IN ('INVALID!', 'NO DATA!') THEN replace(age, 'England and Wales: ', '') END"
+    bands = [(1899, "before 1900"), (1929, "1900-1929"), (1949, "1930-1949"), (1966, "1950-1966"),
+             (1975, "1967-1975"), (1982, "1976-1982"), (1990, "1983-1990"), (1995, "1991-1995"),
+             (2002, "1996-2002"), (2006, "2003-2006"), (2011, "2007-2011")]
+    yr = f"(CASE WHEN regexp_full_match(trim({age_t}), '{num_re}') THEN TRY_CAST(trunc(TRY_CAST(trim({age_t}) AS DOUBLE)) AS INTEGER) END)"
+    binned = f"(CASE WHEN {yr} IS NULL THEN {age_t} " + " ".join(
+        f"WHEN {yr} <= {last} THEN '{label}'" for last, label in bands
+    ) + " ELSE '2012 onwards' END)"
+    aliases = [("before 1919", "before 1900"), ("1919-1929", "1900-1929"), ("1950-1964", "1950-1966"),
+               ("1965-1975", "1967-1975"), ("1976-1983", "1976-1982"), ("1984-1991", "1983-1990"),
+               ("1992-1998", "1991-1995"), ("1999-2002", "1996-2002"), ("2003-2007", "2003-2006"),
+               ("2007 onwards", "2007-2011"), ("2008 onwards", "2007-2011")]
+    age = f"(CASE {binned} " + " ".join(f"WHEN '{a}' THEN '{b}'" for a, b in aliases) + f" ELSE {binned} END)"
+    published = {DOMESTIC_PUBLISHED[c]: c for c in shared}
+    out_cols = []
+    for name in [DOMESTIC_PUBLISHED[c] for c in shared] + ["geometry"]:
+        expr = name
+        if name == "cur_rate":
+            expr = "CASE WHEN cur_rate IN ('A', 'B', 'C', 'D', 'E', 'F', 'G') THEN cur_rate END"
+        elif name == "b_type":
+            expr = "CASE WHEN b_type <> 'NO DATA!' THEN b_type END"
+        elif name == "tenure":
+            expr = (
+                "replace(lower(CASE WHEN tenure IN ('NO DATA!', 'Not defined - use in the case of a new dwelling "
+                "for which the intended tenure in not known. It is not to be used for an existing dwelling') "
+                "THEN 'unknown' ELSE tenure END), 'rental', 'rented')"
+            )
+        elif name == "age":
+            expr = age
+        elif name == "area":
+            expr = "round_even(area, 0)"
+        elif name == "fuel":
+            expr = f"trim({fuel}, ' ' || chr(9) || chr(13) || chr(10))"
+        elif name in ("heat_d", "water_d"):
+            expr = f"lower({name})"
+        elif name == "wind_d":
+            expr = "lower(replace(wind_d, 'description: ', ''))"
+        elif name == "sol_wat":
+            expr = (
+                "CASE WHEN sol_wat IN ('false', 'FALSE', 'N') THEN 'no' "
+                "WHEN sol_wat IN ('true', 'TRUE', 'Y') THEN 'yes' ELSE sol_wat END"
+            )
+        elif name in elements:
+            expr = f"CASE WHEN {name} IN {levels} THEN {name} END"
+        elif name == "INSPECTION_DATE":
+            continue
+        out_cols.append(f"{expr} AS {name}")
+    out_cols.append("CAST(year(INSPECTION_DATE) AS INTEGER) AS year")
+    renamed = ", ".join(f"{c} AS {DOMESTIC_PUBLISHED[c]}" for c in shared) + ", geometry"
+    ew_rows_cols = ", ".join(dict.fromkeys(shared + [s.column for s in ew_specs]))
+    scot_rows_cols = ", ".join(dict.fromkeys(shared + [s.column for s in scot_specs]))
+    return f"""
+WITH RECURSIVE
+located AS (
+  SELECT uprn AS loc_key, geometry FROM uprn_locations WHERE geometry.x IS NOT NULL AND geometry.y IS NOT NULL
+),
+ew_rows AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY key ORDER BY INSPECTION_DATE DESC NULLS LAST, LMK_KEY) AS rn
+    FROM (SELECT {UPRN_KEY_SQL} AS key, * EXCLUDE (UPRN) FROM domestic_certs) WHERE key IS NOT NULL
+  ) n JOIN located l ON l.loc_key = n.key WHERE n.rn = 1
+),
+ew_base AS (SELECT key AS UPRN, * EXCLUDE (key, rn, loc_key) FROM ew_rows),
+scot_rows AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY UPRN ORDER BY INSPECTION_DATE DESC NULLS LAST, REPORT_REFERENCE_NUMBER) AS rn
+    FROM (SELECT {scot_select}, * EXCLUDE ({", ".join(renames)}) FROM scot_domestic_certs) WHERE UPRN IS NOT NULL
+  ) n JOIN located l ON l.loc_key = n.UPRN WHERE n.rn = 1
+),
+scot_base AS (SELECT * EXCLUDE (rn, loc_key) FROM scot_rows),
+{cleaned_sql("ew", "ew_base", ew_specs)},
+{cleaned_sql("scot", "scot_base", scot_specs)},
+stacked AS (
+  SELECT {", ".join(shared)}, geometry FROM ({with_dict("ew", "ew_base", ew_specs, shared + ["geometry"])})
+  UNION ALL
+  SELECT {", ".join(shared)}, geometry FROM ({with_dict("scot", "scot_base", scot_specs, shared + ["geometry"])})
+),
+named AS (SELECT {renamed} FROM stacked)
+SELECT {", ".join(out_cols)} FROM named
+"""
+
+
+GB_DOMESTIC_SQL = _gb_domestic_sql()

@@ -46,6 +46,7 @@ CASES.update(
             cleaning.NEWEST_LOCATED_SCOTTISH_NONDOMESTIC_SQL,
         ),
         "gb_nondomestic": (publication.gb_nondomestic, publication.GB_NONDOMESTIC_SQL),
+        "gb_domestic": (publication.gb_domestic, publication.GB_DOMESTIC_SQL),
         "classify_properties": (classification.classify_properties, classification.CLASSIFICATION_SQL),
         "export_classification_spatial": (
             classification.export_classification_spatial,
