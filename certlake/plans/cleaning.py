@@ -7,7 +7,6 @@ key), and only then clean text, on distinct values.
 """
 
 from __future__ import annotations
-
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -506,3 +505,167 @@ WHERE r.rn = 1 AND l.geometry.x IS NOT NULL AND l.geometry.y IS NOT NULL
 
 
 NEWEST_LOCATED_SCOTTISH_NONDOMESTIC_SQL = _newest_located_scottish_nondomestic_sql()
+
+
+def domestic_sql_parts() -> dict:
+    """Pieces of DuckDB SQL stating the cleaned domestic tables.
+
+    ``located``, ``ew`` and ``scot`` are CTE texts (the located lookup, and
+    each register's newest located rows plus its cleaning dictionary);
+    ``with_dict(name, rows, specs, columns)`` selects ``columns`` from
+    ``rows`` with the cleaned columns looked up in that register's
+    dictionary.
+
+    Each cleaned column's steps (split, standardise, Welsh rules, U-value
+    repair, a second pass where asked, then the column's own rule fields)
+    are numbered per column and applied one at a time to every distinct
+    value by a recursive query.
+    """
+    from certlake.functions.keys import UPRN_KEY_SQL
+    from certlake.plans.columns import standardised_sql
+
+    def split_sql(v: str) -> str:
+        body = f"(CASE WHEN suffix({v}, '|') THEN left({v}, length({v}) - 1) ELSE {v} END)"
+        pieces = f"string_split({body}, '|')"
+        return (
+            f"(CASE WHEN len({pieces}) % 2 = 0 "
+            f"THEN array_to_string(list_filter({pieces}, lambda x, i: i % 2 = 1), '') ELSE {v} END)"
+        )
+
+    units = ["w/m?k", "w/m-¦k", "w/m¦k", "w/m+é-¦k", "w/m+é¦k", "w/ma?k", "w/mâ2k", "w/mand#0178;k", "w/m??k"]
+
+    def fix_sql(v: str) -> str:
+        rep = f"replace({v}, '²', '2')"
+        for u in units:
+            rep = f"replace({rep}, '{u}', 'w/m2k')"
+        rep = f"replace({rep}, '-', '')"
+        tok = f"string_split({rep}, ' ')"
+        first = f"{tok}[1]"
+        num = (
+            f"(CASE WHEN regexp_full_match({first}, '[+]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+]?[0-9]+)?') "
+            f"THEN TRY_CAST({first} AS DOUBLE) END)"
+        )
+        sci = f"printf('%.1e', {num})"
+        needed = (
+            f"(CASE WHEN {num} > 0 THEN (CASE WHEN substr({sci}, 3, 1) = '0' THEN 0 ELSE 1 END) "
+            f"- CAST(split_part({sci}, 'e', 2) AS INTEGER) END)"
+        )
+        return (
+            f"(CASE WHEN NOT contains({v}, 'w') THEN {v} "
+            f"WHEN NOT contains({rep}, 'w/m2k') OR len({tok}) <> 2 THEN {rep} "
+            f"WHEN length({first}) = 4 THEN {rep} "
+            f"WHEN {first} = 'nan' THEN {rep} "
+            f"WHEN {num} IS NULL THEN 'NA ' || {tok}[2] "
+            f"ELSE printf('%.' || CAST(greatest(2, coalesce({needed}, 2)) AS VARCHAR) || 'f', {num}) || ' ' || {tok}[2] END)"
+        )
+
+    def steps_sql(specs) -> str:
+        parts = []
+        for s in specs:
+            for p in range(1, s.passes + 1):
+                if s.split:
+                    parts.append(f"SELECT '{s.column}' AS col, {p} AS pass, 1 AS phase, 0 AS seq, 'split' AS op, NULL AS f, NULL AS t")
+                parts.append(f"SELECT '{s.column}', {p}, 2, 0, 'standardise', NULL, NULL")
+                if s.translate:
+                    parts.append(
+                        f"SELECT '{s.column}', {p}, 3, seq, kind, from_text, to_text FROM text_rules WHERE field = 'welsh'"
+                    )
+                if s.fix_units:
+                    parts.append(f"SELECT '{s.column}', {p}, 4, 0, 'fix', NULL, NULL")
+            for i, field in enumerate(s.rules):
+                parts.append(
+                    f"SELECT '{s.column}', 99, {10 + i}, seq, kind, from_text, to_text FROM text_rules WHERE field = '{field}'"
+                )
+        return "\n  UNION ALL ".join(parts)
+
+    def cleaned_sql(name: str, rows: str, specs) -> str:
+        melt = "\n    UNION ".join(f"SELECT '{s.column}' AS col, {s.column} AS v FROM {rows}" for s in specs)
+        return f"""
+{name}_values AS (
+  SELECT col, v FROM ({melt}) WHERE v IS NOT NULL
+), {name}_steps AS (
+  SELECT col, op, f, t, row_number() OVER (PARTITION BY col ORDER BY pass, phase, seq) AS step
+  FROM ({steps_sql(specs)})
+), {name}_applied(col, input, value, step) AS (
+  SELECT col, v, v, 0 FROM {name}_values
+  UNION ALL
+  SELECT a.col, a.input,
+    CASE s.op WHEN 'split' THEN {split_sql('a.value')}
+              WHEN 'standardise' THEN {standardised_sql('a.value')}
+              WHEN 'fix' THEN {fix_sql('a.value')}
+              WHEN 'substring' THEN replace(a.value, s.f, coalesce(s.t, ''))
+              WHEN 'recode' THEN (CASE WHEN a.value = s.f THEN s.t ELSE a.value END)
+              ELSE a.value END,
+    a.step + 1
+  FROM {name}_applied a JOIN {name}_steps s ON s.col = a.col AND s.step = a.step + 1
+), {name}_dict AS (
+  SELECT a.col, a.input, a.value AS output FROM {name}_applied a
+  WHERE a.step = (SELECT coalesce(max(s.step), 0) FROM {name}_steps s WHERE s.col = a.col)
+)"""
+
+    def with_dict(name: str, rows: str, specs, columns) -> str:
+        cleaned = {s.column for s in specs}
+        select = ", ".join(
+            f"(SELECT d.output FROM {name}_dict d WHERE d.col = '{c}' AND d.input = r.{c}) AS {c}"
+            if c in cleaned else f"r.{c}"
+            for c in columns
+        )
+        return f"SELECT {select} FROM {rows} r"
+
+    ew_specs = DOMESTIC_TEXT
+    scot_specs = [s for s in DOMESTIC_TEXT if s.column not in DOMESTIC_EXTRA_COLUMNS]
+    renames = {
+        "OSG_UPRN": "UPRN", "CURRENT_ENERGY_EFFICIENCY_RATING_BAND": "CURRENT_ENERGY_RATING",
+        "CURRENT_ENERGY_EFFICIENCY_RATING": "CURRENT_ENERGY_EFFICIENCY",
+        "POTENTIAL_ENERGY_EFFICIENCY_RATING": "POTENTIAL_ENERGY_EFFICIENCY",
+        "DATE_OF_ASSESSMENT": "INSPECTION_DATE", "PART_1_CONSTRUCTION_AGE_BAND": "CONSTRUCTION_AGE_BAND",
+        "TOTAL_FLOOR_AREA_M2": "TOTAL_FLOOR_AREA", "MAIN_HEATING_1_FUEL_TYPE": "MAIN_FUEL",
+        "MULTIPLE_GLAZING_TYPE": "GLAZED_TYPE", "WALL_DESCRIPTION": "WALLS_DESCRIPTION",
+        "WALL_ENERGY_EFF": "WALLS_ENERGY_EFF", "PHOTOVOLTAIC_SUPPLY": "PHOTO_SUPPLY",
+        "SOLAR_WATER_HEATING": "SOLAR_WATER_HEATING_FLAG",
+    }
+    scot_select = ", ".join(f"{src} AS {dst}" for src, dst in renames.items())
+    located = """located AS (
+  SELECT uprn AS loc_key, geometry FROM uprn_locations WHERE geometry.x IS NOT NULL AND geometry.y IS NOT NULL
+)"""
+    ew = f"""ew_rows AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY key ORDER BY INSPECTION_DATE DESC NULLS LAST, LMK_KEY) AS rn
+    FROM (SELECT {UPRN_KEY_SQL} AS key, * EXCLUDE (UPRN) FROM domestic_certs) WHERE key IS NOT NULL
+  ) n JOIN located l ON l.loc_key = n.key WHERE n.rn = 1
+),
+ew_base AS (SELECT key AS UPRN, * EXCLUDE (key, rn, loc_key) FROM ew_rows),
+{cleaned_sql("ew", "ew_base", ew_specs)}"""
+    scot = f"""scot_rows AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY UPRN ORDER BY INSPECTION_DATE DESC NULLS LAST, REPORT_REFERENCE_NUMBER) AS rn
+    FROM (SELECT {scot_select}, * EXCLUDE ({", ".join(renames)}) FROM scot_domestic_certs) WHERE UPRN IS NOT NULL
+  ) n JOIN located l ON l.loc_key = n.UPRN WHERE n.rn = 1
+),
+scot_base AS (SELECT * EXCLUDE (rn, loc_key) FROM scot_rows),
+{cleaned_sql("scot", "scot_base", scot_specs)}"""
+    return {
+        "located": located,
+        "ew": ew,
+        "scot": scot,
+        "with_dict": with_dict,
+        "ew_specs": ew_specs,
+        "scot_specs": scot_specs,
+    }
+
+
+def _cleaned_domestic_sql(scottish: bool) -> str:
+    parts = domestic_sql_parts()
+    if scottish:
+        columns = DOMESTIC_COLUMNS + ["geometry"]
+        select = parts["with_dict"]("scot", "scot_base", parts["scot_specs"], columns)
+        return f"WITH RECURSIVE\n{parts['located']},\n{parts['scot']}\n{select}"
+    columns = DOMESTIC_COLUMNS + DOMESTIC_EXTRA_COLUMNS + ["BUILDING_REFERENCE_NUMBER", "geometry"]
+    select = parts["with_dict"]("ew", "ew_base", parts["ew_specs"], columns)
+    return f"WITH RECURSIVE\n{parts['located']},\n{parts['ew']}\n{select}"
+
+
+# DuckDB SQL stating the cleaned E&W and Scottish domestic tables: every
+# cleaning step applied one at a time to each distinct value.
+CLEAN_DOMESTIC_SQL = _cleaned_domestic_sql(scottish=False)
+CLEAN_DOMESTIC_SCOTLAND_SQL = _cleaned_domestic_sql(scottish=True)
