@@ -669,3 +669,40 @@ def _cleaned_domestic_sql(scottish: bool) -> str:
 # cleaning step applied one at a time to each distinct value.
 CLEAN_DOMESTIC_SQL = _cleaned_domestic_sql(scottish=False)
 CLEAN_DOMESTIC_SCOTLAND_SQL = _cleaned_domestic_sql(scottish=True)
+
+
+def _clean_display_sql() -> str:
+    from certlake.plans.columns import standardised_sql
+
+    columns = ", ".join(f"d.output AS {c}" if c == "MAIN_HEATING_FUEL" else f"r.{c}" for c in DISPLAY_COLUMNS)
+    return f"""
+WITH RECURSIVE located AS (
+  SELECT uprn AS loc_key, geometry FROM uprn_locations WHERE geometry.x IS NOT NULL AND geometry.y IS NOT NULL
+), r AS (
+  SELECT n.*, l.geometry FROM (
+    SELECT *, row_number() OVER (PARTITION BY UPRN ORDER BY INSPECTION_DATE DESC NULLS LAST, LMK_KEY) AS rn
+    FROM display_certs WHERE UPRN IS NOT NULL
+  ) n JOIN located l ON l.loc_key = n.UPRN WHERE n.rn = 1
+), v AS (
+  SELECT DISTINCT MAIN_HEATING_FUEL AS input FROM r WHERE MAIN_HEATING_FUEL IS NOT NULL
+), rules AS (
+  SELECT row_number() OVER (ORDER BY seq) AS step, kind, from_text, to_text FROM text_rules WHERE field = 'fuel'
+), applied(input, output, step) AS (
+  SELECT input, {standardised_sql('input')}, 0 FROM v
+  UNION ALL
+  SELECT a.input,
+    CASE WHEN r.kind = 'substring' THEN replace(a.output, r.from_text, coalesce(r.to_text, ''))
+         WHEN a.output = r.from_text THEN r.to_text
+         ELSE a.output END,
+    a.step + 1
+  FROM applied a JOIN rules r ON r.step = a.step + 1
+), d AS (
+  SELECT input, output FROM applied WHERE step = (SELECT coalesce(max(step), 0) FROM rules)
+)
+SELECT {columns}, r.geometry FROM r LEFT JOIN d ON d.input = r.MAIN_HEATING_FUEL
+"""
+
+
+# DuckDB SQL stating the cleaned display table, fuel text cleaned as the
+# domestic fuel is: standardised, then the fuel rules one at a time.
+CLEAN_DISPLAY_SQL = _clean_display_sql()

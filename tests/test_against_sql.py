@@ -48,6 +48,7 @@ CASES.update(
         "gb_nondomestic": (publication.gb_nondomestic, publication.GB_NONDOMESTIC_SQL),
         "gb_domestic": (publication.gb_domestic, publication.GB_DOMESTIC_SQL),
         "clean_domestic": (cleaning.clean_domestic, cleaning.CLEAN_DOMESTIC_SQL),
+        "clean_display": (cleaning.clean_display, cleaning.CLEAN_DISPLAY_SQL),
         "clean_domestic_scotland": (cleaning.clean_domestic_scotland, cleaning.CLEAN_DOMESTIC_SCOTLAND_SQL),
         "classify_properties": (classification.classify_properties, classification.CLASSIFICATION_SQL),
         "export_classification_spatial": (
