@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from certlake.functions.keys import parse_uprn
 from certlake.operators import quality
-from certlake.streaming.sink import batch_writer, read_batches
+from certlake.streaming.sink import batch_writer, committed_batches, compact, read_batches, snapshot_through
 from certlake.streaming.source import register_stream
 
 NEWEST_SCHEMA = "UPRN bigint, LMK_KEY bigint, INSPECTION_DATE date, CURRENT_ENERGY_RATING string"
@@ -21,6 +21,10 @@ UNKNOWN_SCHEMA = "column_name string, value string, rows bigint"
 # so the first run over a large register does not become one huge batch.
 MAX_FILES_PER_TRIGGER = 1000
 
+# After a run, the written batches are compacted into a snapshot once at
+# least this many have accumulated since the last one.
+COMPACT_AFTER = 50
+
 # Vocabulary tables are configuration: at most this many rows are broadcast
 # to the stream; a larger one is joined without the hint.
 BROADCAST_VOCABULARY_LIMIT = 100_000
@@ -63,6 +67,26 @@ def newest_certificate_state(updates: DataFrame) -> DataFrame:
     )
 
 
+def _maybe_compact(spark: SparkSession, path: str, schema: str, merge, compact_after: int | None) -> None:
+    if compact_after is None:
+        return
+    _, last = snapshot_through(spark, path)
+    if len(committed_batches(spark, path, after=last)) >= compact_after:
+        compact(spark, path, schema, merge)
+
+
+def _newest_merge(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("UPRN").agg(F.max("newest").alias("newest"))
+
+
+def _pairs_merge(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("day", "LMK_KEY").agg(F.max("copies").alias("copies"))
+
+
+def _unknown_merge(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("column_name", "value").agg(F.max("rows").alias("rows"))
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -82,6 +106,7 @@ def stream_newest_certificates(
     table: str | None = "domestic_certs",
     max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     once: bool = True,
+    compact_after: int | None = COMPACT_AFTER,
 ) -> DataFrame:
     """Keep the newest certificate per home as the register streams in.
 
@@ -95,10 +120,11 @@ def stream_newest_certificates(
         newest_certificate_updates(stream), "update", batch_writer(f"{work_dir}/updates"),
         f"{work_dir}/checkpoint", once,
     )
+    schema = "UPRN bigint, newest " + _NEWEST_STRUCT
     if once:
         _run(query)
-    updates = read_batches(spark, f"{work_dir}/updates", "UPRN bigint, newest " + _NEWEST_STRUCT)
-    return newest_certificate_state(updates)
+        _maybe_compact(spark, f"{work_dir}/updates", schema, _newest_merge, compact_after)
+    return newest_certificate_state(read_batches(spark, f"{work_dir}/updates", schema))
 
 
 _NEWEST_STRUCT = (
@@ -113,6 +139,7 @@ def stream_daily_lodgements(
     table: str | None = "domestic_certs",
     max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     once: bool = True,
+    compact_after: int | None = COMPACT_AFTER,
 ) -> DataFrame:
     """Certificates lodged per day, each certificate counted once, however late.
 
@@ -126,9 +153,11 @@ def stream_daily_lodgements(
     stream = register_stream(spark, source, table, max_files_per_trigger)
     pairs = stream.groupBy(F.col("LODGEMENT_DATE").alias("day"), "LMK_KEY").agg(F.count(F.lit(1)).alias("copies"))
     query = _start(pairs, "update", batch_writer(f"{work_dir}/pairs"), f"{work_dir}/checkpoint", once)
+    schema = "day date, LMK_KEY bigint, copies bigint"
     if once:
         _run(query)
-    written = read_batches(spark, f"{work_dir}/pairs", "day date, LMK_KEY bigint, copies bigint")
+        _maybe_compact(spark, f"{work_dir}/pairs", schema, _pairs_merge, compact_after)
+    written = read_batches(spark, f"{work_dir}/pairs", schema)
     return written.select("day", "LMK_KEY").distinct().groupBy("day").agg(F.count(F.lit(1)).alias("certificates"))
 
 
@@ -153,6 +182,7 @@ def stream_unknown_values(
     table: str | None = "domestic_certs",
     max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     once: bool = True,
+    compact_after: int | None = COMPACT_AFTER,
 ) -> DataFrame:
     """Continuously report categorical values outside their vocabulary."""
     stream = register_stream(spark, source, table, max_files_per_trigger)
@@ -162,5 +192,6 @@ def stream_unknown_values(
     )
     if once:
         _run(query)
+        _maybe_compact(spark, f"{work_dir}/updates", UNKNOWN_SCHEMA, _unknown_merge, compact_after)
     updates = read_batches(spark, f"{work_dir}/updates", UNKNOWN_SCHEMA)
-    return updates.groupBy("column_name", "value").agg(F.max("rows").alias("rows"))
+    return _unknown_merge(updates)

@@ -93,3 +93,30 @@ def test_table_stored_as_a_folder_of_parts(spark, odd_dir):
     shutil.copy(f"{odd_dir}/field_vocabulary.parquet", folder)
     assert_same(streams.stream_latest_certificate(spark, folder), odd_dir, streams.NEWEST_CERTIFICATE_SQL)
     assert_same(streams.stream_unknown_values(spark, folder), odd_dir, streams.DOMESTIC_UNKNOWN_VALUES_SQL)
+
+
+def test_compaction_keeps_results(spark, odd_dir):
+    # Compact after every run: the second run reads the snapshot plus the
+    # batches written since.
+    def newest(source, work):
+        return jobs.stream_newest_certificates(spark, source, work, table=None, max_files_per_trigger=1, compact_after=1)
+
+    def daily(source, work):
+        return jobs.stream_daily_lodgements(spark, source, work, table=None, max_files_per_trigger=2, compact_after=1)
+
+    assert_same(_resume_twice(newest, spark, odd_dir), odd_dir, streams.NEWEST_CERTIFICATE_SQL)
+    assert_same(_resume_twice(daily, spark, odd_dir), odd_dir, streams.DAILY_LODGEMENTS_SQL)
+
+
+def test_compaction_snapshot_records_last_batch(spark, odd_dir):
+    from certlake.streaming import sink
+
+    work = tempfile.mkdtemp(prefix="work-", dir="/tmp")
+    split = _split_register(spark, odd_dir, 3)
+    jobs.stream_unknown_values(
+        spark, split, tables.read_table(spark, odd_dir, tables.VOCABULARY), work, table=None,
+        max_files_per_trigger=1, compact_after=2,
+    )
+    version, last = sink.snapshot_through(spark, f"{work}/updates")
+    assert version == 1 and last == 2
+    assert sink.committed_batches(spark, f"{work}/updates", after=last) == []
