@@ -120,3 +120,18 @@ def test_compaction_snapshot_records_last_batch(spark, odd_dir):
     version, last = sink.snapshot_through(spark, f"{work}/updates")
     assert version == 1 and last == 2
     assert sink.committed_batches(spark, f"{work}/updates", after=last) == []
+
+
+def test_sink_reads_one_committed_attempt_per_batch(spark):
+    from certlake.streaming import sink
+
+    root = tempfile.mkdtemp(prefix="sink-", dir="/tmp") + "/out"
+    write = sink.batch_writer(root)
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    write(rows, 0)
+    write(rows, 0)  # a replayed batch: a second, identical attempt
+    write(rows.where("k = 1"), 1)
+    # an attempt that never committed (no _SUCCESS marker)
+    os.makedirs(f"{root}/batch_id=2/attempt=unfinished")
+    back = sink.read_batches(spark, root, "k long, v string")
+    assert sorted((r["batch_id"], r["k"]) for r in back.collect()) == [(0, 1), (0, 2), (1, 1)]
