@@ -20,6 +20,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v(\d{6})$")
+_ATTEMPTS = 5
 _COMMITTED = "_SUCCESS"
 
 
@@ -65,15 +66,24 @@ def write_stage(
     ``file_format`` is ``parquet`` or ``csv`` (for tools that read text).
     """
     spark = df.sparkSession
-    versions = _versions(spark, path)
-    version = versions[-1][0] + 1 if versions else 1
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    target = f"{path.rstrip('/')}/v{version:06d}"
-    if file_format == "csv":
-        writer = writer.option("header", "true").option("escape", '"')
-    writer.format(file_format).save(target)
+    for _ in range(_ATTEMPTS):
+        versions = _versions(spark, path)
+        version = versions[-1][0] + 1 if versions else 1
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        if file_format == "csv":
+            writer = writer.option("header", "true").option("escape", '"')
+        target = f"{path.rstrip('/')}/v{version:06d}"
+        try:
+            writer.format(file_format).save(target)
+            break
+        except Exception as exc:
+            # Another writer took this version number first: take the next.
+            if "PATH_ALREADY_EXISTS" not in str(exc) and "already exists" not in str(exc):
+                raise
+    else:
+        raise RuntimeError(f"could not claim a new version of {path}")
     if info:
         fs, _ = _fs(spark, path)
         jvm = spark.sparkContext._jvm

@@ -155,3 +155,12 @@ def test_nondomestic_import_loads_recommendations_when_present(spark, small_dir)
     imports.import_nondomestic(spark, folder)
     stored = stage.read_stage(spark, f"{stage_dir(spark)}/raw/nondomestic_recommendations")
     assert [tuple(r) for r in stored.collect()] == [(1, "Add insulation")]
+
+
+def test_stage_write_takes_the_next_free_version(spark):
+    path = _scratch("stage-race-") + "/table"
+    stage.write_stage(spark.range(1), path)
+    # Another writer has claimed version 2 but not finished (no marker yet).
+    os.makedirs(f"{path}/v000002")
+    assert stage.write_stage(spark.range(4), path) == 3
+    assert stage.read_stage(spark, path).count() == 4
