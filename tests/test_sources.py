@@ -164,3 +164,23 @@ def test_stage_write_takes_the_next_free_version(spark):
     os.makedirs(f"{path}/v000002")
     assert stage.write_stage(spark.range(4), path) == 3
     assert stage.read_stage(spark, path).count() == 4
+
+
+def test_scottish_import_from_archive(spark, small_dir):
+    from certlake.plans import imports
+
+    raw = tables.read_table(spark, small_dir, tables.SCOT_DOMESTIC).limit(60).collect()
+    header = [c for c in raw[0].asDict() if c != "source_file"]
+    work, root = _scratch("scot-"), _scratch("scotzip-")
+    # The title line above the header is made up for the test.
+    _write_csv(
+        f"{work}/q1.csv", header, [[r[c] for c in header] for r in raw], title="Domestic certificates 2024 Q1"
+    )
+    with zipfile.ZipFile(f"{root}/scotland-2024.zip", "w") as z:
+        z.write(f"{work}/q1.csv", "2024/q1.csv")
+    typed = imports.import_domestic_scotland_archives(spark, root)
+    assert typed.count() == len(raw)
+    assert typed.schema["WIND_TURBINES_COUNT"].dataType.simpleString() == "int"
+    assert typed.where("source_file is null").count() == 0
+    markers = typed.where("FLOOR_ENERGY_EFF in ('NO DATA!', 'N/A', 'N/A | N/A', 'N/A | N/A | N/A')").count()
+    assert markers == 0
