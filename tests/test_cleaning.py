@@ -138,3 +138,20 @@ def test_lighting_percent_strict_stops_on_leftover_text(spark, small_dir):
 
     with pytest.raises(UnknownValuesError):
         columns.lighting_percent(spark, small_dir, strict=True)
+
+
+def test_small_dictionary_is_broadcast(spark):
+    import tempfile
+
+    from certlake.sources import stage
+
+    rows = spark.createDataFrame([(i, f"v{i % 3}", f"w{i % 2}") for i in range(50)], "k int, A string, B string")
+    dictionary = spark.createDataFrame(
+        [("A", "v0", "x0"), ("A", "v1", "x1"), ("B", "w0", "y0")], "column_name string, input string, output string"
+    )
+    stored = stage.stage_and_reload(dictionary, tempfile.mkdtemp(prefix="dict-", dir="/tmp") + "/d")
+    out = cleaning.apply_dictionary(rows, stored, ["A", "B"])
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+    got = {r["k"]: (r["A"], r["B"]) for r in out.collect()}
+    assert got[0] == ("x0", "y0") and got[1] == ("x1", None) and got[2] == (None, "y0")
