@@ -2,9 +2,11 @@
 
 All three are plain column expressions built from Spark's string functions,
 so they stay inside whole-stage code generation.  The cleaning jobs apply
-them to the distinct values of a column only (see
-``certlake.operators.dictionary``), because registers repeat a few thousand
-descriptions across millions of rows.
+them to the distinct values of the columns only (see
+``certlake.plans.cleaning.text_dictionary``, and
+``certlake.operators.dictionary.map_distinct`` for a single column),
+because registers repeat a few thousand descriptions across millions of
+rows.
 """
 
 from __future__ import annotations
