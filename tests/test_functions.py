@@ -41,6 +41,7 @@ def test_standardise_text(spark):
 
 
 def test_normalise_u_value(spark):
+    # Descriptions made up for the test, with deliberately garbled units.
     values = [
         "average thermal transmittance 0.3 w/m?k",
         "0.3 w/m²k",
@@ -71,11 +72,13 @@ def test_normalise_u_value(spark):
 
 
 def test_parse_uprn(spark):
+    # Keys made up for the test, padded or malformed on purpose.
     got = _map(spark, parse_uprn, [" 12 ", "12.0", "12.", "12.5", "", None, "1e5", "x12", "99999999999999999999"])
     assert got == [12, 12, 12, None, None, None, None, None, None]
 
 
 def test_truncate_to_int(spark):
+    # Numeric text made up for the test, including junk.
     got = _map(spark, truncate_to_int, ["12.7", "-12.7", "", "n/a", "3", " 4.0 ", "1d", None])
     assert got == [12, -12, None, None, 3, 4, None, None]
 
