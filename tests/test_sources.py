@@ -59,6 +59,7 @@ def test_zipped_members_chosen_by_name(spark, small_dir):
 
 
 def test_two_header_members_stack_by_name(spark):
+    # Files and rows made up for the test.
     root = _scratch("zips2-")
     work = _scratch("member2-")
     _write_csv(f"{work}/a.csv", ["OSG_UPRN", "Tenure"], [[1, " owner-occupied "], [2, "NA"]], title="Exported 2024 Q1")
@@ -73,6 +74,7 @@ def test_two_header_members_stack_by_name(spark):
 
 
 def test_plain_two_header_files(spark):
+    # Files and rows made up for the test.
     work = _scratch("plain2-")
     _write_csv(f"{work}/a.csv", ["OSG_UPRN", "Tenure"], [[1, "rented (social)"], [2, "NA"]], title="Title line")
     _write_csv(f"{work}/b.csv", ["OSG_UPRN", "Other"], [[5, "y"]], title="Another title")
@@ -82,6 +84,7 @@ def test_plain_two_header_files(spark):
 
 
 def test_typed_and_inferred_csv(spark):
+    # Rows made up for the test, with junk values on purpose.
     work = _scratch("typed-")
     _write_csv(
         f"{work}/t.csv",
@@ -149,6 +152,7 @@ def test_nondomestic_import_loads_recommendations_when_present(spark, small_dir)
     before = stage.current_version(spark, f"{stage_dir(spark)}/raw/nondomestic_recommendations")
     imports.import_nondomestic(spark, folder)
     assert stage.current_version(spark, f"{stage_dir(spark)}/raw/nondomestic_recommendations") == before
+    # A recommendation made up for the test.
     spark.createDataFrame([(1, "Add insulation")], "LMK_KEY long, TEXT string").write.parquet(
         f"{folder}/nondom_recommendations.parquet"
     )
