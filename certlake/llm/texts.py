@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 500_000
+SLICE_ROWS = 16_000
 
 _BASE = np.uint64(0x9E6C63D0876A9A35)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -68,11 +69,11 @@ def utf8(texts: pa.Array) -> pa.Array:
 
 
 def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Consecutive row ranges of at most ``most`` bytes, or of one longer text."""
+    """Row ranges of at most ``SLICE_ROWS`` texts and ``most`` bytes, or one longer text."""
     ends = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
     at = 0
     while at < len(texts):
-        to = max(at + 1, int(np.searchsorted(ends, ends[at] + most, "right")) - 1)
+        to = max(at + 1, min(at + SLICE_ROWS, int(np.searchsorted(ends, ends[at] + most, "right")) - 1))
         yield at, to
         at = to
 
