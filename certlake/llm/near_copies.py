@@ -1,6 +1,6 @@
 """Near-duplicate documents by HyperMinHash.
 
-A document is the set of its different four-word shingles.  Each set keeps 128
+A document is the set of its different shingles of some words.  Each set keeps 128
 registers: the smallest hash of a bucket as its leading-zero count and ten
 bits behind them.  An empty bucket borrows from another in a fixed order, so
 short texts compare like long ones.  Documents that agree on all three
@@ -23,12 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from certlake.llm.stored import stored
 from certlake.llm.texts import mix, slices, utf8, windows, within, words
 from certlake.operators.graph import connected_keys
-from certlake.session import scratch_dir
 from certlake.sources.tables import read_table
 
-SHINGLE_WORDS = 4
+SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 
 BUCKET_BITS = 7
@@ -54,7 +54,7 @@ def _borrowing() -> np.ndarray:
 BORROWING = _borrowing()
 
 
-def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Different shingle hashes of all texts in rising order, and each text's first.
 
     A text with fewer words than a shingle has them all as one; a text without
@@ -107,38 +107,44 @@ def estimated(same: np.ndarray, n: np.ndarray, m: np.ndarray) -> np.ndarray:
     return (same - chance) / (1 - chance)
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    salt = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
-    for batch in batches:
-        texts = utf8(batch.column(1))
-        for at, to in slices(texts):
-            hashes, firsts = shingle_sets(texts.slice(at, to - at))
-            sums = [np.concatenate([[0], np.cumsum(mix(hashes ^ np.uint64(k)))]).astype(np.uint64) for k in (0x5851F42D, 0x14057B7E)]
-            full = registers(hashes, firsts)
-            bands = full[:, : BANDS * BAND_ROWS].reshape(len(full), BANDS, BAND_ROWS).astype(np.uint64)
-            keys = np.zeros(bands.shape[:2], np.uint64)
-            for i in range(BAND_ROWS):
-                keys = keys << np.uint64(16) | bands[:, :, i]
-            keys = mix(keys ^ salt).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).slice(at, to - at).cast(pa.int64()),
-                    pa.array(np.diff(firsts), pa.int64()),
-                    *(pa.array((x[firsts[1:]] - x[firsts[:-1]]).view(np.int64)) for x in sums),
-                    pa.array([x.tobytes() for x in full], pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1, dtype=np.int32) * BANDS), pa.array(keys.reshape(-1))),
-                ],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "registers", "bands"],
-            )
-
-
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = utf8(batch.column(1))
-        for at, to in slices(texts):
-            hashes, firsts = shingle_sets(texts.slice(at, to - at))
-            sets = [hashes[a:b].tobytes() for a, b in zip(firsts[:-1], firsts[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, to - at).cast(pa.int64()), pa.array(sets, pa.binary())], names=["id", "hashes"])
+def _sketches(size: int):
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        salt = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
+        for batch in batches:
+            texts = utf8(batch.column(1))
+            for at, to in slices(texts):
+                hashes, firsts = shingle_sets(texts.slice(at, to - at), size)
+                sums = [np.concatenate([[0], np.cumsum(mix(hashes ^ np.uint64(k)))]).astype(np.uint64) for k in (0x5851F42D, 0x14057B7E)]
+                full = registers(hashes, firsts)
+                bands = full[:, : BANDS * BAND_ROWS].reshape(len(full), BANDS, BAND_ROWS).astype(np.uint64)
+                keys = np.zeros(bands.shape[:2], np.uint64)
+                for i in range(BAND_ROWS):
+                    keys = keys << np.uint64(16) | bands[:, :, i]
+                keys = mix(keys ^ salt).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).slice(at, to - at).cast(pa.int64()),
+                        pa.array(np.diff(firsts), pa.int64()),
+                        *(pa.array((x[firsts[1:]] - x[firsts[:-1]]).view(np.int64)) for x in sums),
+                        pa.array([x.tobytes() for x in full], pa.binary()),
+                        pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1, dtype=np.int32) * BANDS), pa.array(keys.reshape(-1))),
+                    ],
+                    names=["doc_id", "n_shingles", "set_a", "set_b", "registers", "bands"],
+                )
+
+    return sketch
+
+
+def _full_sets(size: int):
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = utf8(batch.column(1))
+            for at, to in slices(texts):
+                hashes, firsts = shingle_sets(texts.slice(at, to - at), size)
+                sets = [hashes[a:b].tobytes() for a, b in zip(firsts[:-1], firsts[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, to - at).cast(pa.int64()), pa.array(sets, pa.binary())], names=["id", "hashes"])
+
+    return collect
 
 
 def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,12 +172,6 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(PAIR).filter(pa.array(keep, pa.bool_()))
 
 
-def _stored(frame: DataFrame, purpose: str) -> DataFrame:
-    path = scratch_dir(frame.sparkSession, purpose)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.parquet(path)
-
-
 def _meetings(members: DataFrame, turn: int) -> DataFrame:
     """Pairs to compare in each band: (a, b, main, label) of ``members`` (band, id, label).
 
@@ -182,19 +182,19 @@ def _meetings(members: DataFrame, turn: int) -> DataFrame:
     sizes = members.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"))
     main = F.max(F.struct("n", (-F.col("label")).alias("label"))).alias("main")
     main = sizes.groupBy("band").agg(main, F.count(F.lit(1)).alias("labels")).where("labels > 1")
-    main = _stored(main.select("band", (-F.col("main.label")).alias("main")), "main")
+    main = stored(main.select("band", (-F.col("main.label")).alias("main")), "main")
     if turn < HUBS:
         hub = F.min(F.struct(F.xxhash64("id", "band", F.lit(turn)).alias("order"), F.col("id").alias("a")))
         hubs = members.join(main, "band").where("label = main").groupBy("band").agg(hub.alias("hub"), F.first("main").alias("main"))
-        pairs = members.join(_stored(hubs.select("band", "hub.a", "main"), "hubs"), "band").where("label <> main")
+        pairs = members.join(stored(hubs.select("band", "hub.a", "main"), "hubs"), "band").where("label <> main")
         return pairs.select("a", F.col("id").alias("b"), "main", "label").distinct()
     loose = members.join(main, "band").where("label <> main").select("band", F.col("id").alias("b"), F.col("label").alias("b_label"), "main")
-    pairs = members.join(_stored(loose, "loose"), "band").where("label <> b_label and (label = main or id < b)")
+    pairs = members.join(stored(loose, "loose"), "band").where("label <> b_label and (label = main or id < b)")
     return pairs.select(F.col("id").alias("a"), "b", F.col("label").alias("main"), F.col("b_label").alias("label")).distinct()
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
-    """Group the near copies among ``docs`` (doc_id, text).
+def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
+    """Group the near copies among ``docs`` (doc_id, text), by shingles of ``size`` words.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id that links
     lead to) and kept (whether that is its own).  Null and empty texts link
@@ -202,19 +202,19 @@ def near_copies(docs: DataFrame) -> DataFrame:
     document.  Other columns are ignored.
     """
     spark = docs.sparkSession
-    sketches = _stored(docs.select("doc_id", "text").mapInArrow(_sketches, SKETCH_SCHEMA), "sketches")
+    sketches = stored(docs.select("doc_id", "text").mapInArrow(_sketches(size), SKETCH_SCHEMA), "sketches")
     filled = sketches.where("n_shingles > 0 and doc_id is not null")
-    classes = _stored(filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("id")), "classes")
+    classes = stored(filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("id")), "classes")
     leaders = filled.join(classes, (filled["doc_id"] == classes["id"]) & (filled["set_a"] == classes["set_a"]) & (filled["set_b"] == classes["set_b"]), "left_semi")
-    banded = _stored(leaders.select(F.col("doc_id").alias("id"), F.explode("bands").alias("band")), "bands")
+    banded = stored(leaders.select(F.col("doc_id").alias("id"), F.explode("bands").alias("band")), "bands")
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    members = _stored(banded.join(_stored(shared, "shared"), "band"), "members")
+    members = stored(banded.join(stored(shared, "shared"), "band"), "members")
 
-    ids = _stored(members.select("id").distinct(), "candidates")
+    ids = stored(members.select("id").distinct(), "candidates")
     texts = docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("id"), "left_semi")
-    sets = _stored(texts.mapInArrow(_full_sets, "id long, hashes binary"), "sets").dropDuplicates(["id"])
-    facts = _stored(sketches.join(ids, F.col("doc_id") == F.col("id"), "left_semi").select(F.col("doc_id").alias("id"), "n_shingles", "registers").dropDuplicates(["id"]), "registers")
-    sets = _stored(sets, "sets")
+    sets = stored(texts.mapInArrow(_full_sets(size), "id long, hashes binary"), "sets").dropDuplicates(["id"])
+    facts = stored(sketches.join(ids, F.col("doc_id") == F.col("id"), "left_semi").select(F.col("doc_id").alias("id"), "n_shingles", "registers").dropDuplicates(["id"]), "registers")
+    sets = stored(sets, "sets")
 
     labels = ids.withColumn("label", F.col("id"))
     links = ids.select(F.col("id").alias("a"), F.col("id").alias("b"))
@@ -223,15 +223,15 @@ def near_copies(docs: DataFrame) -> DataFrame:
         left, right = (facts.select(F.col("id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("registers").alias(f"r_{x}")) for x in "ab")
         likely = pairs.join(left, "a").join(right, "b").select(*PAIR, "n_a", "n_b", "r_a", "r_b").mapInArrow(_likely, PAIR_SCHEMA)
         left, right = (sets.select(F.col("id").alias(x), F.col("hashes").alias(f"h_{x}")) for x in "ab")
-        found = _stored(likely.join(left, "a").join(right, "b").select(*PAIR, "h_a", "h_b").mapInArrow(_similar, PAIR_SCHEMA), "links")
+        found = stored(likely.join(left, "a").join(right, "b").select(*PAIR, "h_a", "h_b").mapInArrow(_similar, PAIR_SCHEMA), "links")
         links = links.union(found.select("a", "b"))
         # Equal labels mean connected; that different ones don't is found out at the end.
         joined = found.groupBy("label").agg(F.min("main").alias("main"))
-        labels = _stored(labels.join(joined, "label", "left").select("id", F.coalesce("main", "label").alias("label")), "labels")
+        labels = stored(labels.join(joined, "label", "left").select("id", F.coalesce("main", "label").alias("label")), "labels")
     edges = links.select(F.explode(F.array("a", "b")).alias("id"), F.col("a").alias("via"))
     labels = connected_keys(edges, "id", "via").withColumnRenamed("group_id", "label")
 
-    classes = _stored(classes.join(labels, "id", "left").select("set_a", "set_b", F.coalesce("label", "id").alias("label")), "classes")
+    classes = stored(classes.join(labels, "id", "left").select("set_a", "set_b", F.coalesce("label", "id").alias("label")), "classes")
     component = F.coalesce("label", "doc_id")
     return (
         sketches.select("doc_id", "n_shingles", "set_a", "set_b")
@@ -240,6 +240,18 @@ def near_copies(docs: DataFrame) -> DataFrame:
     )
 
 
+def one_of_each(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
+    """``docs`` with one document of each group of near copies, and all columns.
+
+    Of rows that repeat a doc_id, one stays; rows without doc_id all do.
+    """
+    dropped = stored(near_copies(docs, size).where("not kept").select("doc_id").distinct(), "dropped")
+    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    if docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept
+    return kept.where("doc_id is null").unionAll(kept.where("doc_id is not null").dropDuplicates(["doc_id"]))
+
+
 def grouped_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Group all documents that are near copies of each other."""
-    return near_copies(read_table(spark, source_dir, "documents"))
+    """Group all documents that are near copies by their four-word shingles."""
+    return near_copies(read_table(spark, source_dir, "documents"), size=4)
