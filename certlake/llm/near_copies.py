@@ -36,10 +36,15 @@ REGISTERS = 1 << BUCKET_BITS
 MANTISSA_BITS = 10
 BAND_ROWS = 3
 BANDS = REGISTERS // BAND_ROWS
-HUBS = 4
+HUBS = 3
 #: Standard errors that an estimate may lie below the threshold.
 SLACK = 5
 
+#: Documents of a family that are compared with as many others at a time.
+FAMILY_BLOCK = 4_096
+
+BLOCK_COLUMNS = ["bucket", "family", "i", "j", "id", "label", "visits"]
+BLOCK_SCHEMA = "bucket int, family long, i long, j long, id long, label long, visits boolean"
 PAIR = ["a", "b", "main", "label"]
 PAIR_SCHEMA = "a long, b long, main long, label long"
 SKETCH_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, registers binary, bands array<long>"
@@ -172,25 +177,99 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(PAIR).filter(pa.array(keep, pa.bool_()))
 
 
-def _meetings(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs to compare in each band: (a, b, main, label) of ``members`` (band, id, label).
-
-    Members with the band's commonest label need no comparison; the others, of
-    ``label``, meet one of them, another in each turn.  In the last turn they
-    meet every member that has another label.
-    """
+def _main_labels(members: DataFrame) -> DataFrame:
+    """The commonest label of each band of ``members`` that has several."""
     sizes = members.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"))
     main = F.max(F.struct("n", (-F.col("label")).alias("label"))).alias("main")
     main = sizes.groupBy("band").agg(main, F.count(F.lit(1)).alias("labels")).where("labels > 1")
-    main = stored(main.select("band", (-F.col("main.label")).alias("main")), "main")
-    if turn < HUBS:
-        hub = F.min(F.struct(F.xxhash64("id", "band", F.lit(turn)).alias("order"), F.col("id").alias("a")))
-        hubs = members.join(main, "band").where("label = main").groupBy("band").agg(hub.alias("hub"), F.first("main").alias("main"))
-        pairs = members.join(stored(hubs.select("band", "hub.a", "main"), "hubs"), "band").where("label <> main")
-        return pairs.select("a", F.col("id").alias("b"), "main", "label").distinct()
-    loose = members.join(main, "band").where("label <> main").select("band", F.col("id").alias("b"), F.col("label").alias("b_label"), "main")
-    pairs = members.join(stored(loose, "loose"), "band").where("label <> b_label and (label = main or id < b)")
-    return pairs.select(F.col("id").alias("a"), "b", F.col("label").alias("main"), F.col("b_label").alias("label")).distinct()
+    return stored(main.select("band", (-F.col("main.label")).alias("main")), "main")
+
+
+def _meet_hubs(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b, main, label) of a hub and each member (band, id, label) that isn't with it.
+
+    The hub has the band's commonest label; it is another one in each turn.
+    """
+    main = _main_labels(members)
+    hub = F.min(F.struct(F.xxhash64("id", "band", F.lit(turn)).alias("order"), F.col("id").alias("a")))
+    hubs = members.join(main, "band").where("label = main").groupBy("band").agg(hub.alias("hub"), F.first("main").alias("main"))
+    pairs = members.join(stored(hubs.select("band", "hub.a", "main"), "hubs"), "band").where("label <> main")
+    return pairs.select("a", F.col("id").alias("b"), "main", "label").distinct()
+
+
+def _segments(table: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """Each block of a bucket: its rows, and which come as visitors and as hosts."""
+    table = table.sort_by([(c, "ascending") for c in ("family", "i", "j", "id")]).combine_chunks()
+    keys = np.stack([table[c].to_numpy() for c in ("family", "i", "j")])
+    first = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
+    visits = table["visits"].to_numpy()
+    for a, b in zip(first.tolist(), [*first[1:].tolist(), len(visits)], strict=True):
+        yield table.slice(a, b - a), np.flatnonzero(visits[a:b]), np.flatnonzero(~visits[a:b])
+
+
+def _possible(table: pa.Table) -> pa.Table:
+    """Rows with a partner of another label that the estimate doesn't rule out."""
+    least, parts = SIMILAR_PERCENT / 100, []
+    for rows, visitors, hosts in _segments(table):
+        own = np.frombuffer(b"".join(rows["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        n, labels = rows["n_shingles"].to_numpy().astype(np.float64), rows["label"].to_numpy()
+        keep, others = np.zeros(len(n), dtype=bool), own[hosts]
+        for x in visitors.tolist():
+            same = (others == own[x]).mean(axis=1)
+            error = np.sqrt(least * (1 - least) / np.minimum(REGISTERS, np.minimum(n[x], n[hosts])))
+            found = (estimated(same, n[x], n[hosts]) >= least - SLACK * error) & (labels[hosts] != labels[x])
+            keep[x] = found.any()
+            keep[hosts[found]] = True
+        parts.append(rows.select(BLOCK_COLUMNS).filter(pa.array(keep)))
+    return pa.concat_tables(parts)
+
+
+def _linked(table: pa.Table) -> pa.Table:
+    """Links between visitors and hosts with other labels, by their full sets."""
+    left, right = [], []
+    for rows, visitors, hosts in _segments(table):
+        if not len(visitors) or not len(hosts):
+            continue
+        ids, labels = rows["id"].to_numpy(), rows["label"].to_numpy()
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["hashes"]]
+        sizes = np.array([len(sets[h]) for h in hosts])
+        pool, owner = np.concatenate([sets[h] for h in hosts]), np.repeat(np.arange(len(hosts)), sizes)
+        order = np.argsort(pool, kind="stable")
+        pool, owner = pool[order], owner[order]
+        for x in visitors.tolist():
+            low, high = np.searchsorted(pool, sets[x], "left"), np.searchsorted(pool, sets[x], "right")
+            times = high - low
+            at = np.repeat(low - (np.cumsum(times) - times), times) + np.arange(int(times.sum()))
+            shared = np.bincount(owner[at], minlength=len(hosts))
+            found = hosts[(100 * shared >= SIMILAR_PERCENT * (len(sets[x]) + sizes - shared)) & (labels[hosts] != labels[x])]
+            left += ids[found].tolist()
+            right += [int(ids[x])] * len(found)
+    return pa.table({"a": pa.array(left, pa.int64()), "b": pa.array(right, pa.int64())})
+
+
+def _meet_all(members: DataFrame, labels: DataFrame, facts: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) that the hubs have missed.
+
+    A member that isn't of its band's commonest label visits the family of that
+    label, which holds all its documents and all visitors.  Families are cut
+    into blocks, and blocks compared inside tasks, so rows grow with the
+    members and not with their pairs.
+    """
+    spark = members.sparkSession
+    visitors = stored(members.join(_main_labels(members), "band").where("label <> main").select(F.col("main").alias("family"), "id", "label").distinct(), "visitors")
+    families = stored(visitors.select("family").distinct(), "families")
+    homes = labels.join(families, F.col("label") == F.col("family")).select("family", "id", "label")
+    rows = stored(homes.withColumn("visits", F.lit(False)).unionByName(visitors.withColumn("visits", F.lit(True))), "families")
+    blocks = stored(rows.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / FAMILY_BLOCK).alias("blocks")), "families")
+    others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    rows = rows.join(blocks, "family").withColumn("own", F.pmod(F.xxhash64("id"), "blocks")).withColumn("other", others)
+    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Visitors also are hosts for each other.
+    hosts = rows.select("family", F.col("other").alias("i"), F.col("own").alias("j"), "id", "label", F.lit(False).alias("visits"))
+    guests = rows.where("visits").select("family", F.col("own").alias("i"), F.col("other").alias("j"), "id", "label", "visits")
+    rows = hosts.unionByName(guests).withColumn("bucket", F.pmod(F.xxhash64("family", "i", "j"), F.lit(buckets)).cast("int"))
+    possible = stored(rows.join(facts, "id").groupBy("bucket").applyInArrow(_possible, BLOCK_SCHEMA), "possible")
+    return stored(possible.join(sets, "id").groupBy("bucket").applyInArrow(_linked, "a long, b long"), "links")
 
 
 def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
@@ -218,8 +297,8 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
 
     labels = ids.withColumn("label", F.col("id"))
     links = ids.select(F.col("id").alias("a"), F.col("id").alias("b"))
-    for turn in range(HUBS + 1):
-        pairs = _meetings(members.join(labels, "id"), turn)
+    for turn in range(HUBS):
+        pairs = _meet_hubs(members.join(labels, "id"), turn)
         left, right = (facts.select(F.col("id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("registers").alias(f"r_{x}")) for x in "ab")
         likely = pairs.join(left, "a").join(right, "b").select(*PAIR, "n_a", "n_b", "r_a", "r_b").mapInArrow(_likely, PAIR_SCHEMA)
         left, right = (sets.select(F.col("id").alias(x), F.col("hashes").alias(f"h_{x}")) for x in "ab")
@@ -228,6 +307,7 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
         # Equal labels mean connected; that different ones don't is found out at the end.
         joined = found.groupBy("label").agg(F.min("main").alias("main"))
         labels = stored(labels.join(joined, "label", "left").select("id", F.coalesce("main", "label").alias("label")), "labels")
+    links = links.union(_meet_all(members.join(labels, "id"), labels, facts, sets))
     edges = links.select(F.explode(F.array("a", "b")).alias("id"), F.col("a").alias("via"))
     labels = connected_keys(edges, "id", "via").withColumnRenamed("group_id", "label")
 
