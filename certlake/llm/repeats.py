@@ -13,11 +13,13 @@ should grow with the corpus.  A run of one repeated word is sent once.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,8 @@ WINDOW = 50
 BLOCK = WINDOW // 2
 CHUNK_WORDS = 2_500_000
 
-PACKED_SCHEMA = "bucket int, doc_ids binary, firsts binary, hashes binary, steps binary"
+PACKED_SCHEMA = "bucket int, chunk long, doc_ids binary, firsts binary, hashes binary, steps binary"
+PLACES_SCHEMA = "chunk long, doc_ids binary, places binary"
 HITS_SCHEMA = "doc_id long, starts array<int>"
 
 
@@ -63,14 +66,16 @@ class Packer:
         head = (doc_ids.astype(np.int64).tobytes(), firsts.astype(np.uint32).tobytes())
         full = np.flatnonzero(np.diff(cuts)).tolist()
         steps = [np.diff(spots[cuts[b] : cuts[b + 1]], prepend=0) for b in full]
+        chunk = TaskContext.get().partitionId() << 32 | zlib.crc32(head[0])
         columns = [
             pa.array(full, pa.int32()),
+            pa.array([chunk] * len(full), pa.int64()),
             pa.array([head[0]] * len(full), pa.binary()),
             pa.array([head[1]] * len(full), pa.binary()),
             pa.array([hashes[cuts[b] : cuts[b + 1]].tobytes() for b in full], pa.binary()),
             pa.array([x.astype(np.uint16 if x.max() < 1 << 16 else np.uint32).tobytes() for x in steps], pa.binary()),
         ]
-        yield pa.RecordBatch.from_arrays(columns, names=["bucket", "doc_ids", "firsts", "hashes", "steps"])
+        yield pa.RecordBatch.from_arrays(columns, names=["bucket", "chunk", "doc_ids", "firsts", "hashes", "steps"])
         self.clear()
 
 
@@ -79,7 +84,7 @@ def _open(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarr
     hashes, owners, ids, places, seen = [], [], [], [], 0
     for batch in table.to_batches():
         for row in range(batch.num_rows):
-            doc_ids, firsts, own, steps = (batch.column(i)[row].as_buffer() for i in range(1, 5))
+            doc_ids, firsts, own, steps = (batch.column(i)[row].as_buffer() for i in range(2, 6))
             doc_ids, firsts, own = np.frombuffer(doc_ids, np.int64), np.frombuffer(firsts, np.uint32), np.frombuffer(own, kind)
             steps = np.frombuffer(steps, np.uint16 if len(steps) == 2 * len(own) else np.uint32)
             spots = np.cumsum(steps, dtype=np.int64)
@@ -92,14 +97,37 @@ def _open(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return tuple(map(np.concatenate, (hashes, owners, ids, places)))
 
 
-def _by_document(owners: np.ndarray, ids: np.ndarray, places: np.ndarray) -> pa.Table:
-    order = np.argsort(owners, kind="stable")
-    owners, ids, places = owners[order], ids[order], places[order]
-    first = np.flatnonzero(np.diff(owners, prepend=-1))
-    starts = pa.ListArray.from_arrays(pa.array(np.append(first, len(owners)).astype(np.int32)), pa.array(places.astype(np.int32)))
+def _by_chunk(table: pa.Table, hit: np.ndarray, owners: np.ndarray, ids: np.ndarray, places: np.ndarray) -> pa.Table:
+    """What was found, in one row for each row of ``table``."""
+    ends = np.cumsum([len(x.as_buffer()) // 8 for x in table["doc_ids"]])
+    cuts = np.searchsorted(owners[hit], [0, *ends])
+    spans = list(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True))
+    ids, places = ids[hit], places[hit].astype(np.int32)
+    return pa.table(
+        {
+            "chunk": table["chunk"],
+            "doc_ids": pa.array([ids[a:b].tobytes() for a, b in spans], pa.binary()),
+            "places": pa.array([places[a:b].tobytes() for a, b in spans], pa.binary()),
+        }
+    )
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    """A chunk's findings from all buckets, in one row for each document."""
+    ids, places = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[name]]) for name, kind in (("doc_ids", np.int64), ("places", np.int32)))
+    order = np.argsort(ids, kind="stable")
+    ids, places = ids[order], places[order]
+    first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])[: len(ids)])
+    starts = pa.ListArray.from_arrays(pa.array(np.append(first, len(ids)).astype(np.int32)), pa.array(places))
     return pa.table({"doc_id": pa.array(ids[first], pa.int64()), "starts": starts})
 
 
+def _found(packed: DataFrame, search) -> DataFrame:
+    """Search each bucket of packed runs and gather what it finds by document."""
+    places = packed.groupBy("bucket").applyInArrow(search, PLACES_SCHEMA)
+    return places.groupBy("chunk").applyInArrow(_by_document, HITS_SCHEMA)
+
+
 def _groups(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Order by hash, the first of each hash in it, and each entry's hash number."""
     order = np.argsort(hashes, kind="stable")
@@ -114,16 +142,15 @@ def _in_the_index(table: pa.Table) -> pa.Table:
     order, first, number = _groups(hashes)
     several = np.minimum.reduceat(owners[order], first) != np.maximum.reduceat(owners[order], first)
     indexed = np.maximum.reduceat(places[order] % BLOCK == 0, first)
-    hit = np.sort(order[(several & indexed)[number]])
-    return _by_document(owners[hit], ids[hit], places[hit])
+    return _by_chunk(table, np.sort(order[(several & indexed)[number]]), owners, ids, places)
 
 
 def _seen_before(table: pa.Table) -> pa.Table:
     """Windows that also start in a document with a smaller id."""
     hashes, owners, ids, places = _open(table, np.uint64)
     order, first, number = _groups(hashes)
-    hit = np.sort(order[ids[order] > np.minimum.reduceat(ids[order], first)[number]])
-    return _by_document(owners[hit], ids[hit], places[hit])
+    later = ids[order] > np.minimum.reduceat(ids[order], first)[number]
+    return _by_chunk(table, np.sort(order[later]), owners, ids, places)
 
 
 def _constant(hashes: np.ndarray, inside: np.ndarray) -> np.ndarray:
@@ -182,14 +209,14 @@ def _pack_windows(buckets: int):
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """Starts of all windows of ``docs`` (doc_id, text) that repeat an earlier document.
 
-    One row for a document and bucket: doc_id and word positions.
+    Rows are doc_id and word positions.
     """
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    hits = stored(docs.mapInArrow(_pack_runs(buckets), PACKED_SCHEMA).groupBy("bucket").applyInArrow(_in_the_index, HITS_SCHEMA), "anchors")
+    hits = stored(_found(docs.mapInArrow(_pack_runs(buckets), PACKED_SCHEMA), _in_the_index), "anchors")
     hits = hits.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
     marked = docs.join(hits, "doc_id").select("doc_id", "text", "starts")
-    return stored(marked.mapInArrow(_pack_windows(buckets), PACKED_SCHEMA).groupBy("bucket").applyInArrow(_seen_before, HITS_SCHEMA), "repeats")
+    return stored(_found(marked.mapInArrow(_pack_windows(buckets), PACKED_SCHEMA), _seen_before), "repeats")
 
 
 def without_repeats(docs: DataFrame, tidy: bool = False) -> DataFrame:
