@@ -39,8 +39,10 @@ NO_ID = -(1 << 63)
 LEVELS = 64
 STEPS = 60
 
-TOKEN_SCHEMA = "bucket int, tokens binary, steps binary, rows binary, doc_ids binary, train binary, firsts binary"
-SCORE_SCHEMA = "row long, doc_id long, n_tokens long, n_known long, base_score double, score double"
+TOKEN_SCHEMA = "bucket int, tokens binary, steps binary, chunk long, doc_ids binary, train binary, firsts binary"
+SUMS = {"n_tokens": np.int64, "n_known": np.int64, "base_score": np.float64, "score": np.float64}
+SUMS_SCHEMA = f"chunk long, doc_ids binary, {', '.join(f'{name} binary' for name in SUMS)}"
+SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass
@@ -194,26 +196,26 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     model.weights = learn_weights(learned, model, buckets) if model.n_tokens else np.tile([0.0, 0.0, 1.0], (LEVELS + 1, 1))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 33
+        chunk = TaskContext.get().partitionId() << 33
         for (doc_ids, trained), tokens, firsts in _chunks(batches):
             keys = _with_contexts(tokens, model)
-            head = [np.arange(row, row + len(doc_ids)), doc_ids.astype(np.int64), trained.astype(np.uint8), firsts.astype(np.uint32)]
-            row += len(doc_ids)
-            head = [x.tobytes() for x in head]
+            head = [chunk, doc_ids.astype(np.int64).tobytes(), trained.astype(np.uint8).tobytes(), firsts.astype(np.uint32).tobytes()]
+            chunk += 1
             rows = []
             for bucket, which in _dealt(_bucket(tokens, buckets), buckets):
                 steps = np.diff(which, prepend=0)
                 rows.append((bucket, keys[which].tobytes(), steps.astype(np.uint16 if steps.max() < 1 << 16 else np.uint32).tobytes(), *head))
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int32() if i == 0 else pa.binary()) for i, x in enumerate(zip(*rows, strict=True))], names=["bucket", "tokens", "steps", "rows", "doc_ids", "train", "firsts"])
+            kinds = {"bucket": pa.int32(), "tokens": pa.binary(), "steps": pa.binary(), "chunk": pa.int64(), "doc_ids": pa.binary(), "train": pa.binary(), "firsts": pa.binary()}
+            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds.values(), strict=True)], names=list(kinds))
 
     def score(table: pa.Table) -> pa.Table:
-        owners, seen = [], 0
+        owners, cuts = [], [0]
         for tokens, steps, firsts in zip(table["tokens"], table["steps"], table["firsts"], strict=True):
             tokens, steps, firsts = (x.as_buffer() for x in (tokens, steps, firsts))
             spots = np.cumsum(np.frombuffer(steps, np.uint16 if 4 * len(steps) == len(tokens) else np.uint32), dtype=np.int64)
             firsts = np.frombuffer(firsts, np.uint32)
-            owners.append(np.searchsorted(firsts, spots, "right") - 1 + seen)
-            seen += len(firsts) - 1
+            owners.append(np.searchsorted(firsts, spots, "right") - 1 + cuts[-1])
+            cuts.append(cuts[-1] + len(firsts) - 1)
         owner = np.concatenate(owners)
         trained = _binary(table, "train", np.uint8)
         keys = _binary(table, "tokens", np.uint64)
@@ -229,21 +231,24 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
         likely = mixed[:, 0] * n_pair / np.maximum(context, 1) + mixed[:, 1] * n_word / max(model.n_tokens, 1) + mixed[:, 2] / (model.n_words + 1)
         base = np.log10((n_word + 1) / (model.n_tokens + model.n_words + 1))
         times = np.diff(np.append(first, len(keys)))
-        n = np.bincount(owner, minlength=seen)
-        sums = [np.bincount(owner, np.repeat(x, times), seen) for x in (n_word > 0, base, np.log10(likely))]
-        here = np.flatnonzero(n)
-        return pa.table(
-            {
-                "row": _binary(table, "rows", np.int64)[here], "doc_id": _binary(table, "doc_ids", np.int64)[here],
-                "n_tokens": n[here], "n_known": sums[0][here].astype(np.int64), "base_score": sums[1][here], "score": sums[2][here],
-            }
-        )
+        found = {"n_tokens": np.bincount(owner, minlength=cuts[-1])}
+        for name, x in (("n_known", n_word > 0), ("base_score", base), ("score", np.log10(likely))):
+            found[name] = np.bincount(owner, np.repeat(x, times), cuts[-1]).astype(SUMS[name])
+        packed = {name: pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary()) for name, x in found.items()}
+        return pa.table({"chunk": table["chunk"], "doc_ids": table["doc_ids"], **packed})
+
+    def add_up(table: pa.Table) -> pa.Table:
+        """Sums of a chunk's documents over all buckets."""
+        sums = {name: np.sum([np.frombuffer(x.as_buffer(), kind) for x in table[name]], axis=0) for name, kind in SUMS.items()}
+        return pa.table({"doc_id": np.frombuffer(table["doc_ids"][0].as_buffer(), np.int64), **sums})
 
     known = F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("doc_id")
-    parts = docs.select("text", known, F.coalesce(train, F.lit(False)).cast("int").alias("train")).mapInArrow(pack, TOKEN_SCHEMA).groupBy("bucket").applyInArrow(score, SCORE_SCHEMA)
+    packed = docs.select("text", known, F.coalesce(train, F.lit(False)).cast("int").alias("train")).mapInArrow(pack, TOKEN_SCHEMA)
     return (
-        parts.groupBy("row", "doc_id")
-        .agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
+        packed.groupBy("bucket")
+        .applyInArrow(score, SUMS_SCHEMA)
+        .groupBy("chunk")
+        .applyInArrow(add_up, SCORE_SCHEMA)
         .select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
     )
 
