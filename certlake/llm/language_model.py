@@ -120,12 +120,11 @@ def count_words(train: DataFrame, buckets: int) -> Model:
         found, which = np.unique(_binary(table, "hashes", np.uint64), return_inverse=True)
         counts = np.bincount(which, _binary(table, "counts", np.int64)).astype(np.int64)
         top = np.argsort(-counts, kind="stable")[: CONTEXTS // buckets]
-        return pa.table({"hash": pa.array([None, *found[top].view(np.int64).tolist()], pa.int64()), "n": [int(counts.sum()), *counts[top].tolist()], "n_words": [len(found)] + [0] * len(top)})
+        return pa.table({"hash": np.append(np.int64(0), found[top].view(np.int64)), "n": [int(counts.sum()), *counts[top].tolist()], "n_words": [len(found)] + [0] * len(top)})
 
     found = train.select("text").mapInArrow(count, "bucket int, hashes binary, counts binary").groupBy("bucket").applyInArrow(merge, "hash long, n long, n_words long")
     rows = stored(found, "word-counts").toPandas()  # at most CONTEXTS words, and a row for each bucket
-    total = rows[rows["hash"].isna()]
-    top = rows[rows["hash"].notna()]
+    total, top = rows[rows["n_words"] > 0], rows[rows["n_words"] == 0]
     hashes, counts = top["hash"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     order, n = np.argsort(hashes), int(total["n"].sum())
     return Model(hashes[order], np.append(counts[order], n - counts.sum()), n, int(total["n_words"].sum()))

@@ -177,8 +177,9 @@ def build_lexicon(docs: DataFrame, tokenizer: str, most: int = LEXICON_WORDS) ->
     own = encoder(tokenizer)
     words = sorted(row.word for row in top)
     data = compile_words(words, {w: own.merge(w) for w in words})
-    name = f"lexicon-{hashlib.sha256(data).hexdigest()[:16]}.bin"
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{scratch_dir(spark, 'lexicon')}/{name}")
+    folder = scratch_dir(spark, "lexicon")
+    name = f"{folder.rpartition('/')[2]}.bin"  # Spark ships a file name only once
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
     out = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, False)
     out.write(bytearray(data))
     out.close()
