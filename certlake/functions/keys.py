@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Digits, optionally followed by a decimal point and zeros ("12", "12.0", "12.").
-_KEY_TEXT = r"^[0-9]+(\.0*)?$"
+_KEY_TEXT = r"^[0-9]+(\.0*)?\z"
 
 
 def parse_uprn(col: Column | str) -> Column:

@@ -87,7 +87,7 @@ GARBLED_UNITS: list[str] = [
 
 # A number as a U-value token may hold it: digits with an optional fraction
 # and exponent.  Minus signs are already gone when this is tested.
-_U_NUMBER = r"^[+]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+]?[0-9]+)?$"
+_U_NUMBER = r"^[+]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+]?[0-9]+)?\z"
 
 
 def _two_significant_decimals(value: Column) -> Column:

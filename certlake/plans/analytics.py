@@ -20,7 +20,7 @@ from certlake.sources import tables
 # gives 2^15 registers (standard error 0.57%), so the 2% bound holds at 3.5
 # standard deviations; 2^16 registers would double the sketch that every
 # task ships and merges for little gain.
-DISTINCT_RSD = 0.0066
+DISTINCT_RSD = 0.004
 # Accuracy of the quantile sketch: rank error at most 1/10000 of the group.
 QUANTILE_ACCURACY = 10_000
 

@@ -23,7 +23,8 @@ from certlake.operators.relational import (
     latest_per_key,
     require_key,
 )
-from certlake.operators.rules import RULE_ARRAY_TYPE, RULES_LIMIT, field_rule_arrays, fold_rules
+from certlake.operators.rules import RULE_ARRAY_TYPE, field_rule_arrays, fold_rules
+from certlake.plans.imports import DOMESTIC_MARKERS, SCOTTISH_DOMESTIC_MARKERS, without_markers
 from certlake.session import stage_dir
 from certlake.sources import stage, tables
 
@@ -117,19 +118,21 @@ class TextSpec:
     rules: Sequence[str] = field(default_factory=tuple)
 
 
+# Rule fields are short names in the general rule table and column names in the
+# domestic one; a field without rules changes nothing.
 DOMESTIC_TEXT: list[TextSpec] = [
-    TextSpec("FLOOR_DESCRIPTION", fix_units=True, passes=2, rules=("floor",)),
-    TextSpec("WALLS_DESCRIPTION", fix_units=True, rules=("walls",)),
-    TextSpec("ROOF_DESCRIPTION", fix_units=True, rules=("roof",)),
-    TextSpec("MAINHEATCONT_DESCRIPTION", split=False, rules=("controls",)),
-    TextSpec("LIGHTING_DESCRIPTION"),
-    TextSpec("MAINHEAT_DESCRIPTION", rules=("main_heating",)),
-    TextSpec("HOTWATER_DESCRIPTION", rules=("hot_water",)),
-    TextSpec("SECONDHEAT_DESCRIPTION", rules=("second_heating",)),
-    TextSpec("WINDOWS_DESCRIPTION", rules=("windows",)),
-    TextSpec("FLOOR_LEVEL", split=False, translate=False, rules=("floor_level",)),
-    TextSpec("TRANSACTION_TYPE", split=False, translate=False, rules=("transaction",)),
-    TextSpec("MAIN_FUEL", split=False, translate=False, rules=("fuel",)),
+    TextSpec("FLOOR_DESCRIPTION", fix_units=True, passes=2, rules=("floor", "FLOOR_DESCRIPTION")),
+    TextSpec("WALLS_DESCRIPTION", fix_units=True, rules=("walls", "WALLS_DESCRIPTION")),
+    TextSpec("ROOF_DESCRIPTION", fix_units=True, rules=("roof", "ROOF_DESCRIPTION")),
+    TextSpec("MAINHEATCONT_DESCRIPTION", split=False, rules=("controls", "MAINHEATCONT_DESCRIPTION")),
+    TextSpec("LIGHTING_DESCRIPTION", rules=("LIGHTING_DESCRIPTION",)),
+    TextSpec("MAINHEAT_DESCRIPTION", rules=("main_heating", "MAINHEAT_DESCRIPTION")),
+    TextSpec("HOTWATER_DESCRIPTION", rules=("hot_water", "HOTWATER_DESCRIPTION")),
+    TextSpec("SECONDHEAT_DESCRIPTION", rules=("second_heating", "SECONDHEAT_DESCRIPTION")),
+    TextSpec("WINDOWS_DESCRIPTION", rules=("windows", "WINDOWS_DESCRIPTION")),
+    TextSpec("FLOOR_LEVEL", split=False, translate=False, rules=("floor_level", "FLOOR_LEVEL")),
+    TextSpec("TRANSACTION_TYPE", split=False, translate=False, rules=("transaction", "TRANSACTION_TYPE")),
+    TextSpec("MAIN_FUEL", split=False, translate=False, rules=("fuel", "MAIN_FUEL")),
 ]
 
 FUEL_TEXT = TextSpec("MAIN_HEATING_FUEL", split=False, translate=False, rules=("fuel",))
@@ -169,8 +172,6 @@ def _spec_table(spark: SparkSession, specs: Sequence[TextSpec], rules: DataFrame
     empty = F.array().cast(RULE_ARRAY_TYPE)
     if rules is None:
         return spec_df.select("*", empty.alias("welsh_rules"), empty.alias("field_rules")).drop("fields")
-    if rules.count() > RULES_LIMIT:
-        raise ValueError(f"rule table holds more than {RULES_LIMIT} rules")
     arrays = field_rule_arrays(rules)
     exploded = spec_df.select("column_name", F.posexplode_outer("fields").alias("pos", "field"))
     ordered = exploded.join(arrays, "field", "left").groupBy("column_name").agg(
@@ -220,14 +221,15 @@ def clean_values(values: DataFrame, specs: Sequence[TextSpec], rules: DataFrame
     """
     spec = F.broadcast(_spec_table(values.sparkSession, specs, rules))
     joined = values.join(spec, "column_name")
-    once = _common_steps(joined, "input", "_once", specs)
-    if any(s.passes >= 2 for s in specs):
-        twice = _common_steps(once.where(F.col("passes") >= 2), "_once", "_twice", specs)
-        passed = once.where(F.col("passes") < 2).withColumn("_twice", F.col("_once")).unionByName(twice)
-    else:
-        passed = once.withColumn("_twice", F.col("_once"))
-    return passed.select(
-        "column_name", "input", fold_rules(F.col("_twice"), F.col("field_rules")).alias("output")
+    cleaned = _common_steps(joined, "input", "_clean", specs)
+    for turn in range(2, max(s.passes for s in specs) + 1):
+        again = _common_steps(cleaned.where(F.col("passes") >= turn), "_clean", "_again", specs)
+        again = again.drop("_clean").withColumnRenamed("_again", "_clean")
+        cleaned = cleaned.where(F.col("passes") < turn).unionByName(again)
+    # What a removed "description:" leaves in front would keep rules from matching.
+    trimmed = F.when(F.col("split"), F.btrim("_clean")).otherwise(F.col("_clean"))
+    return cleaned.withColumn("_clean", trimmed).select(
+        "column_name", "input", fold_rules(F.col("_clean"), F.col("field_rules")).alias("output")
     )
 
 
@@ -271,7 +273,7 @@ def apply_dictionary(
     small = False
     if measure:
         size = dictionary.agg(
-            F.sum(F.length("input") + F.coalesce(F.length("output"), F.lit(0)) + F.lit(32)).alias("bytes")
+            F.sum(F.octet_length("input") + F.coalesce(F.octet_length("output"), F.lit(0)) + F.lit(32)).alias("bytes")
         ).first()["bytes"]
         small = size is None or size <= BROADCAST_DICTIONARY_BYTES
     present = [c for c in columns if c in df.columns]
@@ -369,6 +371,7 @@ def clean_domestic_frame(
     (so only surviving values are cleaned) and, when ``dictionary_path`` is
     given, stored there before being joined back.
     """
+    raw = without_markers(raw, scottish)
     if scottish:
         raw = harmonise_names(raw, SCOTTISH_DOMESTIC_NAMES)
         tie = "REPORT_REFERENCE_NUMBER"
@@ -384,7 +387,7 @@ def clean_domestic_frame(
         newest = stage.stage_and_reload(newest, dictionary_path + "_rows")
     dictionary = text_dictionary(newest, specs, rules)
     if dictionary_path:
-        dictionary = stage.stage_and_reload(dictionary.coalesce(8), dictionary_path)
+        dictionary = stage.stage_and_reload(dictionary, dictionary_path)
     cleaned = apply_dictionary(newest, dictionary, [s.column for s in specs])
     return cleaned.drop(tie)
 
@@ -397,6 +400,12 @@ def _rules(spark: SparkSession, source_dir: str) -> DataFrame:
     return tables.read_table(spark, source_dir, tables.RULES)
 
 
+def _domestic_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rules for domestic certificates, one order over all columns."""
+    rules = tables.read_table(spark, source_dir, tables.DOMESTIC_RULES)
+    return rules.select("field", F.col("rule_no").cast("int").alias("seq"), "kind", "from_text", "to_text")
+
+
 def clean_nondomestic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean the E&W non-domestic register into the clean stage."""
     frame = clean_nondomestic_frame(
@@ -447,7 +456,7 @@ def clean_domestic(spark: SparkSession, source_dir: str) -> DataFrame:
     frame = clean_domestic_frame(
         tables.read_table(spark, source_dir, tables.DOMESTIC),
         tables.read_table(spark, source_dir, tables.LOCATIONS),
-        _rules(spark, source_dir),
+        _domestic_rules(spark, source_dir),
         dictionary_path=path + "_dictionary",
     )
     return stage.stage_and_reload(frame, path)
@@ -459,7 +468,7 @@ def clean_domestic_scotland(spark: SparkSession, source_dir: str) -> DataFrame:
     frame = clean_domestic_frame(
         tables.read_table(spark, source_dir, tables.SCOT_DOMESTIC),
         tables.read_table(spark, source_dir, tables.LOCATIONS),
-        _rules(spark, source_dir),
+        _domestic_rules(spark, source_dir),
         dictionary_path=path + "_dictionary",
         scottish=True,
     )
@@ -568,13 +577,15 @@ def domestic_sql_parts() -> dict:
                 parts.append(f"SELECT '{s.column}', {p}, 2, 0, 'standardise', NULL, NULL")
                 if s.translate:
                     parts.append(
-                        f"SELECT '{s.column}', {p}, 3, seq, kind, from_text, to_text FROM text_rules WHERE field = 'welsh'"
+                        f"SELECT '{s.column}', {p}, 3, rule_no AS seq, kind, from_text, to_text FROM cleaning_rules WHERE field = 'welsh'"
                     )
                 if s.fix_units:
                     parts.append(f"SELECT '{s.column}', {p}, 4, 0, 'fix', NULL, NULL")
+            if s.split:
+                parts.append(f"SELECT '{s.column}', 98, 1, 0, 'trim', NULL, NULL")
             for i, field in enumerate(s.rules):
                 parts.append(
-                    f"SELECT '{s.column}', 99, {10 + i}, seq, kind, from_text, to_text FROM text_rules WHERE field = '{field}'"
+                    f"SELECT '{s.column}', 99, {10 + i}, rule_no AS seq, kind, from_text, to_text FROM cleaning_rules WHERE field = '{field}'"
                 )
         return "\n  UNION ALL ".join(parts)
 
@@ -592,6 +603,7 @@ def domestic_sql_parts() -> dict:
   SELECT a.col, a.input,
     CASE s.op WHEN 'split' THEN {split_sql('a.value')}
               WHEN 'standardise' THEN {standardised_sql('a.value')}
+              WHEN 'trim' THEN trim(a.value)
               WHEN 'fix' THEN {fix_sql('a.value')}
               WHEN 'substring' THEN replace(a.value, s.f, coalesce(s.t, ''))
               WHEN 'recode' THEN (CASE WHEN a.value = s.f THEN s.t ELSE a.value END)
@@ -612,6 +624,13 @@ def domestic_sql_parts() -> dict:
         )
         return f"SELECT {select} FROM {rows} r"
 
+    def unmarked(table: str, markers: dict[str, list[str]], columns: list[str]) -> str:
+        missing = {"WALLS_ENERGY_EFF"} if table.startswith("scot") else set()
+        nulled = ", ".join(
+            f"CASE WHEN {c} NOT IN ({', '.join(repr(m) for m in markers[c])}) THEN {c} END AS {c}" for c in columns if c in markers and c not in missing
+        )
+        return f"(SELECT * REPLACE ({nulled}) FROM {table})"
+
     ew_specs = DOMESTIC_TEXT
     scot_specs = [s for s in DOMESTIC_TEXT if s.column not in DOMESTIC_EXTRA_COLUMNS]
     renames = {
@@ -631,7 +650,7 @@ def domestic_sql_parts() -> dict:
     ew = f"""ew_rows AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY key ORDER BY INSPECTION_DATE DESC NULLS LAST, LMK_KEY) AS rn
-    FROM (SELECT {UPRN_KEY_SQL} AS key, * EXCLUDE (UPRN) FROM domestic_certs) WHERE key IS NOT NULL
+    FROM (SELECT {UPRN_KEY_SQL} AS key, * EXCLUDE (UPRN) FROM {unmarked('domestic_certs', DOMESTIC_MARKERS, DOMESTIC_COLUMNS + DOMESTIC_EXTRA_COLUMNS)}) WHERE key IS NOT NULL
   ) n JOIN located l ON l.loc_key = n.key WHERE n.rn = 1
 ),
 ew_base AS (SELECT key AS UPRN, * EXCLUDE (key, rn, loc_key) FROM ew_rows),
@@ -639,7 +658,7 @@ ew_base AS (SELECT key AS UPRN, * EXCLUDE (key, rn, loc_key) FROM ew_rows),
     scot = f"""scot_rows AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY UPRN ORDER BY INSPECTION_DATE DESC NULLS LAST, REPORT_REFERENCE_NUMBER) AS rn
-    FROM (SELECT {scot_select}, * EXCLUDE ({", ".join(renames)}) FROM scot_domestic_certs) WHERE UPRN IS NOT NULL
+    FROM (SELECT {scot_select}, * EXCLUDE ({", ".join(renames)}) FROM {unmarked('scot_domestic_certs', SCOTTISH_DOMESTIC_MARKERS, [*DOMESTIC_COLUMNS, 'WALL_ENERGY_EFF', 'MULTIPLE_GLAZING_TYPE'])}) WHERE UPRN IS NOT NULL
   ) n JOIN located l ON l.loc_key = n.UPRN WHERE n.rn = 1
 ),
 scot_base AS (SELECT * EXCLUDE (rn, loc_key) FROM scot_rows),

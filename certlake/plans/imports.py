@@ -66,9 +66,19 @@ _SCOT_ELEMENTS = ["ROOF", "HOT_WATER", "MAINHEAT", "MAINHEATC", "LIGHTING", "WIN
 SCOTTISH_MARKER_COLUMNS = ["FLOOR_ENERGY_EFF"] + [
     f"{e}_{kind}_EFF" for e in _SCOT_ELEMENTS for kind in ("ENERGY", "ENV")
 ]
+SCOTTISH_DOMESTIC_MARKERS = {
+    **dict.fromkeys(SCOTTISH_MARKER_COLUMNS, SCOTTISH_MARKERS),
+    "MULTIPLE_GLAZING_TYPE": DOMESTIC_MARKERS["GLAZED_TYPE"],
+}
 SCOTTISH_TRUNCATED = ["WIND_TURBINES_COUNT", "OPEN_FIREPLACES_COUNT"]
 
 
+def without_markers(raw: DataFrame, scottish: bool = False) -> DataFrame:
+    """A domestic register as delivered, with its marker values made null."""
+    markers = SCOTTISH_DOMESTIC_MARKERS if scottish else DOMESTIC_MARKERS
+    return raw.withColumns({c: null_markers(F.col(c), markers[c]) for c in raw.columns if c in markers})
+
+
 def type_domestic(raw: DataFrame) -> DataFrame:
     """Typed E&W domestic register (one output row per input row).
 

@@ -33,10 +33,16 @@ ARCHIVE_COLUMN = "_archive"
 MEMBER_COLUMN = "_member"
 
 
+def _arrow_uri(uri: str) -> str:
+    """Spark names object stores ``s3a://`` (or ``s3n://``), Arrow ``s3://``."""
+    scheme, mark, rest = uri.partition("://")
+    return f"s3://{rest}" if mark and scheme in ("s3a", "s3n") else uri
+
+
 def _open(uri: str):
     import pyarrow.fs as pafs
 
-    fs, path = pafs.FileSystem.from_uri(uri)
+    fs, path = pafs.FileSystem.from_uri(_arrow_uri(uri))
     return fs.open_input_file(path)
 
 

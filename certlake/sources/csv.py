@@ -54,7 +54,7 @@ def read_typed_csv(spark: SparkSession, path: str, types: Mapping[str, str | Seq
 
 def read_inferred_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Read with types guessed from the data; the jobs cast what they use."""
-    reader = spark.read.options(header="true", escape='"', inferSchema="true", **_TRIM, **options)
+    reader = spark.read.options(header="true", escape='"', inferSchema="true", nullValue="NA", **_TRIM, **options)
     return reader.csv(path)
 
 
@@ -80,6 +80,6 @@ def read_two_header_csv(spark: SparkSession, paths: Sequence[str], **options: st
         raw = spark.read.options(header="true", escape='"', enforceSchema="true", **_TRIM, **options).schema(schema).csv(files)
         is_header = F.lit(True)
         for c in header:
-            is_header = is_header & (F.col(f"`{c}`") == F.lit(c))
+            is_header = is_header & F.col(f"`{c}`").eqNullSafe(F.lit(c))
         frames.append(_null_text(raw.where(~is_header)))
     return union_registers(frames, allow_missing=True)

@@ -13,6 +13,7 @@ RECOMMENDATIONS = "domestic_recommendations"
 LOCATIONS = "uprn_locations"
 VOCABULARY = "field_vocabulary"
 RULES = "text_rules"
+DOMESTIC_RULES = "cleaning_rules"
 NONDOMESTIC_RECOMMENDATIONS = "nondom_recommendations"
 
 

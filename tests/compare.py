@@ -20,6 +20,7 @@ TABLES = [
     "uprn_locations",
     "field_vocabulary",
     "text_rules",
+    "cleaning_rules",
 ]
 
 

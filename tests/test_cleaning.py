@@ -24,6 +24,8 @@ def _direct(df, spec, rules):
             out = apply_rules(out, "output", rules, [cleaning.WELSH_RULES])
         if spec.fix_units:
             out = out.withColumn("output", normalise_u_value("output"))
+    if spec.split:
+        out = out.withColumn("output", F.btrim("output"))
     for field in spec.rules:
         out = apply_rules(out, "output", rules, [field])
     return out.select(F.lit(spec.column).alias("column_name"), "input", "output")
