@@ -134,6 +134,14 @@ def _report_empty_columns(spark: SparkSession, typed: DataFrame, name: str) -> N
 DOMESTIC_TYPES: dict[str, str] = {
     "LMK_KEY": "bigint",
     "BUILDING_REFERENCE_NUMBER": "bigint",
+    "EXTENSION_COUNT": "int",
+    "NUMBER_HABITABLE_ROOMS": "int",
+    "NUMBER_HEATED_ROOMS": "int",
+    "NUMBER_OPEN_FIREPLACES": "int",
+    "WIND_TURBINE_COUNT": "int",
+    "MULTI_GLAZE_PROPORTION": "double",
+    "LOW_ENERGY_LIGHTING": "int",
+    "FLOOR_HEIGHT": "double",
     "CURRENT_ENERGY_EFFICIENCY": "int",
     "POTENTIAL_ENERGY_EFFICIENCY": "int",
     "ENVIRONMENT_IMPACT_CURRENT": "int",
@@ -165,6 +173,28 @@ def import_domestic_scotland_archives(spark: SparkSession, folder: str) -> DataF
     return stored
 
 
+# Declared types of the Scottish domestic exports; the rest stay text.
+SCOTTISH_TYPES: dict[str, str] = {
+    "OSG_UPRN": "bigint",
+    "PROPERTY_UPRN": "bigint",
+    "CURRENT_ENERGY_EFFICIENCY_RATING": "int",
+    "POTENTIAL_ENERGY_EFFICIENCY_RATING": "int",
+    "DATE_OF_ASSESSMENT": "date",
+    "LODGEMENT_DATE": "date",
+    "TOTAL_FLOOR_AREA_M2": "double",
+}
+
+
+def load_scottish_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Stack the exports of a zipped Scottish delivery with their types, otherwise unchanged.
+
+    Each export has a title on line 1 and its header on line 2; the order of
+    columns may differ.  The table is stored in the raw stage.
+    """
+    text = read_zipped_csv(spark, folder, header_line=2).drop(ARCHIVE_COLUMN, MEMBER_COLUMN)
+    return stage.stage_and_reload(type_columns(text, SCOTTISH_TYPES), _raw_path(spark, "scot_domestic_delivery"))
+
+
 def import_domestic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type the E&W domestic register, store it raw, report empty columns."""
     typed = type_domestic(tables.read_table(spark, source_dir, tables.DOMESTIC))

@@ -1,179 +1,108 @@
 """Learn construction age from other home attributes and fill missing bands.
 
-Labels are the published age bands of each certificate; features are the
-other register attributes: categorical text one-hot encoded (unseen values
-get their own slot) and numbers with missing values filled.  A random forest
-is trained on a seeded 80% of the labelled certificates and scored on the
-other 20% against always predicting the most common band; the scores are
-written to a report table, and the same model then predicts the band of
-every certificate without one.
-
-Training runs in Spark MLlib: each tree level is one pass of partial
-aggregation over the rows, so the work spreads over the cluster and the
-driver only holds the model.
+Two registers take part: the domestic one and a housing survey that describes
+homes by the same columns.  Labels are the published age bands; features are
+the attributes both tables have.  Every attribute value, however rare, is
+hashed into one vector of fixed width, numbers as steps of their range, so the
+model stays the same size whatever text the registers hold.
+
+A logistic regression is fitted on a seeded 80% of the survey's labelled homes
+and scored on the other 20% against always predicting the most common band;
+the scores are written to a report table.  The model then predicts the band of
+every certificate without one, in both tables.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher, StringIndexer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certlake.functions.ages import AGE_BANDS, age_band
 from certlake.session import stage_dir
 from certlake.sources import stage, tables
 
-CATEGORICAL_FEATURES = [
+TEXT_FEATURES = [
     "PROPERTY_TYPE",
     "BUILT_FORM",
-    "TENURE",
-    "TRANSACTION_TYPE",
-    "MAIN_FUEL",
     "GLAZED_TYPE",
-    "GLAZED_AREA",
-    "ENERGY_TARIFF",
-    "FLOOR_LEVEL",
-    "MECHANICAL_VENTILATION",
-    "CURRENT_ENERGY_RATING",
-    "POTENTIAL_ENERGY_RATING",
-    "MAINHEAT_DESCRIPTION",
-    "HOTWATER_DESCRIPTION",
     "FLOOR_DESCRIPTION",
-    "WINDOWS_DESCRIPTION",
     "WALLS_DESCRIPTION",
     "ROOF_DESCRIPTION",
-    "LIGHTING_DESCRIPTION",
-    "WALLS_ENERGY_EFF",
-    "ROOF_ENERGY_EFF",
-    "WINDOWS_ENERGY_EFF",
-    "MAINS_GAS_FLAG",
-    "FLAT_TOP_STOREY",
-    "COUNTY",
-]
-NUMERIC_FEATURES = [
-    "TOTAL_FLOOR_AREA",
-    "CURRENT_ENERGY_EFFICIENCY",
-    "POTENTIAL_ENERGY_EFFICIENCY",
-    "ENVIRONMENT_IMPACT_CURRENT",
-    "ENERGY_CONSUMPTION_CURRENT",
-    "CO2_EMISSIONS_CURRENT",
 ]
+#: Numbers and the width of their steps.
+NUMBER_FEATURES = {"TOTAL_FLOOR_AREA": 10, "CURRENT_ENERGY_EFFICIENCY": 5}
+FEATURES = [*TEXT_FEATURES, *NUMBER_FEATURES]
 BANDS = [label for label, _ in AGE_BANDS]
-# Each text feature keeps its most frequent values; rarer ones share one
-# slot, so the feature vector (and the model) stays bounded however varied
-# the register's text is.
-TOP_VALUES = 200
-OTHER = "(other)"
-RANK_BUCKETS = 64
-_SEP = "\u0001"
-HOLDOUT_FRACTION = 0.2
+HASHED_WIDTH = 1 << 12
+#: The model is fitted on a random sample of about this many labelled homes.
+TRAINING_ROWS = 500_000
+HOLDOUT_PERCENT = 20
 SEED = 20240630
 
 
 def labelled_certificates(certificates: DataFrame) -> DataFrame:
-    """One row per certificate with ``age`` (a published band, or null)."""
-    numeric = [F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES if c in certificates.columns]
-    categorical = [
-        F.coalesce(F.col(c).cast("string"), F.lit("(missing)")).alias(c)
-        for c in CATEGORICAL_FEATURES
-        if c in certificates.columns
-    ]
-    lodged = F.year("LODGEMENT_DATE").cast("double").alias("LODGEMENT_YEAR")
-    rows = certificates.dropDuplicates(["LMK_KEY"]).select(
-        "LMK_KEY", age_band(F.col("CONSTRUCTION_AGE_BAND")).alias("age"), lodged, *numeric, *categorical
-    )
-    filled = {c: F.coalesce(F.col(c), F.lit(-1.0)) for c in [*NUMERIC_FEATURES, "LODGEMENT_YEAR"] if c in rows.columns}
-    return bucket_rare_values(rows.withColumns(filled), CATEGORICAL_FEATURES)
-
-
-def bucket_rare_values(rows: DataFrame, columns: list[str], top: int = TOP_VALUES) -> DataFrame:
-    """Replace values outside each column's ``top`` most frequent by ``(other)``.
+    """One row per certificate: LMK_KEY, ``age`` (a published band or null) and the features.
 
-    Counts come from one unpivot and a partial aggregation; the kept values
-    (at most ``top`` per column, a fixed bound) come back as one map value.
+    An attribute that the table lacks, or that is null, counts as missing.
     """
-    present = [c for c in columns if c in rows.columns]
-    if not present:
-        return rows
-    melted = rows.select(
-        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in present]))
-    )
-    counts = melted.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    # Rank inside hash buckets of the values first, so no task holds all of
-    # a column's values; the global top values are among the buckets' tops,
-    # and those candidates (at most top x buckets per column) are ranked again.
-    order = [F.desc("n"), F.col("value").asc_nulls_first()]
-    bucket = F.pmod(F.xxhash64("value"), F.lit(RANK_BUCKETS))
-    local = F.row_number().over(Window.partitionBy("column_name", "_bucket").orderBy(*order))
-    candidates = counts.withColumn("_bucket", bucket).withColumn("_rank", local).where(F.col("_rank") <= top)
-    overall = F.row_number().over(Window.partitionBy("column_name").orderBy(*order))
-    kept = candidates.withColumn("_rank", overall).where(F.col("_rank") <= top)
-    # One map of the kept (column, value) keys, at most ``top`` per column,
-    # attached once as a scalar subquery; every column is then looked up in
-    # the same projection.
-    key = F.concat_ws(_SEP, "column_name", "value")
-    lookup = kept.agg(F.map_from_entries(F.collect_list(F.struct(key, F.lit(True)))).alias("m"))
-    out = rows.withColumn("_kept", lookup.select("m").scalar())
-    found = {
-        c: F.when(F.map_contains_key("_kept", F.concat_ws(_SEP, F.lit(c), F.col(c))), F.col(c)).otherwise(F.lit(OTHER))
-        for c in present
+    features = {c: F.lower(F.btrim(F.col(c))) for c in TEXT_FEATURES if c in certificates.columns}
+    features |= {
+        c: F.floor(F.col(c) / step).cast("string") for c, step in NUMBER_FEATURES.items() if c in certificates.columns
     }
-    return out.withColumns(found).drop("_kept")
-
-
-def age_model(columns: list[str], trees: int = 20, depth: int = 8) -> Pipeline:
-    """Index (one pass for all columns) and one-hot the text features,
-    assemble them with the numbers, and fit a forest."""
-    categorical = [c for c in CATEGORICAL_FEATURES if c in columns]
-    numeric = [c for c in [*NUMERIC_FEATURES, "LODGEMENT_YEAR"] if c in columns]
-    indexer = StringIndexer(
-        inputCols=categorical,
-        outputCols=[f"{c}__idx" for c in categorical],
-        handleInvalid="keep",
-        stringOrderType="frequencyDesc",
-    )
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}__idx" for c in categorical],
-        outputCols=[f"{c}__vec" for c in categorical],
-        handleInvalid="keep",
-        dropLast=False,
+    return certificates.dropDuplicates(["LMK_KEY"]).select(
+        "LMK_KEY",
+        age_band(F.col("CONSTRUCTION_AGE_BAND")).alias("age"),
+        *(F.coalesce(features.get(c, F.lit(None)), F.lit("(missing)")).alias(c) for c in FEATURES),
     )
+
+
+def age_model() -> Pipeline:
+    """Hash the attributes and fit a multinomial logistic regression on them."""
     label = StringIndexer(inputCol="age", outputCol="label", stringOrderType="alphabetAsc")
-    label.setHandleInvalid("error")
-    assembler = VectorAssembler(inputCols=[f"{c}__vec" for c in categorical] + numeric, outputCol="features")
-    forest = RandomForestClassifier(
-        labelCol="label", featuresCol="features", numTrees=trees, maxDepth=depth,
-        subsamplingRate=0.8, seed=SEED,
-    )
-    return Pipeline(stages=[indexer, encoder, label, assembler, forest])
+    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASHED_WIDTH)
+    model = LogisticRegression(family="multinomial", maxIter=50, regParam=1e-3, standardization=False)
+    return Pipeline(stages=[label, hasher, model])
+
 
+def train_and_score(rows: DataFrame, training_rows: int = TRAINING_ROWS):
+    """Fit on 80% of the labelled rows; ``(model, report)`` on the other 20%.
 
-def train_and_score(rows: DataFrame):
-    """Fit on 80% of the labelled rows; ``(model, report)`` on the other 20%."""
+    Of the 80%, a random sample of about ``training_rows`` is used to fit.
+    The split goes by certificate id, so it is the same in every run.
+    """
     labelled = rows.where(F.col("age").isin(*BANDS))
-    train, holdout = labelled.randomSplit([1 - HOLDOUT_FRACTION, HOLDOUT_FRACTION], seed=SEED)
-    model = age_model(rows.columns).fit(train)
-    top = train.groupBy("age").count().orderBy(F.desc("count"), "age").first()
-    majority = F.lit(top["age"] if top else None)
-    scored = model.transform(holdout)
-    labels = model.stages[-3].labels
-    predicted = F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1)
+    draw = F.pmod(F.xxhash64("LMK_KEY", F.lit(SEED)), F.lit(100))
+    train, holdout = labelled.where(draw >= HOLDOUT_PERCENT), labelled.where(draw < HOLDOUT_PERCENT)
+    counts = {r["age"]: r["count"] for r in train.groupBy("age").count().collect()}
+    if not counts:
+        raise ValueError("no certificate with a construction age to learn from")
+    majority = min(counts, key=lambda band: (-counts[band], band))
+    share = training_rows / sum(counts.values())
+    model = age_model().fit(train.sample(share, seed=SEED) if share < 1 else train)
+    scored = predicted_bands(model, holdout.withColumnRenamed("age", "actual"))
     report = scored.agg(
         F.count(F.lit(1)).alias("holdout_rows"),
-        F.avg((predicted == F.col("age")).cast("double")).alias("accuracy"),
-        F.avg((majority == F.col("age")).cast("double")).alias("majority_accuracy"),
-    ).withColumn("majority_band", majority)
+        F.avg((F.col("predicted_age") == F.col("actual")).cast("double")).alias("accuracy"),
+        F.avg((F.lit(majority) == F.col("actual")).cast("double")).alias("majority_accuracy"),
+    ).withColumn("majority_band", F.lit(majority))
     return model, report
 
 
+def predicted_bands(model, rows: DataFrame) -> DataFrame:
+    """``rows`` with the model's band as ``predicted_age``."""
+    label, *others = model.stages
+    for step in others:
+        rows = step.transform(rows)
+    bands = F.array(*(F.lit(band) for band in label.labels))
+    return rows.withColumn("predicted_age", F.get(bands, F.col("prediction").cast("int")))
+
+
 def predict_missing(model, rows: DataFrame) -> DataFrame:
     """``(LMK_KEY, predicted_age)`` for certificates without an age."""
-    labels = model.stages[-3].labels
-    missing = model.transform(rows.where(F.col("age").isNull()))
-    to_band = IndexToString(inputCol="prediction", outputCol="predicted_age", labels=labels)
-    return to_band.transform(missing).select("LMK_KEY", "predicted_age")
+    return predicted_bands(model, rows.where(F.col("age").isNull())).select("LMK_KEY", "predicted_age")
 
 
 def impute_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -182,8 +111,10 @@ def impute_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
     The hold-out scores are written to ``reports/age_model`` in the stage
     folder.
     """
-    rows = labelled_certificates(tables.read_table(spark, source_dir, tables.DOMESTIC))
-    rows = stage.stage_and_reload(rows, f"{stage_dir(spark)}/features/age")
-    model, report = train_and_score(rows)
+    survey = labelled_certificates(tables.read_table(spark, source_dir, tables.SURVEY))
+    survey = stage.stage_and_reload(survey, f"{stage_dir(spark)}/features/age")
+    model, report = train_and_score(survey)
     stage.write_stage(report, f"{stage_dir(spark)}/reports/age_model")
-    return stage.stage_and_reload(predict_missing(model, rows), f"{stage_dir(spark)}/clean/imputed_age")
+    register = labelled_certificates(tables.read_table(spark, source_dir, tables.DOMESTIC))
+    missing = register.unionByName(survey).where(F.col("age").isNull()).dropDuplicates(["LMK_KEY"])
+    return stage.stage_and_reload(predict_missing(model, missing), f"{stage_dir(spark)}/clean/imputed_age")

@@ -6,16 +6,16 @@ in nested folders, chosen by name (``certificates.csv``,
 so each member is one task: the executor opens the archive through
 ``pyarrow.fs`` (local disks, HDFS and object stores alike), streams the
 member through pandas' CSV parser in bounded chunks and emits text columns.
-Only member names and header lines reach the driver, to group members that
-share a header; the rows never do.
+Only the different header lines reach the driver.
 
 Reader defaults follow the registers' usual reader: fields are trimmed of
-spaces, the empty string and ``NA`` are null, and quotes are escaped by
+spaces and tabs, the empty string and ``NA`` are null, and quotes are escaped by
 doubling.
 """
 
 from __future__ import annotations
 
+import csv
 import io
 import zipfile
 from collections.abc import Iterator, Sequence
@@ -25,8 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from certlake.operators.relational import union_registers
-
 NULL_TEXT = ["", "NA"]
 CHUNK_ROWS = 100_000
 ARCHIVE_COLUMN = "_archive"
@@ -87,20 +85,23 @@ def archive_members(archives: DataFrame, member_pattern: str = r"(^|/)[^/]*\.csv
     return listed.where(F.col(MEMBER_COLUMN).rlike(member_pattern))
 
 
-def _header(line: str) -> list[str]:
-    return next(iter(pd.read_csv(io.StringIO(line + "\n"), header=None, dtype=str).itertuples(index=False)))
+def _header(line: str, trim: bool) -> list[str]:
+    names = next(csv.reader([line]), [])
+    return [name.strip() for name in names] if trim else names
 
 
-def _reader(columns: Sequence[str], skip: int, trim: bool):
+def _reader(columns: Sequence[str], header_line: int, trim: bool):
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for archive, member in zip(batch[ARCHIVE_COLUMN], batch[MEMBER_COLUMN]):
+            for archive, member, line in zip(batch[ARCHIVE_COLUMN], batch[MEMBER_COLUMN], batch["header"], strict=True):
                 with zipfile.ZipFile(_open(archive)) as z, z.open(member) as f:
                     chunks = pd.read_csv(
                         f,
                         dtype=str,
-                        skiprows=skip,
-                        header=0,
+                        skiprows=header_line,
+                        header=None,
+                        names=_header(line, trim),
+                        index_col=False,
                         keep_default_na=False,
                         na_values=NULL_TEXT,
                         skipinitialspace=trim,
@@ -109,10 +110,10 @@ def _reader(columns: Sequence[str], skip: int, trim: bool):
                         encoding_errors="replace",
                     )
                     for chunk in chunks:
-                        chunk.columns = list(columns)
                         if trim:
-                            chunk = chunk.apply(lambda s: s.str.strip())
+                            chunk = chunk.apply(lambda s: s.str.strip(" \t"))
                             chunk = chunk.mask(chunk.isin(NULL_TEXT))
+                        chunk = chunk.reindex(columns=columns)
                         chunk.insert(0, MEMBER_COLUMN, member)
                         chunk.insert(0, ARCHIVE_COLUMN, archive)
                         yield chunk.astype(object).where(chunk.notna(), None)
@@ -131,27 +132,16 @@ def read_zipped_csv(
     """Every matching CSV member of the archives under ``folder``, as text.
 
     ``header_line`` is 1 when the header is the first line, 2 when a title
-    line precedes it.  Members are grouped by header; each group is read
-    with its own column list and the groups are stacked by name, a missing
-    column giving null.  ``_archive`` and ``_member`` name each row's source.
+    line precedes it.  Each member is read by its own header and stacked by
+    name, a missing column giving null.  ``_archive`` and ``_member`` name
+    each row's source.  The driver only sees the different header lines.
     """
     members = archive_members(archive_paths(spark, folder, archive_pattern), member_pattern)
-    line = "line1" if header_line == 1 else "line2"
-    headers = members.groupBy(line).agg(F.collect_list(F.struct(ARCHIVE_COLUMN, MEMBER_COLUMN)).alias("files"))
-    frames = []
-    for row in headers.collect():
-        columns = [c.strip() if trim else c for c in _header(row[line])]
-        files = spark.createDataFrame(
-            [(f[ARCHIVE_COLUMN], f[MEMBER_COLUMN]) for f in row["files"]],
-            f"{ARCHIVE_COLUMN} string, {MEMBER_COLUMN} string",
-        )
-        schema = StructType(
-            [StructField(ARCHIVE_COLUMN, StringType()), StructField(MEMBER_COLUMN, StringType())]
-            + [StructField(c, StringType()) for c in columns]
-        )
-        frames.append(
-            files.repartition(len(row["files"])).mapInPandas(_reader(columns, header_line - 1, trim), schema)
-        )
-    if not frames:
+    members = members.select(ARCHIVE_COLUMN, MEMBER_COLUMN, F.col(f"line{header_line}").alias("header"))
+    headers = members.groupBy("header").agg(F.count(F.lit(1)).alias("files"), F.min(MEMBER_COLUMN).alias("first"))
+    found = headers.orderBy("first", "header").collect()
+    if not found:
         raise FileNotFoundError(f"no CSV member matching {member_pattern!r} under {folder}")
-    return union_registers(frames, allow_missing=True)
+    columns = list(dict.fromkeys(name for row in found for name in _header(row["header"], trim)))
+    schema = StructType([StructField(c, StringType()) for c in (ARCHIVE_COLUMN, MEMBER_COLUMN, *columns)])
+    return members.repartition(sum(row["files"] for row in found)).mapInPandas(_reader(columns, header_line, trim), schema)

@@ -10,6 +10,7 @@ NONDOMESTIC = "nondom_certs"
 SCOT_NONDOMESTIC = "scot_nondom_certs"
 DISPLAY = "display_certs"
 RECOMMENDATIONS = "domestic_recommendations"
+SURVEY = "home_survey_certs"
 LOCATIONS = "uprn_locations"
 VOCABULARY = "field_vocabulary"
 RULES = "text_rules"

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from certlake.plans import analytics, classification, cleaning, columns, imports, publication
+from certlake.plans import analytics, classification, cleaning, columns, housing, imports, publication, welsh
 from tests.compare import assert_same
 
 CASES = {
@@ -76,6 +76,9 @@ CASES.update(
             analytics.operational_vs_asset_rating,
             analytics.OPERATIONAL_VS_ASSET_RATING_SQL,
         ),
+        "translate_welsh": (welsh.translate_welsh, welsh.WELSH_TRANSLATIONS_SQL),
+        "retrofit_costs": (housing.retrofit_costs, housing.RETROFIT_COSTS_SQL),
+        "energy_map": (housing.energy_map, housing.ENERGY_MAP_SQL),
         "efficiency_by_age_band": (analytics.efficiency_by_age_band, analytics.EFFICIENCY_BY_AGE_BAND_SQL),
     }
 )

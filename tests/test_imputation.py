@@ -57,11 +57,17 @@ def test_every_missing_age_gets_a_band(spark):
     assert {r["predicted_age"] for r in predicted.collect()} <= set(BANDS)
 
 
-def test_rare_text_values_share_one_slot(spark):
-    rows = spark.createDataFrame(
-        [(i, "common" if i % 2 else f"rare {i}") for i in range(40)], "LMK_KEY long, WALLS_DESCRIPTION string"
-    )
-    out = imputation.bucket_rare_values(rows, ["WALLS_DESCRIPTION"], top=3)
-    values = {r[0] for r in out.select("WALLS_DESCRIPTION").distinct().collect()}
-    assert "common" in values and imputation.OTHER in values and len(values) == 4
-    assert out.count() == 40
+def test_a_rare_wording_reaches_the_model(spark):
+    """Each of 400 made-up wall texts is rare and gives its age away."""
+    rows = [(i, BANDS[i // 10 % len(BANDS)], f"made-up wall {i // 10}") for i in range(4000)]
+    register = spark.createDataFrame(rows, "LMK_KEY long, CONSTRUCTION_AGE_BAND string, WALLS_DESCRIPTION string")
+    _, report = imputation.train_and_score(imputation.labelled_certificates(register))
+    assert report.first()["accuracy"] > 0.8
+
+
+def test_the_training_sample_is_bounded_and_the_holdout_whole(spark):
+    rows = imputation.labelled_certificates(_made_up_register(spark))
+    _, whole = imputation.train_and_score(rows)
+    _, sampled = imputation.train_and_score(rows, training_rows=500)
+    assert sampled.first()["holdout_rows"] == whole.first()["holdout_rows"]
+    assert sampled.first()["accuracy"] > sampled.first()["majority_accuracy"] + 0.3
