@@ -347,16 +347,32 @@ def clean_nondomestic_scotland_frame(raw: DataFrame, locations: DataFrame) -> Da
     return cleaned.select(*NONDOMESTIC_COLUMNS, "geometry")
 
 
-def clean_display_frame(raw: DataFrame, locations: DataFrame, rules: DataFrame | None) -> DataFrame:
-    """One located display certificate per building, heating fuel cleaned."""
+def clean_display_frame(
+    raw: DataFrame, locations: DataFrame, rules: DataFrame | None, rows_path: str | None = None
+) -> DataFrame:
+    """One located display certificate per building, heating fuel cleaned.
+
+    With ``rows_path`` the newest rows are stored there first, so the register
+    is read once for the fuel dictionary and the rows.
+    """
     picked = raw.select(*DISPLAY_COLUMNS, "LMK_KEY")
     newest = newest_located(picked, locations, tie="LMK_KEY")
+    if rows_path:
+        newest = stage.stage_and_reload(newest, rows_path)
     dictionary = text_dictionary(newest, [FUEL_TEXT], rules)
     return apply_dictionary(newest, dictionary, [FUEL_TEXT.column], measure=False).select(
         *DISPLAY_COLUMNS, "geometry"
     )
 
 
+def unknown_fuels(cleaned: DataFrame, vocabulary: DataFrame, rules: DataFrame | None) -> DataFrame:
+    """Cleaned heating fuels outside the fuel vocabulary, whose wording is cleaned alike."""
+    column, fuels = FUEL_TEXT.column, vocabulary.where("field = 'main_fuel'")
+    values = fuels.select(F.lit(column).alias("column_name"), F.col("value").alias("input")).distinct()
+    known = clean_values(values, [FUEL_TEXT], rules).select(F.lit("main_fuel").alias("field"), F.col("output").alias("value"))
+    return unknown_values(cleaned, known, {column: "main_fuel"})
+
+
 def clean_domestic_frame(
     raw: DataFrame,
     locations: DataFrame,
@@ -430,26 +446,30 @@ def clean_display(spark: SparkSession, source_dir: str, strict: bool = False) ->
     Fuel values outside the fuel vocabulary are written to a report; with
     ``strict`` the job fails on them before writing the clean table.
     """
+    path, rules = _clean_path(spark, "display"), _rules(spark, source_dir)
     frame = clean_display_frame(
         tables.read_table(spark, source_dir, tables.DISPLAY),
         tables.read_table(spark, source_dir, tables.LOCATIONS),
-        _rules(spark, source_dir),
-    )
-    path = _clean_path(spark, "display")
-    staged = stage.stage_and_reload(frame, path + "_pending") if strict else frame
-    unknown = unknown_values(
-        staged, tables.read_table(spark, source_dir, tables.VOCABULARY), {"MAIN_HEATING_FUEL": "main_fuel"}
+        rules,
+        rows_path=path + "_rows",
     )
-    if strict and unknown.limit(1).count() > 0:
+    vocabulary = tables.read_table(spark, source_dir, tables.VOCABULARY)
+    if strict and not unknown_fuels(frame, vocabulary, rules).isEmpty():
         raise UnknownValuesError("MAIN_HEATING_FUEL holds values outside the fuel vocabulary")
-    stored = stage.stage_and_reload(staged, path)
-    stage.write_stage(
-        unknown_values(stored, tables.read_table(spark, source_dir, tables.VOCABULARY), {"MAIN_HEATING_FUEL": "main_fuel"}),
-        f"{stage_dir(spark)}/reports/display_unknown_fuel",
-    )
+    stored = stage.stage_and_reload(frame, path)
+    stage.write_stage(unknown_fuels(stored, vocabulary, rules), f"{stage_dir(spark)}/reports/display_unknown_fuel")
     return stored
 
 
+def _report_unknown_texts(spark: SparkSession, source_dir: str, cleaned: DataFrame, name: str) -> None:
+    """Write the cleaned texts that their column's vocabulary lacks, where the folder has one."""
+    if tables.table_exists(spark, source_dir, tables.CLEAN_VOCABULARY):
+        vocabulary = tables.read_table(spark, source_dir, tables.CLEAN_VOCABULARY)
+        # Lighting is free text with percentages and has no vocabulary.
+        columns = {s.column: s.column for s in DOMESTIC_TEXT if s.column != "LIGHTING_DESCRIPTION"}
+        stage.write_stage(unknown_values(cleaned, vocabulary, columns), f"{stage_dir(spark)}/reports/{name}_unknown_texts")
+
+
 def clean_domestic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean the E&W domestic register into the clean stage."""
     path = _clean_path(spark, "domestic")
@@ -459,7 +479,9 @@ def clean_domestic(spark: SparkSession, source_dir: str) -> DataFrame:
         _domestic_rules(spark, source_dir),
         dictionary_path=path + "_dictionary",
     )
-    return stage.stage_and_reload(frame, path)
+    stored = stage.stage_and_reload(frame, path)
+    _report_unknown_texts(spark, source_dir, stored, "domestic")
+    return stored
 
 
 def clean_domestic_scotland(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -472,7 +494,9 @@ def clean_domestic_scotland(spark: SparkSession, source_dir: str) -> DataFrame:
         dictionary_path=path + "_dictionary",
         scottish=True,
     )
-    return stage.stage_and_reload(frame, path)
+    stored = stage.stage_and_reload(frame, path)
+    _report_unknown_texts(spark, source_dir, stored, "scot_domestic")
+    return stored
 
 
 # DuckDB SQL stating what the non-domestic cleaners return.

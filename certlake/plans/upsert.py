@@ -1,11 +1,12 @@
 """Keep a newest-certificate-per-home table current by merging batches.
 
-The stored table is a stage table (complete versions plus a manifest), and
-a ledger records each merged batch with the version it produced.  Merging a
-batch unions it with the stored rows and keeps the newest certificate per
-home; because "newest" is idempotent and order-free, re-merging a batch
-after a stop between the write and the ledger entry changes nothing, and
-the result equals one pass over all batches in any order.
+Merging a batch appends its own newest rows and never rewrites the rest of the
+table; readers keep the newest of what the batches hold for each home.  Now
+and then the batches are folded into a snapshot, so reading stays cheap.  A
+ledger records the merged batches.  Because "newest" is idempotent and
+order-free, merging a batch again after a stop between the write and the
+ledger entry changes nothing, and the result equals one pass over all batches
+in any order.  A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 
 from certlake.functions.keys import UPRN_KEY_SQL, parse_uprn
 from certlake.operators.relational import latest_per_key
-from certlake.session import scratch_dir
+from certlake.session import stage_dir
 from certlake.sources import stage, tables
+from certlake.streaming import sink
 
 LATEST_COLUMNS = [
     "UPRN",
@@ -34,6 +36,8 @@ LATEST_SCHEMA = (
     "CURRENT_ENERGY_RATING string, CURRENT_ENERGY_EFFICIENCY int"
 )
 _LEDGER = "_batches"
+#: So many appended batches are folded into a snapshot.
+COMPACT_AFTER = 20
 
 
 def keyed_certificates(certificates: DataFrame) -> DataFrame:
@@ -58,7 +62,7 @@ def merged_batches(spark: SparkSession, table_path: str) -> set[str]:
     """Ids of the batches already merged into the table.
 
     The ledger is a folder with one small marker file per merged batch,
-    holding the version that merge produced; listing it starts no job.
+    holding the number it was appended under; listing it starts no job.
     """
     fs, folder = _ledger(spark, table_path)
     if not fs.exists(folder):
@@ -66,11 +70,11 @@ def merged_batches(spark: SparkSession, table_path: str) -> set[str]:
     return {unquote(status.getPath().getName()) for status in fs.listStatus(folder)}
 
 
-def _record(spark: SparkSession, table_path: str, batch_id: str, version: int) -> None:
+def _record(spark: SparkSession, table_path: str, batch_id: str, number: int) -> None:
     fs, folder = _ledger(spark, table_path)
     jvm = spark.sparkContext._jvm
     out = fs.create(jvm.org.apache.hadoop.fs.Path(folder, quote(batch_id, safe="")), False)
-    out.write(bytearray(f"version {version}\n".encode("utf-8")))
+    out.write(bytearray(f"batch {number}\n".encode("utf-8")))
     out.close()
 
 
@@ -78,23 +82,26 @@ def merge_batch(spark: SparkSession, table_path: str, batch_id: str, certificate
     """Merge one batch of raw certificates; False when it was merged before."""
     if batch_id in merged_batches(spark, table_path):
         return False
-    incoming = keyed_certificates(certificates)
-    if stage.current_version(spark, table_path) is None:
-        combined = incoming
-    else:
-        combined = stage.read_stage(spark, table_path).unionByName(incoming)
-    version = stage.write_stage(newest_per_home(combined), table_path, info=batch_id)
-    _record(spark, table_path, batch_id, version)
+    _, folded = sink.snapshot_through(spark, table_path)
+    appended = [sink.batch_number(f) for f in sink.committed_batches(spark, table_path, after=folded)]
+    number = max([folded, *appended]) + 1
+    sink.batch_writer(table_path, lambda batch: newest_per_home(keyed_certificates(batch)))(certificates, number)
+    _record(spark, table_path, batch_id, number)
+    if len(appended) + 1 >= COMPACT_AFTER:
+        sink.compact(spark, table_path, LATEST_SCHEMA, newest_per_home)
     return True
 
 
+def read_latest(spark: SparkSession, table_path: str) -> DataFrame:
+    """The table: the newest certificate per home over all merged batches."""
+    return newest_per_home(sink.read_batches(spark, table_path, LATEST_SCHEMA))
+
+
 def merge_all(spark: SparkSession, table_path: str, batches: Iterable[tuple[str, DataFrame]]) -> DataFrame:
     """Merge the batches in order, skipping merged ones; return the table."""
     for batch_id, certificates in batches:
         merge_batch(spark, table_path, batch_id, certificates)
-    if stage.current_version(spark, table_path) is None:
-        return spark.createDataFrame([], LATEST_SCHEMA)
-    return stage.read_stage(spark, table_path)
+    return read_latest(spark, table_path)
 
 
 def yearly_batches(
@@ -105,13 +112,14 @@ def yearly_batches(
 
     With ``landing``, the kept columns are first written once, partitioned
     by year, so each batch reads only its own partition instead of
-    filtering the whole register.  Only the list of years is gathered on
-    the driver.
+    filtering the whole register; a copy that is there already is used.
+    Only the list of years is gathered on the driver.
     """
     year = F.year("LODGEMENT_DATE")
     source = certificates.select(*LATEST_COLUMNS)
     if landing:
-        stage.write_stage(source.withColumn("_year", year), landing, partition_by=["_year"])
+        if stage.current_version(certificates.sparkSession, landing) is None:
+            stage.write_stage(source.withColumn("_year", year), landing, partition_by=["_year"])
         source = stage.read_stage(certificates.sparkSession, landing)
         year = F.col("_year")
     years = sorted(
@@ -123,8 +131,12 @@ def yearly_batches(
 
 
 def upsert_latest_domestic(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the newest-certificate table from yearly lodgement batches."""
-    work = scratch_dir(spark, "latest-domestic")
+    """Build the newest-certificate table from yearly lodgement batches.
+
+    The table belongs to the register's present files: a call after a stop
+    merges only the batches that are still missing.
+    """
+    work = f"{stage_dir(spark)}/latest-domestic/{tables.table_version(spark, source_dir, tables.DOMESTIC)}"
     certificates = tables.read_table(spark, source_dir, tables.DOMESTIC)
     batches = yearly_batches(certificates, landing=f"{work}/batches")
     return merge_all(spark, f"{work}/table", batches)

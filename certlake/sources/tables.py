@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 DOMESTIC = "domestic_certs"
@@ -10,6 +12,7 @@ NONDOMESTIC = "nondom_certs"
 SCOT_NONDOMESTIC = "scot_nondom_certs"
 DISPLAY = "display_certs"
 RECOMMENDATIONS = "domestic_recommendations"
+CLEAN_VOCABULARY = "clean_vocabulary"
 SURVEY = "home_survey_certs"
 LOCATIONS = "uprn_locations"
 VOCABULARY = "field_vocabulary"
@@ -28,3 +31,19 @@ def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
     return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
+
+
+def table_version(spark: SparkSession, root: str, name: str) -> str:
+    """A short name for the table's present files (a listing, no job).
+
+    It changes when a file is added, replaced or removed, so work kept under
+    it belongs to exactly this input.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        file = files.next()
+        found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:16]

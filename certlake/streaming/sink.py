@@ -83,6 +83,11 @@ def committed_batches(spark: SparkSession, path: str, after: int = -1) -> list[s
     return chosen
 
 
+def batch_number(folder: str) -> int:
+    """The batch id in the path of one of its attempts."""
+    return int(folder.rstrip("/").split(f"{BATCH_COLUMN}=")[1].split("/")[0])
+
+
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The snapshot (if any) and every newer batch, with ``batch_id``."""
     version, last = snapshot_through(spark, path)
@@ -111,7 +116,7 @@ def compact(spark: SparkSession, path: str, schema: str, merge: Callable[[DataFr
     newer = committed_batches(spark, path, after=last)
     if not newer:
         return None
-    through = max(int(f.rstrip("/").split(f"{BATCH_COLUMN}=")[1].split("/")[0]) for f in newer)
+    through = max(map(batch_number, newer))
     merged = merge(read_batches(spark, path, schema).drop(BATCH_COLUMN)).withColumn(
         BATCH_COLUMN, F.lit(through).cast("int")
     )

@@ -157,3 +157,14 @@ def test_small_dictionary_is_broadcast(spark):
     assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
     got = {r["k"]: (r["A"], r["B"]) for r in out.collect()}
     assert got[0] == ("x0", "y0") and got[1] == ("x1", None) and got[2] == (None, "y0")
+
+
+def test_allowed_fuels_are_not_reported_after_cleaning(spark):
+    """Cleaning rewords some allowed fuels; only the made-up one is unknown."""
+    allowed = ["electricity (not community)", "LPG (not community)", "bottled LPG"]
+    vocabulary = spark.createDataFrame([("main_fuel", fuel) for fuel in allowed], "field string, value string")
+    raw = spark.createDataFrame([(fuel,) for fuel in [*allowed, "moonlight"]], "MAIN_HEATING_FUEL string")
+    dictionary = cleaning.text_dictionary(raw, [cleaning.FUEL_TEXT], None)
+    cleaned = cleaning.apply_dictionary(raw, dictionary, ["MAIN_HEATING_FUEL"])
+    report = cleaning.unknown_fuels(cleaned, vocabulary, None).collect()
+    assert [(r["value"], r["rows"]) for r in report] == [("moonlight", 1)]

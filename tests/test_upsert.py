@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 import tempfile
 
 from certlake.plans import upsert
 from certlake.sources import tables
+from certlake.streaming import sink
 from tests.compare import assert_same, rows_of
 
 
@@ -37,3 +39,32 @@ def test_restart_resumes_and_remerge_changes_nothing(spark, odd_dir):
     before = sorted(rows_of(result), key=str)
     assert upsert.merge_batch(spark, path, batches[5][0], batches[5][1]) is False
     assert sorted(rows_of(upsert.merge_all(spark, path, batches)), key=str) == before
+
+
+def test_a_batch_is_appended_and_later_folded(spark, monkeypatch):
+    """Made-up homes: a batch writes its own rows only, until a snapshot is due."""
+    monkeypatch.setattr(upsert, "COMPACT_AFTER", 3)
+    schema = "UPRN string, LMK_KEY long, INSPECTION_DATE date, LODGEMENT_DATE date, CURRENT_ENERGY_RATING string, CURRENT_ENERGY_EFFICIENCY int"
+    day = dt.date(2020, 1, 1)
+    path = _fresh("append-")
+    first = [(str(i), i, day, day, "C", 70) for i in range(50)]
+    upsert.merge_batch(spark, path, "first", spark.createDataFrame(first, schema))
+    upsert.merge_batch(spark, path, "second", spark.createDataFrame([("7", 99, day, day, "A", 95)], schema))
+    appended = sink.committed_batches(spark, path)
+    assert [spark.read.parquet(f).count() for f in sorted(appended)] == [50, 1]
+    assert sink.snapshot_through(spark, path) == (None, -1)
+    upsert.merge_batch(spark, path, "third", spark.createDataFrame([("8", 1, None, day, "G", 5)], schema))
+    assert sink.snapshot_through(spark, path) == (1, 2)
+    upsert.merge_batch(spark, path, "fourth", spark.createDataFrame([("9", 100, day, day, "B", 85)], schema))
+    got = {r["UPRN"]: r["LMK_KEY"] for r in upsert.read_latest(spark, path).collect()}
+    assert got == {i: i for i in range(50)} | {7: 99, 9: 100}
+
+
+def test_a_second_call_merges_only_what_is_missing(spark, odd_dir, monkeypatch):
+    first = sorted(rows_of(upsert.upsert_latest_domestic(spark, odd_dir)), key=str)
+
+    def refuse(*_):
+        raise AssertionError("a merged batch was written again")
+
+    monkeypatch.setattr(sink, "batch_writer", refuse)
+    assert sorted(rows_of(upsert.upsert_latest_domestic(spark, odd_dir)), key=str) == first
