@@ -8,7 +8,8 @@ whole windows and compared again, which gives the maximal repeats.
 
 Hashes of runs travel packed, some bytes each, dealt into buckets by hash.
 One bucket has to fit a task's memory, so ``spark.sql.shuffle.partitions``
-should grow with the corpus.  A run of one repeated word is sent once.
+should grow with the corpus.  Of a stretch of one repeated word, whose runs
+are all equal, only the first run and the first block are sent.
 """
 
 from __future__ import annotations
@@ -160,6 +161,14 @@ def _constant(hashes: np.ndarray, inside: np.ndarray) -> np.ndarray:
     return same
 
 
+def _first_blocks(firsts: np.ndarray, same: np.ndarray) -> np.ndarray:
+    """Runs that are blocks of their text, without further ones in a stretch of equal runs."""
+    at = np.arange(len(same))
+    stretch = np.maximum.accumulate(np.where(same, 0, at))
+    place = at - np.repeat(firsts[:-1], np.diff(firsts))[: len(same)]
+    return (place % BLOCK == 0) & (at - stretch < BLOCK)
+
+
 def _pack_runs(buckets: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(buckets, np.uint32)
@@ -169,7 +178,8 @@ def _pack_runs(buckets: int):
                 found = words(texts.slice(at, to - at))
                 inside = within(found.firsts, BLOCK)
                 runs = windows(found.hashes, BLOCK)
-                spots = np.flatnonzero(inside & ~_constant(runs, inside))
+                same = _constant(runs, inside)
+                spots = np.flatnonzero(inside & (~same | _first_blocks(found.firsts, same)))
                 packer.add(batch.column(0).slice(at, to - at).to_numpy(), found.firsts, runs[spots], spots)
                 if packer.words > CHUNK_WORDS:
                     yield from packer.rows()

@@ -182,6 +182,15 @@ def test_repeated_passages(docs, rows):
     assert all(unchanged[d] == t for d, t, *_ in rows if d in unchanged)
 
 
+def test_one_repeated_word_at_any_position(spark):
+    """Neither the stretches nor the passage that ends in one start at a multiple of 25."""
+    shared = [*passage(20, 20), *["b"] * 30]
+    texts = [["x", *["a"] * 60], ["y", "z", *["a"] * 60], [*passage(21, 3), *shared, "end"], [*passage(22, 4), *shared], ["c"] * 49, ["v", *["c"] * 49]]
+    docs = spark.createDataFrame([(i, " ".join(t), None, None) for i, t in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: r.n_removed for r in repeats.without_repeats(docs).collect()}
+    assert found == {0: 0, 1: 60, 2: 0, 3: 50, 4: 0, 5: 0}
+
+
 def test_language_model(docs, rows):
     tokens = {d: [*WORD.findall(lowered(t)), "\n"] for d, t, *_ in rows}
     counts = Counter(w for d, t in tokens.items() if d % 2 for w in t)
