@@ -6,10 +6,10 @@ the context occurs: each doubling of its count has weights of its own.  They
 are learned by expectation maximisation on held-out counts: every training
 token is judged by the counts without itself.
 
-The 65,535 commonest words are contexts of their own; all others share one.
-Everything else is counted over all training tokens.  Tokens travel as packed
-64-bit numbers (word hash and context), dealt into buckets by word, so each
-bucket knows all counts of its words and scores their tokens in all texts.
+Every word is a context of its own.  Texts are numbered once, in chunks of
+some million tokens.  A chunk asks for the counts of its different words and
+pairs, as packed 64-bit keys dealt into buckets, and scores its texts with the
+replies.  So a frequent word costs a bucket one entry for each chunk.
 ``spark.sql.shuffle.partitions`` sets the number of buckets; a bucket has to
 fit a task's memory.
 """
@@ -26,51 +26,47 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certlake.llm.stored import stored
-from certlake.llm.texts import slices, utf8, words
+from certlake.llm.texts import mix, slices, utf8, words
 from certlake.sources.tables import read_table
 
-CONTEXTS = 65_535
 CHUNK_TOKENS = 2_500_000
 #: Hash of the token that ends every text, and precedes it.
 END = np.uint64(0x9E3779B97F4A7C15)
-CONTEXT_MASK = np.uint64(0xFFFF)
+#: Set in the keys of words, and not in those of pairs.
+WORD_BIT = np.uint64(1)
 #: Stands for a null doc_id on the way.
 NO_ID = -(1 << 63)
 LEVELS = 64
 STEPS = 60
 
-TOKEN_SCHEMA = "bucket int, tokens binary, steps binary, chunk long, doc_ids binary, train binary, firsts binary"
-SUMS = {"n_tokens": np.int64, "n_known": np.int64, "base_score": np.float64, "score": np.float64}
-SUMS_SCHEMA = f"chunk long, doc_ids binary, {', '.join(f'{name} binary' for name in SUMS)}"
+TEXTS_SCHEMA = "chunk long, doc_ids binary, train binary, firsts binary, words binary, tokens binary"
+KEYS_SCHEMA = "bucket int, chunk long, keys binary, counts binary"
+COUNTS_SCHEMA = "chunk long, bucket int, counts binary, n_tokens long, n_words long"
 SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass
 class Model:
-    """What scoring needs besides the counts of a bucket's own words."""
+    """What scoring needs besides the counts."""
 
-    hashes: np.ndarray  # of the contexts, sorted
-    counts: np.ndarray  # of the contexts, and of all others together
     n_tokens: int
     n_words: int
-    weights: np.ndarray | None = None  # by level of the context's count: bigram, word, uniform
-
-    def contexts(self, tokens: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return np.full(len(tokens), CONTEXTS)
-        at = np.minimum(np.searchsorted(self.hashes, tokens), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == tokens, at, CONTEXTS)
-
-    def count(self, contexts: np.ndarray) -> np.ndarray:
-        return self.counts[np.minimum(contexts, len(self.counts) - 1)]
+    weights: np.ndarray  # by level of the context's count: bigram, word, uniform
 
 
 def _level(counts: np.ndarray) -> np.ndarray:
     return np.frexp(counts.astype(np.float64))[1]
 
 
-def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.uint16 if buckets < 1 << 16 else np.uint32)
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers from 0 in as few bytes each as the largest needs, after that width."""
+    kind = np.min_scalar_type(int(numbers.max(initial=0)))
+    return bytes([kind.itemsize]) + numbers.astype(kind).tobytes()
+
+
+def _unpack(packed: pa.Scalar) -> np.ndarray:
+    data = memoryview(packed.as_buffer()).cast("B")
+    return np.frombuffer(data, f"u{data[0]}", offset=1)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -96,45 +92,14 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray
         yield [np.concatenate(x) for x in zip(*(h[0] for h in held), strict=True)], np.concatenate([h[1] for h in held]), np.concatenate([*(h[2] for h in held), [n]])
 
 
-def _dealt(buckets: np.ndarray, n: int) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(buckets, kind="stable")
-    cuts = np.searchsorted(buckets[order], np.arange(n + 1))
-    for bucket in np.flatnonzero(np.diff(cuts)).tolist():
-        yield bucket, order[cuts[bucket] : cuts[bucket + 1]]
-
-
-def _binary(table: pa.Table, name: str, kind: type) -> np.ndarray:
-    return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
-
-
-def count_words(train: DataFrame, buckets: int) -> Model:
-    """Count all training tokens; ``train`` has the column text."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tokens, _ in _chunks(batches):
-            found, counts = np.unique(tokens, return_counts=True)
-            rows = [(b, found[i].tobytes(), counts[i].astype(np.int64).tobytes()) for b, i in _dealt(_bucket(found, buckets), buckets)]
-            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)], names=["bucket", "hashes", "counts"])
-
-    def merge(table: pa.Table) -> pa.Table:
-        found, which = np.unique(_binary(table, "hashes", np.uint64), return_inverse=True)
-        counts = np.bincount(which, _binary(table, "counts", np.int64)).astype(np.int64)
-        top = np.argsort(-counts, kind="stable")[: CONTEXTS // buckets]
-        return pa.table({"hash": np.append(np.int64(0), found[top].view(np.int64)), "n": [int(counts.sum()), *counts[top].tolist()], "n_words": [len(found)] + [0] * len(top)})
-
-    found = train.select("text").mapInArrow(count, "bucket int, hashes binary, counts binary").groupBy("bucket").applyInArrow(merge, "hash long, n long, n_words long")
-    rows = stored(found, "word-counts").toPandas()  # at most CONTEXTS words, and a row for each bucket
-    total, top = rows[rows["n_words"] > 0], rows[rows["n_words"] == 0]
-    hashes, counts = top["hash"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
-    order, n = np.argsort(hashes), int(total["n"].sum())
-    return Model(hashes[order], np.append(counts[order], n - counts.sum()), n, int(total["n_words"].sum()))
-
-
-def _with_contexts(tokens: np.ndarray, model: Model) -> np.ndarray:
-    """Word hash (its first 48 bits) and context of each token in one number."""
-    known = model.contexts(tokens).astype(np.uint64)
-    end = model.contexts(np.array([END])).astype(np.uint64)
-    return tokens & ~CONTEXT_MASK | np.concatenate([end, known[:-1]])
+def number_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chunks of texts (text, doc_id, train) with their tokens as numbers of the chunk's words."""
+    chunk = TaskContext.get().partitionId() << 33
+    for (doc_ids, train), tokens, firsts in _chunks(batches):
+        found, numbers = np.unique(tokens, return_inverse=True)
+        row = [doc_ids.astype(np.int64).tobytes(), _pack(train), _pack(firsts), found.tobytes(), _pack(numbers)]
+        yield pa.RecordBatch.from_arrays([pa.array([chunk], pa.int64()), *(pa.array([x], pa.binary()) for x in row)], names=["chunk", "doc_ids", "train", "firsts", "words", "tokens"])
+        chunk += 1
 
 
 def _starts(keys: np.ndarray) -> np.ndarray:
@@ -143,40 +108,122 @@ def _starts(keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def learn_weights(train: DataFrame, model: Model, buckets: int) -> np.ndarray:
+class Chunk:
+    """A row of numbered texts: its different words and pairs, and their keys."""
+
+    def __init__(self, texts: pa.Table | pa.RecordBatch, row: int = 0):
+        self.doc_ids = np.frombuffer(texts["doc_ids"][row].as_buffer(), np.int64)
+        self.lengths = np.diff(_unpack(texts["firsts"][row]).astype(np.int64))
+        self.train = _unpack(texts["train"][row])
+        words, tokens = np.frombuffer(texts["words"][row].as_buffer(), np.uint64), _unpack(texts["tokens"][row])
+        # The last text's end precedes the first text like any other.
+        pairs = np.roll(tokens, 1).astype(np.uint64)
+        pairs <<= np.uint64(32)
+        pairs |= tokens
+        #: Tokens by pair, and where each pair starts there.
+        self.by_pair = np.argsort(pairs).astype(np.uint32)
+        pairs = pairs[self.by_pair]
+        self.starts = _starts(pairs)
+        pairs = pairs[self.starts]
+        self.context, self.word = (pairs >> np.uint64(32)).astype(np.uint32), pairs.astype(np.uint32)
+        self.n_words = len(words)
+        keys = np.concatenate([words | WORD_BIT, mix(words[self.context] * np.uint64(0xD6E8FEB86659FD93) + words[self.word]) & ~WORD_BIT])
+        self.order = np.argsort(keys)
+        self.keys = keys[self.order]
+
+    def trained(self) -> np.ndarray:
+        """How often each word, and then each pair, occurs in the chunk's training texts."""
+        pairs = np.add.reduceat(np.repeat(self.train, self.lengths)[self.by_pair], self.starts, dtype=np.int64)
+        return np.concatenate([np.bincount(self.word, pairs, self.n_words).astype(np.int64), pairs])
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Add up the values of each text's pairs."""
+        owner = np.repeat(np.arange(len(self.lengths), dtype=np.uint32), self.lengths)[self.by_pair]
+        return np.bincount(owner, np.repeat(values, np.diff(self.starts, append=len(owner))), len(self.lengths))
+
+    def counts(self, replies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Training counts of each pair, its word and its context over all chunks."""
+        found = np.empty(len(self.keys), np.int64)
+        # Buckets are ranges of keys.
+        found[self.order] = np.concatenate([_unpack(replies["counts"][i]) for i in np.argsort(replies["bucket"].to_numpy()).tolist()])
+        return found[self.n_words :], found[self.word], found[self.context]
+
+
+def count_keys(texts: DataFrame, buckets: int) -> DataFrame:
+    """For each chunk and bucket, the training counts of the chunk's keys there.
+
+    One row of each bucket also has its numbers of training tokens and words.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                chunk = Chunk(batch, row)
+                trained = chunk.trained()[chunk.order]
+                cuts = np.searchsorted((chunk.keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
+                full = np.flatnonzero(np.diff(cuts)).tolist()
+                columns = [
+                    pa.array(full, pa.int32()),
+                    pa.array([batch["chunk"][row].as_py()] * len(full), pa.int64()),
+                    pa.array([chunk.keys[cuts[b] : cuts[b + 1]].tobytes() for b in full], pa.binary()),
+                    pa.array([_pack(trained[cuts[b] : cuts[b + 1]]) for b in full], pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=["bucket", "chunk", "keys", "counts"])
+
+    def merge(table: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["keys"]]
+        found, which = np.unique(np.concatenate(keys), return_inverse=True)
+        counts = np.bincount(which, np.concatenate([_unpack(x) for x in table["counts"]])).astype(np.int64)
+        words = counts[found & WORD_BIT == WORD_BIT]
+        replies = np.split(counts[which], np.cumsum([len(x) for x in keys])[:-1])
+        others = [0] * (len(keys) - 1)
+        return pa.table(
+            {
+                "chunk": table["chunk"],
+                "bucket": table["bucket"],
+                "counts": pa.array([_pack(x) for x in replies], pa.binary()),
+                "n_tokens": pa.array([int(words.sum()), *others], pa.int64()),
+                "n_words": pa.array([int((words > 0).sum()), *others], pa.int64()),
+            }
+        )
+
+    return texts.mapInArrow(deal, KEYS_SCHEMA).groupBy("bucket").applyInArrow(merge, COUNTS_SCHEMA)
+
+
+def _with_counts(texts: DataFrame, counts: DataFrame, use, schema: str) -> DataFrame:
+    """Apply ``use`` to each chunk of texts and the counts of its keys."""
+    return texts.groupBy("chunk").cogroup(counts.select("chunk", "bucket", "counts").groupBy("chunk")).applyInArrow(use, schema)
+
+
+def learn_weights(texts: DataFrame, counts: DataFrame, n_tokens: int, n_words: int) -> np.ndarray:
     """Mixture weights for each level of context frequency."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tokens, _ in _chunks(batches):
-            keys = _with_contexts(tokens, model)
-            rows = [(b, keys[i].tobytes()) for b, i in _dealt(_bucket(tokens, buckets), buckets)]
-            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], names=["bucket", "tokens"])
-
-    def tally(table: pa.Table) -> pa.Table:
-        """Tokens by level and by both estimates without the token, in quarter powers of two."""
-        keys = np.sort(_binary(table, "tokens", np.uint64))
-        first = _starts(keys)
-        pairs, n_pair = keys[first], np.diff(np.append(first, len(keys)))
-        word = _starts(pairs >> np.uint64(16))
-        n_word = np.repeat(np.add.reduceat(n_pair, word), np.diff(np.append(word, len(pairs))))
-        context = model.count((pairs & CONTEXT_MASK).astype(np.int64))
+    def tally(texts: pa.Table, replies: pa.Table) -> pa.Table:
+        """Tokens by level and by both estimates, all without the token, in quarter powers of two."""
+        chunk = Chunk(texts)
+        times = chunk.trained()[chunk.n_words :]
+        n_pair, n_word, context = (x[times > 0] for x in chunk.counts(replies))
         with np.errstate(divide="ignore", invalid="ignore"):
-            logs = [np.where(a > 1, np.round(4 * np.log2((a - 1) / (b - 1))), -999).astype(np.int64) for a, b in ((n_pair, context), (n_word, np.full(len(pairs), model.n_tokens)))]
-        cell = (_level(context).astype(np.int64) * 1000 - logs[0]) * 1000 - logs[1]
+            logs = [np.where(a > 1, np.round(4 * np.log2((a - 1) / (b - 1))), -999).astype(np.int64) for a, b in ((n_pair, context), (n_word, np.full(len(n_word), n_tokens)))]
+        cell = (_level(context - 1).astype(np.int64) * 1000 - logs[0]) * 1000 - logs[1]
         cells, which = np.unique(cell, return_inverse=True)
-        return pa.table({"cell": cells, "n": np.bincount(which, n_pair).astype(np.int64)})
+        return pa.table({"cell": cells, "n": np.bincount(which, times[times > 0], len(cells)).astype(np.int64)})
 
-    found = train.select("text").mapInArrow(pack, "bucket int, tokens binary").groupBy("bucket").applyInArrow(tally, "cell long, n long")
+    found = _with_counts(texts, counts, tally, "cell long, n long")
     cells = stored(found.groupBy("cell").agg(F.sum("n").alias("n")), "held-out-counts").toPandas()  # as many as the grid has at most
     cell, n = cells["cell"].to_numpy(np.int64), cells["n"].to_numpy(np.float64)
     level, pair, word = cell // 1_000_000, cell // 1000 % 1000, cell % 1000
-    estimates = np.stack([np.where(pair == 999, 0, 2.0 ** (-pair / 4)), np.where(word == 999, 0, 2.0 ** (-word / 4)), np.full(len(cell), 1 / (model.n_words + 1))], axis=1)
+    estimates = np.stack([np.where(pair == 999, 0, 2.0 ** (-pair / 4)), np.where(word == 999, 0, 2.0 ** (-word / 4)), np.full(len(cell), 1 / (n_words + 1))], axis=1)
     weights = np.full((LEVELS + 1, 3), 1 / 3)
     for _ in range(STEPS):
         share = weights[level] * estimates
         share *= (n / share.sum(axis=1))[:, None]
         total = np.stack([np.bincount(level, share[:, i], LEVELS + 1) for i in range(3)], axis=1)
         weights = (total + 1e-3) / (total + 1e-3).sum(axis=1, keepdims=True)
+    # A context that was never seen has no bigrams.
+    weights[0] = [0, *weights[0, 1:] / weights[0, 1:].sum()]
+    for empty in np.setdiff1d(np.arange(1, LEVELS + 1), level).tolist():
+        weights[empty] = weights[empty - 1]
     return weights
 
 
@@ -189,66 +236,24 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     text is empty and has only its end.  Repeated rows count and score each;
     without training rows every token has the same probability.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    learned = docs.where(train)
-    model = count_words(learned, buckets)
-    model.weights = learn_weights(learned, model, buckets) if model.n_tokens else np.tile([0.0, 0.0, 1.0], (LEVELS + 1, 1))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = TaskContext.get().partitionId() << 33
-        for (doc_ids, trained), tokens, firsts in _chunks(batches):
-            keys = _with_contexts(tokens, model)
-            head = [chunk, doc_ids.astype(np.int64).tobytes(), trained.astype(np.uint8).tobytes(), firsts.astype(np.uint32).tobytes()]
-            chunk += 1
-            rows = []
-            for bucket, which in _dealt(_bucket(tokens, buckets), buckets):
-                steps = np.diff(which, prepend=0)
-                rows.append((bucket, keys[which].tobytes(), steps.astype(np.uint16 if steps.max() < 1 << 16 else np.uint32).tobytes(), *head))
-            kinds = {"bucket": pa.int32(), "tokens": pa.binary(), "steps": pa.binary(), "chunk": pa.int64(), "doc_ids": pa.binary(), "train": pa.binary(), "firsts": pa.binary()}
-            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds.values(), strict=True)], names=list(kinds))
-
-    def score(table: pa.Table) -> pa.Table:
-        owners, cuts = [], [0]
-        for tokens, steps, firsts in zip(table["tokens"], table["steps"], table["firsts"], strict=True):
-            tokens, steps, firsts = (x.as_buffer() for x in (tokens, steps, firsts))
-            spots = np.cumsum(np.frombuffer(steps, np.uint16 if 4 * len(steps) == len(tokens) else np.uint32), dtype=np.int64)
-            firsts = np.frombuffer(firsts, np.uint32)
-            owners.append(np.searchsorted(firsts, spots, "right") - 1 + cuts[-1])
-            cuts.append(cuts[-1] + len(firsts) - 1)
-        owner = np.concatenate(owners)
-        trained = _binary(table, "train", np.uint8)
-        keys = _binary(table, "tokens", np.uint64)
-        order = np.argsort(keys)
-        keys, owner = keys[order], owner[order]
-        first = _starts(keys)
-        n_pair = np.add.reduceat(trained[owner].astype(np.int64), first)
-        pairs = keys[first]
-        word = _starts(pairs >> np.uint64(16))
-        n_word = np.repeat(np.add.reduceat(n_pair, word), np.diff(np.append(word, len(pairs))))
-        context = model.count((pairs & CONTEXT_MASK).astype(np.int64))
+    known = F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("doc_id")
+    numbered = docs.select("text", known, F.coalesce(train, F.lit(False)).cast("int").alias("train")).mapInArrow(number_texts, TEXTS_SCHEMA)
+    texts = stored(numbered, "numbered-texts")
+    counts = stored(count_keys(texts, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "counts")
+    n_tokens, n_words = (x or 0 for x in counts.agg(F.sum("n_tokens"), F.sum("n_words")).first())
+    model = Model(n_tokens, n_words, learn_weights(texts, counts, n_tokens, n_words) if n_tokens else np.tile([0.0, 0.0, 1.0], (LEVELS + 1, 1)))
+
+    def score(texts: pa.Table, replies: pa.Table) -> pa.Table:
+        chunk = Chunk(texts)
+        n_pair, n_word, context = chunk.counts(replies)
         mixed = model.weights[_level(context)]
         likely = mixed[:, 0] * n_pair / np.maximum(context, 1) + mixed[:, 1] * n_word / max(model.n_tokens, 1) + mixed[:, 2] / (model.n_words + 1)
         base = np.log10((n_word + 1) / (model.n_tokens + model.n_words + 1))
-        times = np.diff(np.append(first, len(keys)))
-        found = {"n_tokens": np.bincount(owner, minlength=cuts[-1])}
-        for name, x in (("n_known", n_word > 0), ("base_score", base), ("score", np.log10(likely))):
-            found[name] = np.bincount(owner, np.repeat(x, times), cuts[-1]).astype(SUMS[name])
-        packed = {name: pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary()) for name, x in found.items()}
-        return pa.table({"chunk": table["chunk"], "doc_ids": table["doc_ids"], **packed})
-
-    def add_up(table: pa.Table) -> pa.Table:
-        """Sums of a chunk's documents over all buckets."""
-        sums = {name: np.sum([np.frombuffer(x.as_buffer(), kind) for x in table[name]], axis=0) for name, kind in SUMS.items()}
-        return pa.table({"doc_id": np.frombuffer(table["doc_ids"][0].as_buffer(), np.int64), **sums})
+        known, base, full = (chunk.sums(x) for x in (n_word > 0, base, np.log10(likely)))
+        return pa.table({"doc_id": chunk.doc_ids, "n_tokens": chunk.lengths, "n_known": known.astype(np.int64), "base_score": base, "score": full})
 
-    known = F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("doc_id")
-    packed = docs.select("text", known, F.coalesce(train, F.lit(False)).cast("int").alias("train")).mapInArrow(pack, TOKEN_SCHEMA)
-    return (
-        packed.groupBy("bucket")
-        .applyInArrow(score, SUMS_SCHEMA)
-        .groupBy("chunk")
-        .applyInArrow(add_up, SCORE_SCHEMA)
-        .select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    return _with_counts(texts, counts, score, SCORE_SCHEMA).select(
+        F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
 
 

@@ -205,6 +205,14 @@ def test_language_model(docs, rows):
     assert sum(r.score for r in found if r.doc_id % 2) > sum(r.base_score for r in found if r.doc_id % 2)
 
 
+def test_every_word_is_a_context(spark):
+    """Each of many rare words tells the next one, so a further copy is nearly certain."""
+    text = " ".join(f"w{i}" for i in range(150_000))
+    docs = spark.createDataFrame([(i, text, None, None) for i in range(4)], SCHEMA)
+    found = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") < 3).collect()}
+    assert found[3].score / found[3].n_tokens > -0.01
+
+
 def test_search_is_exact(spark):
     rng = np.random.default_rng(4)
     vectors = rng.integers(-20, 20, (700, 6)).astype(float)
