@@ -213,6 +213,16 @@ def test_every_word_is_a_context(spark):
     assert found[3].score / found[3].n_tokens > -0.01
 
 
+def test_frequent_words_cost_an_entry_a_chunk(spark):
+    """However often "of" occurs, a chunk has two words and three pairs with its ends."""
+    docs = spark.range(40).select(F.repeat(F.lit("of "), 20_000).alias("text"), F.col("id").alias("doc_id"), F.lit(1).alias("train")).coalesce(2)
+    counts = language_model.count_keys(docs.mapInArrow(language_model.number_texts, language_model.TEXTS_SCHEMA), 8).collect()
+    entries = defaultdict(int)
+    for row in counts:
+        entries[row.chunk] += (len(row.counts) - 1) // row.counts[0]
+    assert set(entries.values()) == {5} and sum(r.n_tokens for r in counts) == 40 * 20_001
+
+
 def test_search_is_exact(spark):
     rng = np.random.default_rng(4)
     vectors = rng.integers(-20, 20, (700, 6)).astype(float)
