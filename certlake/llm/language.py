@@ -6,7 +6,7 @@ into chunks, every chunk is compressed with each dictionary, and the language
 with the fewest bytes over the whole text wins.  Cutting matters: in one long
 stream a text would soon be coded from its own past, whatever the dictionary.
 
-A close call is decided on short overlapping pieces, whose sizes tell more
+A close call is decided on short pieces that leave no gaps, whose sizes tell more
 about a short or repetitive text.  A text is rejected when it has no letter or
 when the best two languages stay too close to tell apart.
 """
@@ -91,7 +91,7 @@ class Identifier:
             size = -(-len(data) // -(-len(data) // CHUNK_BYTES))
             best[row], gaps[row] = self._compare([data[i : i + size] for i in range(0, len(data), size)])
             if gaps[row] <= margin:
-                step = max(1, len(data) // PIECES)
+                step = min(PIECE_BYTES, max(1, len(data) // PIECES))
                 best[row], gaps[row] = self._compare([data[i : i + PIECE_BYTES] for i in range(0, len(data), step)])
         return best, gaps
 

@@ -117,6 +117,13 @@ def test_languages(spark):
     assert {r.lang_pred for r in language.identify(docs, {}).collect()} == {"und"}
 
 
+def test_close_calls_read_long_texts_whole():
+    read, own = [], language.Identifier({"xx": b"some words", "yy": b"some words"})
+    own.coders = [lambda x: read.append(len(x)) or b"tie"] * 2
+    own.predict(pa.array(["word " * 2000]), language.MARGIN)
+    assert sum(read) == 2 * 10_000 + 2 * 10_000
+
+
 @pytest.mark.parametrize("n", [1, 2, 97, 1000])
 def test_permutation_is_complete(spark, n):
     places = [r[0] for r in spark.range(n).select(sharding.permuted(F.col("id"), n, seed=5)).collect()]
