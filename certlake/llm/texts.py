@@ -128,6 +128,45 @@ def words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(data, hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
+def _long_text(data: np.ndarray) -> Iterator[np.ndarray]:
+    """A text in pieces of about ``SLICE_BYTES`` that end between words."""
+    at = 0
+    while at < len(data):
+        to = at
+        while to < len(data):
+            near, to = to, min(to + SLICE_BYTES, len(data))
+            gaps = np.flatnonzero(_SPACE[data[near:to]])
+            if len(gaps) and to < len(data):
+                to = near + int(gaps[-1]) + 1
+                break
+        yield data[at:to]
+        at = to
+
+
+def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of ``texts``, and each text's first (and the end).
+
+    The same as ``words`` finds, in memory that a very long text only raises by
+    its hashes.
+    """
+    hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for at, to in slices(texts):
+        part = texts.slice(at, to - at)
+        data, _ = raw_bytes(part)
+        if len(data) <= SLICE_BYTES:
+            found = words(part, lower)
+            hashes.append(found.hashes)
+            counts.append(found.counts)
+            continue
+        pieces = [
+            words(pa.Array.from_buffers(pa.large_string(), 1, [None, pa.py_buffer(np.array([0, len(piece)], np.int64)), pa.py_buffer(np.ascontiguousarray(piece))]), lower).hashes
+            for piece in _long_text(data)
+        ]
+        hashes += pieces
+        counts.append(np.array([sum(map(len, pieces))]))
+    return np.concatenate(hashes), np.cumsum(np.concatenate(counts))
+
+
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` consecutive word hashes, over text borders too."""
     if len(hashes) < size:
