@@ -161,8 +161,11 @@ def prove_records(leaves: DataFrame, height: int = BLOCK_LEVELS) -> DataFrame:
     groups = stored(number_in_order(leaves.select("group").distinct(), ["group"], name="tree"), "groups")
     with_tree = leaves.join(groups, leaves["group"].eqNullSafe(groups["group"])).select("doc_id", "digest", "changed", "tree")
     placed = number_in_order(with_tree, ["doc_id", "digest"], within=["tree"])
-    totals = placed.groupBy("tree").agg(F.count(F.lit(1)).alias("total"))
-    bands, subroots = _grow(_blocks(placed.join(totals, "tree"), height, "doc_id", "changed"), height)
+    # A row for each block, so that the leaves of a large group aren't dealt by group.
+    block = F.explode(F.sequence(F.lit(0).cast("long"), F.shiftright(F.col("total") - 1, height)))
+    totals = placed.groupBy("tree").agg(F.count(F.lit(1)).alias("total")).withColumn("block", block)
+    placed = placed.withColumn("block", F.shiftright("position", height)).join(totals, ["tree", "block"])
+    bands, subroots = _grow(_blocks(placed, height, "doc_id", "changed"), height)
 
     # The groups' roots are the leaves of one more tree.
     top = subroots.select(F.lit(0).cast("long").alias("tree"), F.lit(groups.count()).cast("long").alias("total"), F.col("tree").alias("position"), "digest")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certlake.llm.stored import stored
-from certlake.llm.texts import mix, slices, utf8, windows, within, words
+from certlake.llm.texts import mix, slices, utf8, windows, within, word_hashes
 from certlake.operators.graph import connected_keys
 from certlake.sources.tables import read_table
 
@@ -65,14 +65,14 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     A text with fewer words than a shingle has them all as one; a text without
     words has none.
     """
-    found = words(texts, lower=True)
-    counts, rows = found.counts, np.repeat(np.arange(len(texts)), found.counts)
-    inside = within(found.firsts, size)
-    hashes, owner = [windows(found.hashes, size)[inside]], [rows[: len(inside)][inside]]
+    found, begins = word_hashes(texts, lower=True)
+    counts = np.diff(begins)
+    rows, inside = np.repeat(np.arange(len(texts)), counts), within(begins, size)
+    hashes, owner = [windows(found, size)[inside]], [rows[: len(inside)][inside]]
     for few in range(1, size):
         short = np.flatnonzero(counts == few)
         if len(short):
-            hashes.append(mix(windows(found.hashes, few)[found.firsts[short]] + np.uint64(few)))
+            hashes.append(mix(windows(found, few)[begins[short]] + np.uint64(few)))
             owner.append(short)
     # Sorted by text, then hash, as single numbers; a slice has fewer than 2**14 texts.
     bits = np.uint64(14)

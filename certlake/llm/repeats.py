@@ -25,12 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certlake.llm.stored import stored
-from certlake.llm.texts import slices, utf8, windows, within, words
+from certlake.llm.texts import slices, utf8, windows, within, word_hashes
 from certlake.sources.tables import read_table
 
 WINDOW = 50
 BLOCK = WINDOW // 2
-CHUNK_WORDS = 2_500_000
+#: Words whose runs a task gathers before it hands them on.
+CHUNK_WORDS = 500_000
 
 PACKED_SCHEMA = "bucket int, chunk long, doc_ids binary, firsts binary, hashes binary, steps binary"
 PLACES_SCHEMA = "chunk long, doc_ids binary, places binary"
@@ -175,12 +176,12 @@ def _pack_runs(buckets: int):
         for batch in batches:
             texts = utf8(batch.column(1))
             for at, to in slices(texts):
-                found = words(texts.slice(at, to - at))
-                inside = within(found.firsts, BLOCK)
-                runs = windows(found.hashes, BLOCK)
+                found, firsts = word_hashes(texts.slice(at, to - at))
+                inside = within(firsts, BLOCK)
+                runs = windows(found, BLOCK)
                 same = _constant(runs, inside)
-                spots = np.flatnonzero(inside & (~same | _first_blocks(found.firsts, same)))
-                packer.add(batch.column(0).slice(at, to - at).to_numpy(), found.firsts, runs[spots], spots)
+                spots = np.flatnonzero(inside & (~same | _first_blocks(firsts, same)))
+                packer.add(batch.column(0).slice(at, to - at).to_numpy(), firsts, runs[spots], spots)
                 if packer.words > CHUNK_WORDS:
                     yield from packer.rows()
         yield from packer.rows()
@@ -194,21 +195,21 @@ def _pack_windows(buckets: int):
         for batch in batches:
             texts = utf8(batch.column(1))
             for at, to in slices(texts):
-                found = words(texts.slice(at, to - at))
-                inside = within(found.firsts, BLOCK)
-                runs = windows(found.hashes, BLOCK)
+                found, firsts = word_hashes(texts.slice(at, to - at))
+                inside = within(firsts, BLOCK)
+                runs = windows(found, BLOCK)
                 hits = batch.column(2).slice(at, to - at)
                 owner = np.repeat(np.arange(to - at), hits.value_lengths().to_numpy())
                 marked = np.zeros(len(runs) + 1, dtype=bool)
-                marked[found.firsts[owner] + hits.flatten().to_numpy()] = True
+                marked[firsts[owner] + hits.flatten().to_numpy()] = True
                 # What holds for the first run of a repeated word holds for all.
                 same = _constant(runs, inside)
                 marked = marked[np.maximum.accumulate(np.where(same, 0, np.arange(len(runs))))] if len(runs) else marked[:0]
                 before = np.concatenate([[0], np.cumsum(marked & inside)])
-                whole = within(found.firsts, WINDOW)
+                whole = within(firsts, WINDOW)
                 near = before[WINDOW - BLOCK + 1 :][: len(whole)] > before[: len(whole)]
                 spots = np.flatnonzero(whole & near)
-                packer.add(batch.column(0).slice(at, to - at).to_numpy(), found.firsts, windows(found.hashes, WINDOW)[spots], spots)
+                packer.add(batch.column(0).slice(at, to - at).to_numpy(), firsts, windows(found, WINDOW)[spots], spots)
                 if packer.words > CHUNK_WORDS:
                     yield from packer.rows()
         yield from packer.rows()
@@ -229,24 +230,35 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     return stored(_found(marked.mapInArrow(_pack_windows(buckets), PACKED_SCHEMA), _seen_before), "repeats")
 
 
-def without_repeats(docs: DataFrame, tidy: bool = False) -> DataFrame:
-    """``docs`` with repeated passages cut out of ``text``; adds n_words and n_removed.
+def _free_name(taken: list[str], name: str) -> str:
+    """``name``, or a longer one if a column is called that."""
+    while name in taken:
+        name += "_"
+    return name
+
+
+def without_repeats(docs: DataFrame, tidy: bool = False, counts: bool = True) -> DataFrame:
+    """``docs`` with repeated passages cut out of ``text``.
 
     A word goes if it lies in a window of 50 words that also starts in a
     document with a smaller doc_id.  What is left is joined by single spaces;
     a text that loses nothing stays as it is, or with ``tidy`` is joined too.
     Null texts have no words and stay null (``tidy``: empty); rows without
     doc_id lose nothing.  A doc_id that repeats stands for one text.  Other
-    columns stay.
+    columns stay.  With ``counts``, n_words and n_removed come behind them, in
+    place of columns that are called so.
     """
-    starts = repeated_windows(docs).groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("_starts"))
+    if counts:
+        docs = docs.drop("n_words", "n_removed")
     names = docs.columns
-    column = names.index("text")
-    schema = docs.select("*", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
+    column, own = names.index("text"), _free_name(names, "starts")
+    starts = repeated_windows(docs).groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias(own))
+    more = [F.lit(0).cast("long").alias(c) for c in ("n_words", "n_removed")] if counts else []
+    schema = docs.select("*", *more).schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept, counts, removed = [], [], []
+            kept, total, removed = [], [], []
             for text, spots in zip(batch.column(column), batch.column(len(names)), strict=True):
                 raw = text.as_buffer().to_pybytes() if text.is_valid else b""
                 found = raw.split()
@@ -258,17 +270,19 @@ def without_repeats(docs: DataFrame, tidy: bool = False) -> DataFrame:
                     np.add.at(cover, np.minimum(at + WINDOW, len(found)), -1)
                     stay = np.cumsum(cover[:-1]) == 0
                     gone = len(found) - int(stay.sum())
-                    counts.append(len(found))
+                    total.append(len(found))
                     found = list(compress(found, stay))
                 else:
-                    counts.append(len(found))
+                    total.append(len(found))
                 removed.append(gone)
                 kept.append(b" ".join(found) if gone or tidy else raw if text.is_valid else None)
             columns = [batch.column(i) for i in range(len(names))]
             columns[column] = pa.array(kept, pa.binary()).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64()), pa.array(removed, pa.int64())], names=schema.names)
+            if counts:
+                columns += [pa.array(total, pa.int64()), pa.array(removed, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return docs.join(starts, "doc_id", "left").select(*(docs[c] for c in names), "_starts").mapInArrow(cut, schema)
+    return docs.join(starts, "doc_id", "left").select(*(docs[c] for c in names), own).mapInArrow(cut, schema)
 
 
 def deduplicated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
