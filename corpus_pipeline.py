@@ -20,8 +20,11 @@ from certlake.sources.tables import read_table
 
 
 def identified(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told."""
-    return keep_identified(docs, learn_dictionaries(docs))
+    """Drop documents whose language can't be told, as known from those that name it."""
+    dictionaries = learn_dictionaries(docs)
+    if not dictionaries and not docs.isEmpty():
+        raise ValueError("no document has both a text and a language to learn from")
+    return keep_identified(docs, dictionaries)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -31,7 +34,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Cut passages of 50 words and more that an earlier document has."""
-    return without_repeats(docs).select(*docs.columns)
+    return without_repeats(docs, counts=False)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
