@@ -416,7 +416,7 @@ def _rules(spark: SparkSession, source_dir: str) -> DataFrame:
     return tables.read_table(spark, source_dir, tables.RULES)
 
 
-def _domestic_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+def domestic_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rules for domestic certificates, one order over all columns."""
     rules = tables.read_table(spark, source_dir, tables.DOMESTIC_RULES)
     return rules.select("field", F.col("rule_no").cast("int").alias("seq"), "kind", "from_text", "to_text")
@@ -470,16 +470,42 @@ def _report_unknown_texts(spark: SparkSession, source_dir: str, cleaned: DataFra
         stage.write_stage(unknown_values(cleaned, vocabulary, columns), f"{stage_dir(spark)}/reports/{name}_unknown_texts")
 
 
+#: Counts changes of what cleaning does; tables of another count aren't used again.
+CLEANING_VERSION = 1
+
+
+def _made_from(spark: SparkSession, source_dir: str, register: str) -> str:
+    """A note that names the files a clean domestic table depends on."""
+    names = [register, tables.LOCATIONS, tables.DOMESTIC_RULES]
+    return " ".join([f"cleaning={CLEANING_VERSION}", *(f"{n}={tables.table_version(spark, source_dir, n)}" for n in names)])
+
+
+def current_domestic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The clean E&W domestic table, cleaned anew only if its sources have changed."""
+    path = _clean_path(spark, "domestic")
+    if stage.version_info(spark, path) == _made_from(spark, source_dir, tables.DOMESTIC):
+        return stage.read_stage(spark, path)
+    return clean_domestic(spark, source_dir)
+
+
+def current_domestic_scotland(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The clean Scottish domestic table, cleaned anew only if its sources have changed."""
+    path = _clean_path(spark, "scot_domestic")
+    if stage.version_info(spark, path) == _made_from(spark, source_dir, tables.SCOT_DOMESTIC):
+        return stage.read_stage(spark, path)
+    return clean_domestic_scotland(spark, source_dir)
+
+
 def clean_domestic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean the E&W domestic register into the clean stage."""
     path = _clean_path(spark, "domestic")
     frame = clean_domestic_frame(
         tables.read_table(spark, source_dir, tables.DOMESTIC),
         tables.read_table(spark, source_dir, tables.LOCATIONS),
-        _domestic_rules(spark, source_dir),
+        domestic_rules(spark, source_dir),
         dictionary_path=path + "_dictionary",
     )
-    stored = stage.stage_and_reload(frame, path)
+    stored = stage.stage_and_reload(frame, path, info=_made_from(spark, source_dir, tables.DOMESTIC))
     _report_unknown_texts(spark, source_dir, stored, "domestic")
     return stored
 
@@ -490,11 +516,11 @@ def clean_domestic_scotland(spark: SparkSession, source_dir: str) -> DataFrame:
     frame = clean_domestic_frame(
         tables.read_table(spark, source_dir, tables.SCOT_DOMESTIC),
         tables.read_table(spark, source_dir, tables.LOCATIONS),
-        _domestic_rules(spark, source_dir),
+        domestic_rules(spark, source_dir),
         dictionary_path=path + "_dictionary",
         scottish=True,
     )
-    stored = stage.stage_and_reload(frame, path)
+    stored = stage.stage_and_reload(frame, path, info=_made_from(spark, source_dir, tables.SCOT_DOMESTIC))
     _report_unknown_texts(spark, source_dir, stored, "scot_domestic")
     return stored
 

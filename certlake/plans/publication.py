@@ -101,7 +101,8 @@ def gb_domestic_frame(ew_clean: DataFrame, scot_clean: DataFrame) -> DataFrame:
             "tenure": publish_tenure("tenure"),
             "age": age_band("age"),
             "area": F.bround("area", 0),
-            "fuel": publish_fuel("fuel"),
+            # Both wordings of a home without heating.
+            "fuel": F.replace(publish_fuel("fuel"), F.lit("no heating/hot-water system"), F.lit("none")),
             "heat_d": F.lower("heat_d"),
             "wind_d": publish_window_description("wind_d"),
             "water_d": F.lower("water_d"),
@@ -129,9 +130,13 @@ def _published_path(spark: SparkSession, name: str) -> str:
 
 
 def gb_domestic(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean both domestic registers and write the published GB table."""
+    """Write the published GB table from both clean domestic tables.
+
+    A register is cleaned only if its files, the locations or the rules have
+    changed since it was cleaned last.
+    """
     frame = gb_domestic_frame(
-        cleaning.clean_domestic(spark, source_dir), cleaning.clean_domestic_scotland(spark, source_dir)
+        cleaning.current_domestic(spark, source_dir), cleaning.current_domestic_scotland(spark, source_dir)
     )
     return stage.stage_and_reload(frame, _published_path(spark, "gb_domestic"))
 
@@ -219,7 +224,7 @@ def _gb_domestic_sql() -> str:
         elif name == "area":
             expr = "round_even(area, 0)"
         elif name == "fuel":
-            expr = f"trim({fuel}, ' ' || chr(9) || chr(13) || chr(10))"
+            expr = f"replace(trim({fuel}, ' ' || chr(9) || chr(13) || chr(10)), 'no heating/hot-water system', 'none')"
         elif name in ("heat_d", "water_d"):
             expr = f"lower({name})"
         elif name == "wind_d":

@@ -2,39 +2,39 @@
 lodgements and unknown categorical values, each run over the table's files
 until they are all processed.
 
-The working folder belongs to the table's present files.  A run after a stop
-takes up where the last one ended; when files were replaced, it starts afresh.
-Call the ``certlake.streaming.jobs`` functions with a fixed folder to follow a
-folder that more files arrive in.
+A run after a stop takes up where the last one ended, and a run after files were
+added reads only those.  When files were replaced or removed, it starts afresh.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from certlake.functions.keys import UPRN_KEY_SQL
 from certlake.operators import quality
 from certlake.session import stage_dir
-from certlake.sources import tables
+from certlake.sources import ledger, tables
 from certlake.streaming import jobs
 
 
-def _work_dir(spark: SparkSession, source_dir: str, job: str, *names: str) -> str:
-    versions = (tables.table_version(spark, source_dir, name) for name in names)
-    return "/".join([stage_dir(spark), "streams", job, *versions])
+def _work_dir(spark: SparkSession, source_dir: str, job: str, *versions: str) -> str:
+    base = "/".join([stage_dir(spark), "streams", job, hashlib.sha256(source_dir.encode()).hexdigest()[:16], *versions])
+    return ledger.work_folder(spark, base, source_dir, tables.DOMESTIC)[0]
 
 
 def stream_latest_certificate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Newest certificate per home, kept as the domestic register streams in."""
     return jobs.stream_newest_certificates(
-        spark, source_dir, _work_dir(spark, source_dir, "newest", tables.DOMESTIC), table=tables.DOMESTIC
+        spark, source_dir, _work_dir(spark, source_dir, "newest"), table=tables.DOMESTIC
     )
 
 
 def stream_daily_lodgements(spark: SparkSession, source_dir: str) -> DataFrame:
     """Certificates lodged per day, counted once each, as the register streams in."""
     return jobs.stream_daily_lodgements(
-        spark, source_dir, _work_dir(spark, source_dir, "daily", tables.DOMESTIC), table=tables.DOMESTIC
+        spark, source_dir, _work_dir(spark, source_dir, "daily"), table=tables.DOMESTIC
     )
 
 
@@ -44,7 +44,7 @@ def stream_unknown_values(spark: SparkSession, source_dir: str) -> DataFrame:
         spark,
         source_dir,
         tables.read_table(spark, source_dir, tables.VOCABULARY),
-        _work_dir(spark, source_dir, "unknown", tables.DOMESTIC, tables.VOCABULARY),
+        _work_dir(spark, source_dir, "unknown", tables.table_version(spark, source_dir, tables.VOCABULARY)),
         quality.DOMESTIC_VOCABULARY_COLUMNS,
         table=tables.DOMESTIC,
     )

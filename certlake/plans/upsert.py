@@ -11,6 +11,7 @@ in any order.  A table has one writer at a time.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable
 from urllib.parse import quote, unquote
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from certlake.functions.keys import UPRN_KEY_SQL, parse_uprn
 from certlake.operators.relational import latest_per_key
 from certlake.session import stage_dir
-from certlake.sources import stage, tables
+from certlake.sources import ledger, stage, tables
 from certlake.streaming import sink
 
 LATEST_COLUMNS = [
@@ -133,13 +134,20 @@ def yearly_batches(
 def upsert_latest_domestic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the newest-certificate table from yearly lodgement batches.
 
-    The table belongs to the register's present files: a call after a stop
-    merges only the batches that are still missing.
+    A call after a stop merges only the batches that are still missing, and a
+    call after files were added reads only those.  The table is built anew when a
+    file was replaced or removed.
     """
-    work = f"{stage_dir(spark)}/latest-domestic/{tables.table_version(spark, source_dir, tables.DOMESTIC)}"
-    certificates = tables.read_table(spark, source_dir, tables.DOMESTIC)
-    batches = yearly_batches(certificates, landing=f"{work}/batches")
-    return merge_all(spark, f"{work}/table", batches)
+    base = f"{stage_dir(spark)}/latest-domestic/{hashlib.sha256(source_dir.encode()).hexdigest()[:16]}"
+    work, deliveries = ledger.work_folder(spark, base, source_dir, tables.DOMESTIC)
+    table = f"{work}/table"
+    for number, files in enumerate(deliveries):
+        if f"{number}" not in merged_batches(spark, table):
+            batches = yearly_batches(ledger.read_files(spark, files), landing=f"{work}/batches-{number}")
+            for year, certificates in batches:
+                merge_batch(spark, table, f"{number}-{year}", certificates)
+            _record(spark, table, f"{number}", len(batches))
+    return read_latest(spark, table)
 
 
 # DuckDB SQL stating the table: one pass over the whole register.

@@ -102,6 +102,14 @@ def read_stage(spark: SparkSession, path: str, version: int | None = None) -> Da
     return spark.read.parquet(f"{path.rstrip('/')}/v{version:06d}")
 
 
+def version_info(spark: SparkSession, path: str) -> str | None:
+    """The note beside the current version, or None if there is none."""
+    version = current_version(spark, path)
+    note = f"{path.rstrip('/')}/v{version or 0:06d}.info"
+    fs, location = _fs(spark, note)
+    return spark.read.text(note, wholetext=True).first()[0] if version and fs.exists(location) else None
+
+
 def stage_and_reload(df: DataFrame, path: str, **kwargs) -> DataFrame:
     """Write ``df`` as a stage table and return the stored result.
 

@@ -33,17 +33,24 @@ def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
 
 
-def table_version(spark: SparkSession, root: str, name: str) -> str:
-    """A short name for the table's present files (a listing, no job).
-
-    It changes when a file is added, replaced or removed, so work kept under
-    it belongs to exactly this input.
-    """
+def table_files(spark: SparkSession, root: str, name: str) -> dict[str, str]:
+    """The table's data files: path, and length and time of the last change (a listing, no job)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
     files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
-    found = []
+    found = {}
     while files.hasNext():
         file = files.next()
-        found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:16]
+        if not file.getPath().getName().startswith(("_", ".")):
+            found[str(file.getPath())] = f"{file.getLen()} {file.getModificationTime()}"
+    return found
+
+
+def table_version(spark: SparkSession, root: str, name: str) -> str:
+    """A short name for the table's present files.
+
+    It changes when a file is added, replaced or removed, so work kept under
+    it belongs to exactly this input.
+    """
+    found = table_files(spark, root, name)
+    return hashlib.sha256("\n".join(f"{path} {state}" for path, state in sorted(found.items())).encode()).hexdigest()[:16]
