@@ -11,7 +11,7 @@ from certlake.operators.relational import drop_columns, union_registers
 from certlake.session import stage_dir
 from certlake.sources import stage, tables
 from certlake.sources.archive import ARCHIVE_COLUMN, MEMBER_COLUMN, read_zipped_csv
-from certlake.sources.csv import type_columns
+from certlake.sources.csv import read_text_csv, type_by_values, type_columns
 
 # Columns the domestic registers carry but the data products never use.
 DOMESTIC_UNUSED = ["CONSTITUENCY", "CONSTITUENCY_LABEL", "ADDRESS"]
@@ -173,6 +173,16 @@ def import_domestic_scotland_archives(spark: SparkSession, folder: str) -> DataF
     return stored
 
 
+def load_export(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """Load CSV files whose types nobody declared into the raw stage.
+
+    Returns the stored table and a report: column_name, type and filled, the number of
+    rows with a value.
+    """
+    typed, report = type_by_values(read_text_csv(spark, path, multiLine="true"))
+    return stage.stage_and_reload(typed, _raw_path(spark, f"{name}_export")), report
+
+
 # Declared types of the Scottish domestic exports; the rest stay text.
 SCOTTISH_TYPES: dict[str, str] = {
     "OSG_UPRN": "bigint",

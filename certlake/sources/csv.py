@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certlake.functions.convert import restrict_to_domain
@@ -83,3 +83,48 @@ def read_two_header_csv(spark: SparkSession, paths: Sequence[str], **options: st
             is_header = is_header & F.col(f"`{c}`").eqNullSafe(F.lit(c))
         frames.append(_null_text(raw.where(~is_header)))
     return union_registers(frames, allow_missing=True)
+
+
+#: What a value can be read as; a column's kinds are added up, one bit for each.
+BIGINT, DOUBLE, DATE, TIMESTAMP, TEXT = 1, 2, 4, 8, 16
+_DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+
+def _kind(value: Column) -> Column:
+    """The narrowest kind of a non-null text."""
+    fits = [
+        (F.rlike(value, F.lit(r"^-?[0-9]+\z")) & value.try_cast("bigint").isNotNull(), BIGINT),
+        (F.rlike(value, F.lit(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z")), DOUBLE),
+        (F.rlike(value, F.lit(rf"^{_DAY}\z")) & value.try_cast("date").isNotNull(), DATE),
+        (F.rlike(value, F.lit(rf"^{_DAY}[ T][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\.[0-9]+)?)?\z")) & value.try_cast("timestamp_ntz").isNotNull(), TIMESTAMP),
+    ]
+    found = F.lit(TEXT)
+    for fit, kind in reversed(fits):
+        found = F.when(fit, F.lit(kind)).otherwise(found)
+    return found
+
+
+def column_types(text: DataFrame) -> DataFrame:
+    """Each column's type by all of its values: (column_name, type, filled).
+
+    ``text`` is as ``read_text_csv`` gives it.  One pass adds up which kinds a column's
+    values have, so any split of the rows over files and tasks gives the same
+    types.  ``filled`` counts the rows with a value; a column without any is text.
+    """
+    facts = {c: (F.bit_or(F.when(F.col(f"`{c}`").isNotNull(), _kind(F.col(f"`{c}`")))), F.count(f"`{c}`")) for c in text.columns}
+    row = text.agg(*(F.struct(kinds.alias("kinds"), filled.alias("filled")).alias(c) for c, (kinds, filled) in facts.items()))
+    columns = row.select(F.inline(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`.kinds"), F.col(f"`{c}`.filled")) for c in text.columns))))
+    names = {"bigint": [BIGINT], "double": [DOUBLE, BIGINT | DOUBLE], "date": [DATE], "timestamp": [TIMESTAMP]}
+    kind = F.lit("string")
+    for name, kinds in names.items():
+        kind = F.when(F.col("kinds").isin(kinds), F.lit(name)).otherwise(kind)
+    return columns.select("column_name", kind.alias("type"), "filled")
+
+
+def type_by_values(text: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``text`` with the types that ``column_types`` finds, and that report."""
+    report = column_types(text)
+    rows = report.collect()  # one for each column
+    types = {r.column_name: "timestamp_ntz" if r.type == "timestamp" else r.type for r in rows if r.type != "string"}
+    found = text.sparkSession.createDataFrame(rows, report.schema)
+    return type_columns(text, types), found

@@ -21,6 +21,7 @@ TABLES = [
     "field_vocabulary",
     "text_rules",
     "cleaning_rules",
+    "clean_vocabulary",
     "home_survey_certs",
 ]
 

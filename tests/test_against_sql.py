@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from certlake.plans import analytics, classification, cleaning, columns, housing, imports, publication, welsh
+from certlake.plans import analytics, classification, cleaning, columns, history, housing, imports, networks, pages, publication, suggestions, welsh
 from tests.compare import assert_same
 
 CASES = {
@@ -40,6 +40,13 @@ CASES = {
 
 CASES.update(
     {
+        "heat_network_sites": (networks.heat_network_sites, networks.HEAT_SITES_SQL),
+        "off_gas_homes": (lambda spark, folder: networks.off_gas_homes(spark, folder).select("UPRN", "metres"), networks.OFF_GAS_DISTANCES_SQL),
+        "complete_homes": (history.complete_homes, history.COMPLETE_HOMES_SQL),
+        "stock_by_year": (history.stock_by_year, history.STOCK_BY_YEAR_SQL),
+        "advice_outcomes": (history.advice_outcomes, history.ADVICE_OUTCOMES_SQL),
+        "newest_first": (pages.newest_first, pages.NEWEST_FIRST_SQL),
+        "suggest_vocabulary": (suggestions.suggest_vocabulary, suggestions.NEAREST_VOCABULARY_SQL),
         "clean_nondomestic": (cleaning.clean_nondomestic, cleaning.NEWEST_LOCATED_NONDOMESTIC_SQL),
         "clean_nondomestic_scotland": (
             cleaning.clean_nondomestic_scotland,
