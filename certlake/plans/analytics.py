@@ -16,11 +16,10 @@ from certlake.functions.publish import publish_fuel
 from certlake.operators.relational import keep_located, latest_per_key
 from certlake.sources import tables
 
-# Relative standard deviation asked of the distinct-count sketch.  0.0066
-# gives 2^15 registers (standard error 0.57%), so the 2% bound holds at 3.5
-# standard deviations; 2^16 registers would double the sketch that every
-# task ships and merges for little gain.
-DISTINCT_RSD = 0.004
+# Registers of the distinct-count sketch, as a power of two.  2^16 have a standard
+# error of 0.4%, so the 2% bound holds at five of them; a sketch of few keys
+# stores just those.
+DISTINCT_REGISTER_BITS = 16
 # Accuracy of the quantile sketch: rank error at most 1/10000 of the group.
 QUANTILE_ACCURACY = 10_000
 
@@ -250,10 +249,10 @@ def operational_vs_asset_rating(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def approx_distinct_properties(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate distinct properties per register and lodgement year (HyperLogLog++)."""
+    """Approximate distinct properties per register and lodgement year (HyperLogLog)."""
     keys = register_keys(spark, source_dir, ["domestic", "nondomestic", "display"])
     return keys.groupBy("register", F.year("lodged").cast("int").alias("year")).agg(
-        F.approx_count_distinct("key", DISTINCT_RSD).alias("properties")
+        F.hll_sketch_estimate(F.hll_sketch_agg("key", DISTINCT_REGISTER_BITS)).alias("properties")
     )
 
 

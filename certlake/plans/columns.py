@@ -15,6 +15,7 @@ from certlake.functions.keys import UPRN_KEY_SQL, parse_uprn
 from certlake.functions.convert import truncate_to_int
 from certlake.functions.text import lighting_text, normalise_u_value, split_bilingual, standardise_text
 from certlake.operators import quality
+from certlake.operators.dictionary import map_distinct
 from certlake.operators.relational import (
     SCOTTISH_DOMESTIC_NAMES,
     align_report,
@@ -57,6 +58,15 @@ def standardise_text_values(spark: SparkSession, source_dir: str) -> DataFrame:
     return value_map(distinct_inputs([(dom, c) for c in cols]), standardise_text)
 
 
+def standardised_fuels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every non-domestic certificate with its heating fuel in standard wording.
+
+    The few different texts are standardised once each and joined back.
+    """
+    certificates = _read(spark, source_dir, tables.NONDOMESTIC).select("LMK_KEY", "MAIN_HEATING_FUEL")
+    return map_distinct(certificates, "MAIN_HEATING_FUEL", standardise_text, output="fuel")
+
+
 def normalise_u_value_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """U-value repair of lower-cased floor, wall and roof descriptions."""
     dom = _read(spark, source_dir, tables.DOMESTIC)

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from certlake.functions.convert import flags_to_boolean, null_markers, truncate_to_int
-from certlake.operators.quality import all_null_columns
 from certlake.operators.relational import drop_columns, union_registers
 from certlake.session import stage_dir
 from certlake.sources import stage, tables
@@ -126,8 +125,15 @@ def _raw_path(spark: SparkSession, name: str) -> str:
     return f"{stage_dir(spark)}/raw/{name}"
 
 
-def _report_empty_columns(spark: SparkSession, typed: DataFrame, name: str) -> None:
-    stage.write_stage(all_null_columns(typed), f"{stage_dir(spark)}/reports/{name}_empty_columns")
+def _store_and_report(spark: SparkSession, typed: DataFrame, name: str) -> DataFrame:
+    """Store a typed register; its empty columns, noticed while writing, go to a report."""
+    filled = Observation()
+    counted = typed.observe(filled, *(F.count(F.col(f"`{c}`")).alias(c) for c in typed.columns))
+    stored = stage.stage_and_reload(counted, _raw_path(spark, name))
+    # A task that runs again may count twice, but never makes an empty column look filled.
+    empty = [(c,) for c, n in filled.get.items() if n == 0]
+    stage.write_stage(spark.createDataFrame(empty, "column_name string"), f"{stage_dir(spark)}/reports/{name}_empty_columns")
+    return stored
 
 
 # Declared types of the E&W domestic extract's columns; the rest stay text.
@@ -158,19 +164,13 @@ def import_domestic_archives(spark: SparkSession, folder: str, member: str = r"(
     """Type the E&W domestic register straight from its zipped CSV extract."""
     text = read_zipped_csv(spark, folder, member).drop(ARCHIVE_COLUMN, MEMBER_COLUMN)
     typed = type_domestic(type_columns(text, DOMESTIC_TYPES))
-    stored = stage.stage_and_reload(typed, _raw_path(spark, "domestic"))
-    _report_empty_columns(spark, stored, "domestic")
-    return stored
+    return _store_and_report(spark, typed, "domestic")
 
 
 def import_domestic_scotland_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Stack and type the Scottish domestic files (title on line 1, header on line 2)."""
     text = read_zipped_csv(spark, folder, header_line=2).drop(MEMBER_COLUMN)
-    stored = stage.stage_and_reload(
-        type_domestic_scotland(text.withColumnRenamed(ARCHIVE_COLUMN, "source_file")), _raw_path(spark, "scot_domestic")
-    )
-    _report_empty_columns(spark, stored, "scot_domestic")
-    return stored
+    return _store_and_report(spark, type_domestic_scotland(text.withColumnRenamed(ARCHIVE_COLUMN, "source_file")), "scot_domestic")
 
 
 def load_export(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, DataFrame]:
@@ -208,17 +208,13 @@ def load_scottish_delivery(spark: SparkSession, folder: str) -> DataFrame:
 def import_domestic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type the E&W domestic register, store it raw, report empty columns."""
     typed = type_domestic(tables.read_table(spark, source_dir, tables.DOMESTIC))
-    stored = stage.stage_and_reload(typed, _raw_path(spark, "domestic"))
-    _report_empty_columns(spark, stored, "domestic")
-    return stored
+    return _store_and_report(spark, typed, "domestic")
 
 
 def import_domestic_scotland(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type the stacked Scottish domestic register and store it raw."""
     typed = type_domestic_scotland(tables.read_table(spark, source_dir, tables.SCOT_DOMESTIC))
-    stored = stage.stage_and_reload(typed, _raw_path(spark, "scot_domestic"))
-    _report_empty_columns(spark, stored, "scot_domestic")
-    return stored
+    return _store_and_report(spark, typed, "scot_domestic")
 
 
 def import_nondomestic(spark: SparkSession, source_dir: str) -> DataFrame:

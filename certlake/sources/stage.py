@@ -16,12 +16,15 @@ which works on HDFS and object stores alike and starts no Spark job.
 from __future__ import annotations
 
 import re
+import threading
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v(\d{6})$")
-_ATTEMPTS = 5
 _COMMITTED = "_SUCCESS"
+_CLAIMING = threading.Lock()
+_CLAIM = re.compile(r"^v(\d{6})\.claim$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -44,6 +47,29 @@ def _versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
     return sorted(found)
 
 
+def _claim_version(spark: SparkSession, path: str) -> int:
+    """Take the next free version number.
+
+    The file system creates a claim file for one writer only, so two writers never
+    share a folder.  The number of a writer that dies stays unused.  Threads
+    take turns, as a local file system isn't that strict.
+    """
+    fs, root = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    with _CLAIMING:
+        names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+        taken = [int(m.group(1)) for m in map(_CLAIM.match, names) if m] + [n for n, _ in _versions(spark, path)]
+        version = max(taken, default=0)
+        while True:
+            version += 1
+            try:
+                fs.create(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/v{version:06d}.claim"), False).close()
+                return version
+            except Py4JJavaError as error:
+                if "AlreadyExists" not in error.java_exception.getClass().getName():
+                    raise
+
+
 def current_version(spark: SparkSession, path: str) -> int | None:
     """Latest committed version number of the stage table, or None."""
     committed = [n for n, ok in _versions(spark, path) if ok]
@@ -66,24 +92,14 @@ def write_stage(
     ``file_format`` is ``parquet`` or ``csv`` (for tools that read text).
     """
     spark = df.sparkSession
-    for _ in range(_ATTEMPTS):
-        versions = _versions(spark, path)
-        version = versions[-1][0] + 1 if versions else 1
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        if file_format == "csv":
-            writer = writer.option("header", "true").option("escape", '"')
-        target = f"{path.rstrip('/')}/v{version:06d}"
-        try:
-            writer.format(file_format).save(target)
-            break
-        except Exception as exc:
-            # Another writer took this version number first: take the next.
-            if "PATH_ALREADY_EXISTS" not in str(exc) and "already exists" not in str(exc):
-                raise
-    else:
-        raise RuntimeError(f"could not claim a new version of {path}")
+    version = _claim_version(spark, path)
+    target = f"{path.rstrip('/')}/v{version:06d}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if file_format == "csv":
+        writer = writer.option("header", "true").option("escape", '"')
+    writer.format(file_format).save(target)
     if info:
         fs, _ = _fs(spark, path)
         jvm = spark.sparkContext._jvm

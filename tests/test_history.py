@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from certlake.plans import history, pages
+from certlake.plans import columns, history, pages
 from certlake.sources import csv
 
 SCHEMA = (
@@ -75,3 +75,10 @@ def test_types_follow_from_all_values(spark, tmp_path):
     }
     assert {r.whole for r in typed.collect()} == {1, -20, None, 9223372036854775807}
     assert {r.text for r in typed.collect()} == set(columns["text"])
+
+
+def test_fuels_are_standardised_once_and_joined_back(spark, tmp_path):
+    rows = [(1, "Grid Supplied Electricity & Gas"), (2, None), (3, "OIL"), (4, "OIL")]
+    spark.createDataFrame(rows, "LMK_KEY long, MAIN_HEATING_FUEL string").write.parquet(str(tmp_path / "nondom_certs.parquet"))
+    got = columns.standardised_fuels(spark, str(tmp_path)).collect()
+    assert sorted(tuple(r) for r in got) == [(1, rows[0][1], "grid supplied electric and gas"), (2, None, None), (3, "OIL", "oil"), (4, "OIL", "oil")]

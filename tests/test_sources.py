@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 import csv
 import os
 import tempfile
@@ -9,6 +10,9 @@ import zipfile
 
 from pyspark.sql import functions as F
 
+from certlake.operators.quality import all_null_columns
+from certlake.plans import imports
+from certlake.session import stage_dir
 from certlake.sources import archive, stage
 from certlake.sources import csv as csv_source
 from certlake.sources import tables
@@ -188,3 +192,21 @@ def test_scottish_import_from_archive(spark, small_dir):
     assert typed.where("source_file is null").count() == 0
     markers = typed.where("FLOOR_ENERGY_EFF in ('NO DATA!', 'N/A', 'N/A | N/A', 'N/A | N/A | N/A')").count()
     assert markers == 0
+
+
+def test_writers_at_the_same_time_get_a_version_each(spark):
+    path = _scratch("stage-writers-") + "/table"
+    with ThreadPoolExecutor(6) as pool:
+        versions = list(pool.map(lambda n: stage.write_stage(spark.range(n), path), range(1, 7)))
+    assert sorted(versions) == [1, 2, 3, 4, 5, 6]
+    assert [stage.read_stage(spark, path, v).count() for v in versions] == [1, 2, 3, 4, 5, 6]
+
+
+def test_empty_columns_are_noticed_while_writing(spark, odd_dir):
+    imports.import_domestic(spark, odd_dir)
+    stored = stage.read_stage(spark, f"{stage_dir(spark)}/raw/domestic")
+    report = stage.read_stage(spark, f"{stage_dir(spark)}/reports/domestic_empty_columns")
+    assert sorted(report.collect()) == sorted(all_null_columns(stored).collect())
+    typed = imports.type_domestic(spark.createDataFrame([(1, None), (2, None)], "LMK_KEY long, COUNTY string"))
+    imports._store_and_report(spark, typed, "made_up")
+    assert [tuple(r) for r in stage.read_stage(spark, f"{stage_dir(spark)}/reports/made_up_empty_columns").collect()] == [("COUNTY",)]
