@@ -197,6 +197,12 @@ def _meet_hubs(members: DataFrame, turn: int) -> DataFrame:
     return pairs.select("a", F.col("id").alias("b"), "main", "label").distinct()
 
 
+def _sets_of(sets: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
+    """Those full ``sets`` that some rows name; few are moved if few are named."""
+    named = rows.select(F.explode(F.array(*columns)).alias("id")).distinct()
+    return sets.join(stored(named, "named"), "id", "left_semi")
+
+
 def _segments(table: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
     """Each block of a bucket: its rows, and which come as visitors and as hosts."""
     table = table.sort_by([(c, "ascending") for c in ("family", "i", "j", "id")]).combine_chunks()
@@ -269,7 +275,7 @@ def _meet_all(members: DataFrame, labels: DataFrame, facts: DataFrame, sets: Dat
     guests = rows.where("visits").select("family", F.col("own").alias("i"), F.col("other").alias("j"), "id", "label", "visits")
     rows = hosts.unionByName(guests).withColumn("bucket", F.pmod(F.xxhash64("family", "i", "j"), F.lit(buckets)).cast("int"))
     possible = stored(rows.join(facts, "id").groupBy("bucket").applyInArrow(_possible, BLOCK_SCHEMA), "possible")
-    return stored(possible.join(sets, "id").groupBy("bucket").applyInArrow(_linked, "a long, b long"), "links")
+    return stored(possible.join(_sets_of(sets, possible, "id"), "id").groupBy("bucket").applyInArrow(_linked, "a long, b long"), "links")
 
 
 def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
@@ -300,8 +306,9 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     for turn in range(HUBS):
         pairs = _meet_hubs(members.join(labels, "id"), turn)
         left, right = (facts.select(F.col("id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("registers").alias(f"r_{x}")) for x in "ab")
-        likely = pairs.join(left, "a").join(right, "b").select(*PAIR, "n_a", "n_b", "r_a", "r_b").mapInArrow(_likely, PAIR_SCHEMA)
-        left, right = (sets.select(F.col("id").alias(x), F.col("hashes").alias(f"h_{x}")) for x in "ab")
+        likely = stored(pairs.join(left, "a").join(right, "b").select(*PAIR, "n_a", "n_b", "r_a", "r_b").mapInArrow(_likely, PAIR_SCHEMA), "likely")
+        full = _sets_of(sets, likely, "a", "b")
+        left, right = (full.select(F.col("id").alias(x), F.col("hashes").alias(f"h_{x}")) for x in "ab")
         found = stored(likely.join(left, "a").join(right, "b").select(*PAIR, "h_a", "h_b").mapInArrow(_similar, PAIR_SCHEMA), "links")
         links = links.union(found.select("a", "b"))
         # Equal labels mean connected; that different ones don't is found out at the end.
