@@ -55,7 +55,8 @@ def _fuel(v):
     v = v.lower()
     for a, b in FUEL_STEPS:
         v = v.replace(a, b)
-    return v.strip(" \t\r\n")
+    # A home without heating has one wording, whatever its certificate said.
+    return v.strip(" \t\r\n").replace("no heating/hot-water system", "none")
 
 
 def _solar(v):
