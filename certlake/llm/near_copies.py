@@ -3,8 +3,8 @@
 A document is the set of its different shingles of some words.  Each set keeps 128
 registers: the smallest hash of a bucket as its leading-zero count and ten
 bits behind them.  An empty bucket borrows from another in a fixed order, so
-short texts compare like long ones.  Documents that agree on all three
-registers of one of 42 bands are candidates; an estimate from all registers,
+short texts compare like long ones.  Documents that agree on all four
+registers of one of 32 bands are candidates; an estimate from all registers,
 corrected for chance collisions, sorts most false ones out, and the full sets
 decide.  A pair at the threshold is missed with a probability of about one in
 a million.
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from certlake.llm.stored import stored
+from certlake.llm.stored import discard, stored
 from certlake.llm.texts import mix, slices, utf8, windows, within, word_hashes
 from certlake.operators.graph import connected_keys
 from certlake.sources.tables import read_table
@@ -34,12 +34,16 @@ SIMILAR_PERCENT = 80
 BUCKET_BITS = 7
 REGISTERS = 1 << BUCKET_BITS
 MANTISSA_BITS = 10
-BAND_ROWS = 3
+BAND_ROWS = 4
 BANDS = REGISTERS // BAND_ROWS
 HUBS = 3
 #: Standard errors that an estimate may lie below the threshold.
 SLACK = 5
 
+#: Up to so many ids go to all executors, so that the texts and sets they name
+#: needn't be shuffled to be found; that takes an executor some 100 MB.
+SENT_IDS = 4_000_000
+
 #: Documents of a family that are compared with as many others at a time.
 FAMILY_BLOCK = 4_096
 
@@ -197,10 +201,14 @@ def _meet_hubs(members: DataFrame, turn: int) -> DataFrame:
     return pairs.select("a", F.col("id").alias("b"), "main", "label").distinct()
 
 
+def _named(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` whose id is in the stored table ``ids``."""
+    return rows.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "id", "left_semi")
+
+
 def _sets_of(sets: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
     """Those full ``sets`` that some rows name; few are moved if few are named."""
-    named = rows.select(F.explode(F.array(*columns)).alias("id")).distinct()
-    return sets.join(stored(named, "named"), "id", "left_semi")
+    return _named(sets, stored(rows.select(F.explode(F.array(*columns)).alias("id")).distinct(), "named"))
 
 
 def _segments(table: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
@@ -294,12 +302,17 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     banded = stored(leaders.select(F.col("doc_id").alias("id"), F.explode("bands").alias("band")), "bands")
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     members = stored(banded.join(stored(shared, "shared"), "band"), "members")
+    discard(banded)
 
     ids = stored(members.select("id").distinct(), "candidates")
-    texts = docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("id"), "left_semi")
-    sets = stored(texts.mapInArrow(_full_sets(size), "id long, hashes binary"), "sets").dropDuplicates(["id"])
-    facts = stored(sketches.join(ids, F.col("doc_id") == F.col("id"), "left_semi").select(F.col("doc_id").alias("id"), "n_shingles", "registers").dropDuplicates(["id"]), "registers")
-    sets = stored(sets, "sets")
+    facts = stored(_named(sketches.select(F.col("doc_id").alias("id"), "n_shingles", "registers"), ids).dropDuplicates(["id"]), "registers")
+    every = stored(sketches.select("doc_id", "n_shingles", "set_a", "set_b"), "documents")
+    discard(sketches)
+    texts = _named(docs.select(F.col("doc_id").alias("id"), "text"), ids)
+    sets = stored(texts.mapInArrow(_full_sets(size), "id long, hashes binary"), "sets")
+    if not sets.groupBy("id").count().where("count > 1").isEmpty():
+        repeated, sets = sets, stored(sets.dropDuplicates(["id"]), "sets")
+        discard(repeated)
 
     labels = ids.withColumn("label", F.col("id"))
     links = ids.select(F.col("id").alias("a"), F.col("id").alias("b"))
@@ -315,14 +328,14 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
         joined = found.groupBy("label").agg(F.min("main").alias("main"))
         labels = stored(labels.join(joined, "label", "left").select("id", F.coalesce("main", "label").alias("label")), "labels")
     links = links.union(_meet_all(members.join(labels, "id"), labels, facts, sets))
+    discard(members, facts, sets)
     edges = links.select(F.explode(F.array("a", "b")).alias("id"), F.col("a").alias("via"))
     labels = connected_keys(edges, "id", "via").withColumnRenamed("group_id", "label")
 
     classes = stored(classes.join(labels, "id", "left").select("set_a", "set_b", F.coalesce("label", "id").alias("label")), "classes")
     component = F.coalesce("label", "doc_id")
     return (
-        sketches.select("doc_id", "n_shingles", "set_a", "set_b")
-        .join(classes, ["set_a", "set_b"], "left")
+        every.join(classes, ["set_a", "set_b"], "left")
         .select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
     )
 
