@@ -19,6 +19,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from certlake.llm.stored import discard, stored
 from certlake.llm.subwords import Pieces, SubwordEncoder, encoder, gather, split
 from certlake.llm.texts import slices, utf8
 from certlake.session import scratch_dir
@@ -167,15 +168,31 @@ def word_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int) -> list[str]:
+    """The most frequent words of the stored table ``counts`` (word, n), at most ``most``.
+
+    Words of one frequency are taken together or not at all.  The driver sees
+    how many words have each frequency, and then only the words taken.
+    """
+    room, least = most, None
+    for row in counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).toLocalIterator():
+        room -= row.words
+        if room < 0:
+            break
+        least = row.n
+    return [] if least is None else sorted(row.word for row in counts.where(F.col("n") >= least).select("word").collect())
+
+
 def build_lexicon(docs: DataFrame, tokenizer: str, most: int = LEXICON_WORDS) -> str:
     """Compile the most frequent words of ``docs``; returns the shipped file's name.
 
-    At most ``most`` words come to the driver; ties go to the earlier word.
+    At most ``most`` words come to the driver.
     """
     spark = docs.sparkSession
-    top = word_counts(docs, tokenizer).where("word <> ''").orderBy(F.desc("n"), "word").limit(most).collect()
+    counts = stored(word_counts(docs, tokenizer).where("word <> ''"), "words")
+    words = frequent_words(counts, most)
+    discard(counts)
     own = encoder(tokenizer)
-    words = sorted(row.word for row in top)
     data = compile_words(words, {w: own.merge(w) for w in words})
     folder = scratch_dir(spark, "lexicon")
     name = f"{folder.rpartition('/')[2]}.bin"  # Spark ships a file name only once

@@ -93,6 +93,12 @@ def test_lexicon_numbers_words():
     assert found.numbers(codes, np.append(0, ends[:-1]), ends).tolist() == [*range(len(words)), -1, -1, -1]
 
 
+@pytest.mark.parametrize(("most", "expected"), [(0, []), (2, ["of"]), (3, ["and", "of", "the"]), (9, ["and", "hut", "of", "the"])])
+def test_frequent_words_come_by_whole_frequencies(spark, most, expected):
+    counts = spark.createDataFrame([("the", 3), ("of", 5), ("and", 3), ("hut", 1)], "word string, n long")
+    assert lexicon.frequent_words(counts, most) == expected
+
+
 def test_word_codec(docs, rows):
     path = vocabulary("word_bpe_49k.json")
     found = {r.doc_id: r for r in lexicon.digests(docs, path, lexicon.build_lexicon(docs, path, most=50)).collect()}
