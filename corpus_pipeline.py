@@ -15,7 +15,7 @@ from certlake.llm.language import keep_identified, learn_dictionaries
 from certlake.llm.near_copies import one_of_each
 from certlake.llm.packing import pack_documents
 from certlake.llm.repeats import without_repeats
-from certlake.llm.stored import stored
+from certlake.llm.stored import discard, stored
 from certlake.sources.tables import read_table
 
 
@@ -51,8 +51,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a table folder."""
-    docs = read_table(spark, source_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, source_dir), "stage")
+    """Apply all stages to the documents of a table folder.
+
+    A stage's result is deleted once the next one is stored.
+    """
+    (_, first), *others = STAGES
+    docs = stored(first(spark, read_table(spark, source_dir, "documents"), source_dir), "stage")
+    for _, stage in others:
+        before, docs = docs, stored(stage(spark, docs, source_dir), "stage")
+        discard(before)
     return docs
