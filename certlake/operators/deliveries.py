@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -14,13 +14,24 @@ def compare_deliveries(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     row changed.  Null equals null and differs from any value; a column that
     one delivery lacks is null there.  Rows that repeat a key are copies and
     count once; rows without a key are left out.
+
+    Text travels as its 64-bit hash, so that wide certificates aren't shuffled
+    whole; two different texts pass for equal once in 10^19 comparisons.
     """
     columns = sorted({*old.columns, *new.columns} - {key})
+    types = [dict(old.dtypes), dict(new.dtypes)]
+    text = {c for c in columns if {t[c] for t in types if c in t} == {"string"}}
+    same_key = Window.partitionBy(key).orderBy(key)
+
+    def short(column: str) -> Column:
+        value = F.col(f"`{column}`")
+        return F.when(value.isNotNull(), F.xxhash64(value)) if column in text else value
 
     def packed(delivery: DataFrame, name: str) -> DataFrame:
-        values = [(F.col(f"`{c}`") if c in delivery.columns else F.lit(None)).alias(f"c{i}") for i, c in enumerate(columns)]
-        once = delivery.where(F.col(key).isNotNull()).dropDuplicates([key])
-        return once.select(key, F.struct(F.lit(True).alias("here"), *values).alias(name))
+        values = [(short(c) if c in delivery.columns else F.lit(None)).alias(f"c{i}") for i, c in enumerate(columns)]
+        rows = delivery.where(F.col(key).isNotNull()).select(key, F.struct(F.lit(True).alias("here"), *values).alias(name))
+        # The join needs this order as well, so rows are sorted once, after the shuffle.
+        return rows.withColumn("_copy", F.lag(F.lit(True)).over(same_key)).where("_copy is null").drop("_copy")
 
     both = packed(old, "_old").join(packed(new, "_new"), key, "full")
     differs = [

@@ -39,3 +39,12 @@ def test_empty_deliveries(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert _compared(empty, empty) == {}
     assert _compared(empty, spark.createDataFrame([(1, "York", 1.0, "A")], SCHEMA)) == {1: ("added", [])}
+
+
+def test_long_texts_are_not_shuffled_whole(spark):
+    old = spark.range(2000).selectExpr("id", "concat_ws(' ', transform(sequence(1, 40), i -> hex(hash(id, i)))) as note")
+    new = old.selectExpr("id", "if(id = 5, concat(note, ' '), note) as note")
+    compared = compare_deliveries(old, new, "id")
+    plan = compared._jdf.queryExecution().optimizedPlan().toString()
+    assert "xxhash64" in plan and "Aggregate" not in plan
+    assert [tuple(r) for r in compared.collect()] == [(5, "changed", ["note"])]
