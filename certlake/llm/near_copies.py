@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from certlake.llm.stored import discard, stored
+from certlake.llm.stored import discard, sent, stored
 from certlake.llm.texts import mix, slices, utf8, windows, within, word_hashes
 from certlake.operators.graph import connected_keys
 from certlake.sources.tables import read_table
@@ -40,10 +40,6 @@ HUBS = 3
 #: Standard errors that an estimate may lie below the threshold.
 SLACK = 5
 
-#: Up to so many ids go to all executors, so that the texts and sets they name
-#: needn't be shuffled to be found; that takes an executor some 100 MB.
-SENT_IDS = 4_000_000
-
 #: Documents of a family that are compared with as many others at a time.
 FAMILY_BLOCK = 4_096
 
@@ -203,7 +199,7 @@ def _meet_hubs(members: DataFrame, turn: int) -> DataFrame:
 
 def _named(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """``rows`` whose id is in the stored table ``ids``."""
-    return rows.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "id", "left_semi")
+    return rows.join(sent(ids), "id", "left_semi")
 
 
 def _sets_of(sets: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:

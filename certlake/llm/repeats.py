@@ -1,15 +1,15 @@
 """Remove passages that repeat an earlier document, word for word.
 
-A passage counts when ``WINDOW`` words repeat.  Any window contains a whole
-block of 25 words of the earlier document, counted from its start.  So the
-blocks of all documents, which don't overlap, form the index, and every
-rolling run of 25 words probes it.  Around the hits, runs are extended to
-whole windows and compared again, which gives the maximal repeats.
+A passage counts when ``WINDOW`` words repeat.  Of the runs of 25 words in a
+window, the one with the smallest hash is its anchor.  Equal windows have equal
+anchors wherever they stand, and neighbouring windows mostly share theirs, so
+one run in fourteen has to be compared.  Around anchors that several documents
+have, whole windows are compared, which gives the maximal repeats.
 
-Hashes of runs travel packed, some bytes each, dealt into buckets by hash.
+Hashes of runs travel packed, many in a row, dealt into buckets by hash.
 One bucket has to fit a task's memory, so ``spark.sql.shuffle.partitions``
 should grow with the corpus.  Of a stretch of one repeated word, whose runs
-are all equal, only the first run and the first block are sent.
+are all equal, only the first run is sent.
 """
 
 from __future__ import annotations
@@ -24,16 +24,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from certlake.llm.stored import stored
+from certlake.llm.stored import discard, sent, stored
 from certlake.llm.texts import slices, utf8, windows, within, word_hashes
 from certlake.sources.tables import read_table
 
 WINDOW = 50
 BLOCK = WINDOW // 2
-#: Words whose runs a task gathers before it hands them on.
-CHUNK_WORDS = 500_000
+#: Runs that a task gathers before it hands them on.
+CHUNK_RUNS = 500_000
 
-PACKED_SCHEMA = "bucket int, chunk long, doc_ids binary, firsts binary, hashes binary, steps binary"
+PACKED_SCHEMA = "bucket int, chunk long, hashes binary, doc_ids binary, places binary"
 PLACES_SCHEMA = "chunk long, doc_ids binary, places binary"
 HITS_SCHEMA = "doc_id long, starts array<int>"
 
@@ -41,70 +41,47 @@ HITS_SCHEMA = "doc_id long, starts array<int>"
 class Packer:
     """Gathers the runs of some documents and deals them into buckets."""
 
-    def __init__(self, buckets: int, kind: type):
-        self.buckets, self.kind = buckets, kind
+    def __init__(self, buckets: int):
+        self.buckets = buckets
         self.clear()
 
     def clear(self) -> None:
-        self.words, self.doc_ids, self.firsts, self.hashes, self.spots = 0, [], [], [], []
+        self.runs, self.hashes, self.doc_ids, self.places = 0, [], [], []
 
     def add(self, doc_ids: np.ndarray, firsts: np.ndarray, hashes: np.ndarray, spots: np.ndarray) -> None:
         """``spots`` are word positions within these documents, rising."""
-        self.doc_ids.append(doc_ids)
-        self.firsts.append(firsts[:-1] + self.words)
+        owner = np.searchsorted(firsts, spots, "right") - 1
         self.hashes.append(hashes)
-        self.spots.append(spots + self.words)
-        self.words += int(firsts[-1])
+        self.doc_ids.append(doc_ids[owner].astype(np.int64))
+        self.places.append((spots - firsts[owner]).astype(np.int32))
+        self.runs += len(spots)
 
     def rows(self) -> Iterator[pa.RecordBatch]:
-        if not self.doc_ids:
+        if not self.runs:
             return
-        doc_ids, firsts = np.concatenate(self.doc_ids), np.concatenate(self.firsts)
-        hashes, spots = np.concatenate(self.hashes), np.concatenate(self.spots)
-        bucket = ((hashes >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)).astype(np.uint16 if self.buckets < 1 << 16 else np.uint32)
+        runs = [np.concatenate(x) for x in (self.hashes, self.doc_ids, self.places)]
+        bucket = ((runs[0] >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)).astype(np.uint16 if self.buckets < 1 << 16 else np.uint32)
         order = np.argsort(bucket, kind="stable")
         cuts = np.searchsorted(bucket[order], np.arange(self.buckets + 1))
-        hashes, spots = hashes[order].astype(self.kind), spots[order]
-        head = (doc_ids.astype(np.int64).tobytes(), firsts.astype(np.uint32).tobytes())
         full = np.flatnonzero(np.diff(cuts)).tolist()
-        steps = [np.diff(spots[cuts[b] : cuts[b + 1]], prepend=0) for b in full]
-        chunk = TaskContext.get().partitionId() << 32 | zlib.crc32(head[0])
-        columns = [
-            pa.array(full, pa.int32()),
-            pa.array([chunk] * len(full), pa.int64()),
-            pa.array([head[0]] * len(full), pa.binary()),
-            pa.array([head[1]] * len(full), pa.binary()),
-            pa.array([hashes[cuts[b] : cuts[b + 1]].tobytes() for b in full], pa.binary()),
-            pa.array([x.astype(np.uint16 if x.max() < 1 << 16 else np.uint32).tobytes() for x in steps], pa.binary()),
-        ]
-        yield pa.RecordBatch.from_arrays(columns, names=["bucket", "chunk", "doc_ids", "firsts", "hashes", "steps"])
+        chunk = TaskContext.get().partitionId() << 32 | zlib.crc32(runs[1].tobytes())
+        packed = [pa.array([x[cuts[b] : cuts[b + 1]].tobytes() for b in full], pa.binary()) for x in (values[order] for values in runs)]
+        yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array([chunk] * len(full), pa.int64()), *packed], names=["bucket", "chunk", "hashes", "doc_ids", "places"])
         self.clear()
 
 
-def _open(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All runs of a bucket: hash, document's number and id, position there."""
-    hashes, owners, ids, places, seen = [], [], [], [], 0
-    for batch in table.to_batches():
-        for row in range(batch.num_rows):
-            doc_ids, firsts, own, steps = (batch.column(i)[row].as_buffer() for i in range(2, 6))
-            doc_ids, firsts, own = np.frombuffer(doc_ids, np.int64), np.frombuffer(firsts, np.uint32), np.frombuffer(own, kind)
-            steps = np.frombuffer(steps, np.uint16 if len(steps) == 2 * len(own) else np.uint32)
-            spots = np.cumsum(steps, dtype=np.int64)
-            owner = np.searchsorted(firsts, spots, "right") - 1
-            hashes.append(own)
-            owners.append(owner + seen)
-            ids.append(doc_ids[owner])
-            places.append(spots - firsts[owner])
-            seen += len(doc_ids)
-    return tuple(map(np.concatenate, (hashes, owners, ids, places)))
-
-
-def _by_chunk(table: pa.Table, hit: np.ndarray, owners: np.ndarray, ids: np.ndarray, places: np.ndarray) -> pa.Table:
+def _open(table: pa.Table) -> Iterator[np.ndarray]:
+    """All runs of a bucket: hashes, ids of their documents, positions there."""
+    for name, kind in (("hashes", np.uint64), ("doc_ids", np.int64), ("places", np.int32)):
+        yield np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[name]])
+
+
+def _by_chunk(table: pa.Table, hit: np.ndarray, ids: np.ndarray, places: np.ndarray) -> pa.Table:
     """What was found, in one row for each row of ``table``."""
     ends = np.cumsum([len(x.as_buffer()) // 8 for x in table["doc_ids"]])
-    cuts = np.searchsorted(owners[hit], [0, *ends])
+    cuts = np.searchsorted(hit, [0, *ends])
     spans = list(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True))
-    ids, places = ids[hit], places[hit].astype(np.int32)
+    ids, places = ids[hit], places[hit]
     return pa.table(
         {
             "chunk": table["chunk"],
@@ -138,21 +115,20 @@ def _groups(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, np.flatnonzero(new), np.cumsum(new) - 1
 
 
-def _in_the_index(table: pa.Table) -> pa.Table:
-    """Runs that equal an indexed block and occur in several documents."""
-    hashes, owners, ids, places = _open(table, np.uint32)
+def _shared(table: pa.Table) -> pa.Table:
+    """Runs that several documents have."""
+    hashes, ids, places = _open(table)
     order, first, number = _groups(hashes)
-    several = np.minimum.reduceat(owners[order], first) != np.maximum.reduceat(owners[order], first)
-    indexed = np.maximum.reduceat(places[order] % BLOCK == 0, first)
-    return _by_chunk(table, np.sort(order[(several & indexed)[number]]), owners, ids, places)
+    several = np.minimum.reduceat(ids[order], first) != np.maximum.reduceat(ids[order], first)
+    return _by_chunk(table, np.sort(order[several[number]]), ids, places)
 
 
 def _seen_before(table: pa.Table) -> pa.Table:
     """Windows that also start in a document with a smaller id."""
-    hashes, owners, ids, places = _open(table, np.uint64)
+    hashes, ids, places = _open(table)
     order, first, number = _groups(hashes)
     later = ids[order] > np.minimum.reduceat(ids[order], first)[number]
-    return _by_chunk(table, np.sort(order[later]), owners, ids, places)
+    return _by_chunk(table, np.sort(order[later]), ids, places)
 
 
 def _constant(hashes: np.ndarray, inside: np.ndarray) -> np.ndarray:
@@ -162,27 +138,41 @@ def _constant(hashes: np.ndarray, inside: np.ndarray) -> np.ndarray:
     return same
 
 
-def _first_blocks(firsts: np.ndarray, same: np.ndarray) -> np.ndarray:
-    """Runs that are blocks of their text, without further ones in a stretch of equal runs."""
-    at = np.arange(len(same))
-    stretch = np.maximum.accumulate(np.where(same, 0, at))
-    place = at - np.repeat(firsts[:-1], np.diff(firsts))[: len(same)]
-    return (place % BLOCK == 0) & (at - stretch < BLOCK)
+def _stretches(same: np.ndarray) -> np.ndarray:
+    """For each run, the first of the equal ones that it follows."""
+    return np.maximum.accumulate(np.where(same, 0, np.arange(len(same))))
+
+
+def _extremes(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
+    """The least or greatest (``pick``) of every ``size`` consecutive values."""
+    span = 1
+    while 2 * span <= size:
+        values = pick(values[:-span], values[span:])
+        span *= 2
+    return pick(values[: len(values) - size + span], values[size - span :])
 
 
-def _pack_runs(buckets: int):
+def _anchors(runs: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Which runs have the smallest hash in some window of their text."""
+    whole, size = within(firsts, WINDOW), WINDOW - BLOCK + 1
+    if not len(whole):
+        return np.zeros(len(runs), dtype=bool)
+    least = np.where(whole, _extremes(runs, size, np.minimum), np.uint64(0))
+    return runs == _extremes(np.pad(least, size - 1), size, np.maximum)
+
+
+def _pack_anchors(buckets: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = Packer(buckets, np.uint32)
+        packer = Packer(buckets)
         for batch in batches:
             texts = utf8(batch.column(1))
             for at, to in slices(texts):
                 found, firsts = word_hashes(texts.slice(at, to - at))
-                inside = within(firsts, BLOCK)
                 runs = windows(found, BLOCK)
-                same = _constant(runs, inside)
-                spots = np.flatnonzero(inside & (~same | _first_blocks(firsts, same)))
+                same = _constant(runs, within(firsts, BLOCK))
+                spots = np.unique(_stretches(same)[_anchors(runs, firsts)])
                 packer.add(batch.column(0).slice(at, to - at).to_numpy(), firsts, runs[spots], spots)
-                if packer.words > CHUNK_WORDS:
+                if packer.runs > CHUNK_RUNS:
                     yield from packer.rows()
         yield from packer.rows()
 
@@ -191,7 +181,7 @@ def _pack_runs(buckets: int):
 
 def _pack_windows(buckets: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = Packer(buckets, np.uint64)
+        packer = Packer(buckets)
         for batch in batches:
             texts = utf8(batch.column(1))
             for at, to in slices(texts):
@@ -204,13 +194,13 @@ def _pack_windows(buckets: int):
                 marked[firsts[owner] + hits.flatten().to_numpy()] = True
                 # What holds for the first run of a repeated word holds for all.
                 same = _constant(runs, inside)
-                marked = marked[np.maximum.accumulate(np.where(same, 0, np.arange(len(runs))))] if len(runs) else marked[:0]
+                marked = marked[_stretches(same)]
                 before = np.concatenate([[0], np.cumsum(marked & inside)])
                 whole = within(firsts, WINDOW)
                 near = before[WINDOW - BLOCK + 1 :][: len(whole)] > before[: len(whole)]
                 spots = np.flatnonzero(whole & near)
                 packer.add(batch.column(0).slice(at, to - at).to_numpy(), firsts, windows(found, WINDOW)[spots], spots)
-                if packer.words > CHUNK_WORDS:
+                if packer.runs > CHUNK_RUNS:
                     yield from packer.rows()
         yield from packer.rows()
 
@@ -224,10 +214,14 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     """
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    hits = stored(_found(docs.mapInArrow(_pack_runs(buckets), PACKED_SCHEMA), _in_the_index), "anchors")
-    hits = hits.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
-    marked = docs.join(hits, "doc_id").select("doc_id", "text", "starts")
-    return stored(_found(marked.mapInArrow(_pack_windows(buckets), PACKED_SCHEMA), _seen_before), "repeats")
+    anchors = stored(_found(docs.mapInArrow(_pack_anchors(buckets), PACKED_SCHEMA), _shared), "anchors")
+    hits = anchors.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    # Most texts have no such anchor and needn't be shuffled.
+    named = docs.join(sent(stored(anchors.select("doc_id").distinct(), "named")), "doc_id", "left_semi")
+    marked = named.join(hits, "doc_id").select("doc_id", "text", "starts")
+    repeats = stored(_found(marked.mapInArrow(_pack_windows(buckets), PACKED_SCHEMA), _seen_before), "repeats")
+    discard(anchors)
+    return repeats
 
 
 def _free_name(taken: list[str], name: str) -> str:
@@ -252,7 +246,9 @@ def without_repeats(docs: DataFrame, tidy: bool = False, counts: bool = True) ->
         docs = docs.drop("n_words", "n_removed")
     names = docs.columns
     column, own = names.index("text"), _free_name(names, "starts")
-    starts = repeated_windows(docs).groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias(own))
+    found = repeated_windows(docs)
+    starts = found.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias(own))
+    named = sent(stored(found.select("doc_id").distinct(), "named"))
     more = [F.lit(0).cast("long").alias(c) for c in ("n_words", "n_removed")] if counts else []
     schema = docs.select("*", *more).schema
 
@@ -282,7 +278,9 @@ def without_repeats(docs: DataFrame, tidy: bool = False, counts: bool = True) ->
                 columns += [pa.array(total, pa.int64()), pa.array(removed, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return docs.join(starts, "doc_id", "left").select(*(docs[c] for c in names), own).mapInArrow(cut, schema)
+    repeating = docs.join(named, "doc_id", "left_semi").join(starts, "doc_id").select(*(docs[c] for c in names), own)
+    others = docs.join(named, "doc_id", "left_anti").select(*(docs[c] for c in names), F.lit(None).cast("array<int>").alias(own))
+    return repeating.unionAll(others).mapInArrow(cut, schema)
 
 
 def deduplicated_passages(spark: SparkSession, source_dir: str) -> DataFrame:

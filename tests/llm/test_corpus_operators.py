@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from certlake.llm import fingerprints, language, language_model, lexicon, near_copies, packing, repeats, sharding, subwords, token_blocks, vector_search
+from certlake.llm import fingerprints, language, language_model, lexicon, near_copies, packing, repeats, sharding, subwords, texts, token_blocks, vector_search
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, note string"
@@ -204,6 +204,19 @@ def test_one_repeated_word_at_any_position(spark):
     assert found == {0: 0, 1: 60, 2: 0, 3: 50, 4: 0, 5: 0}
 
 
+def test_few_runs_are_compared_to_find_repeats():
+    rng = np.random.default_rng(5)
+    passage = rng.integers(1 << 63, size=repeats.WINDOW, dtype=np.uint64)
+    chosen = []
+    for before in (1_000, 1_013):
+        words = np.concatenate([rng.integers(1 << 63, size=before, dtype=np.uint64), passage, rng.integers(1 << 63, size=2_000, dtype=np.uint64)])
+        runs = texts.windows(words, repeats.BLOCK)
+        anchors = repeats._anchors(runs, np.array([0, len(words)]))
+        assert anchors.mean() < 0.1
+        chosen.append(set(runs[anchors].tolist()))
+    assert len(chosen[0] & chosen[1]) >= 1
+
+
 def test_language_model(docs, rows):
     tokens = {d: [*WORD.findall(lowered(t)), "\n"] for d, t, *_ in rows}
     counts = Counter(w for d, t in tokens.items() if d % 2 for w in t)
