@@ -32,6 +32,8 @@ WINDOW = 50
 BLOCK = WINDOW // 2
 #: Runs that a task gathers before it hands them on.
 CHUNK_RUNS = 500_000
+#: Bytes of text that a task cuts before it hands them on.
+CUT_BYTES = 4_000_000
 
 PACKED_SCHEMA = "bucket int, chunk long, hashes binary, doc_ids binary, places binary"
 PLACES_SCHEMA = "chunk long, doc_ids binary, places binary"
@@ -253,7 +255,8 @@ def without_repeats(docs: DataFrame, tidy: bool = False, counts: bool = True) ->
     schema = docs.select("*", *more).schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # Small parts, as texts, their copies and what is handed back take memory at once.
+        for batch in (whole.slice(at, to - at) for whole in batches for at, to in slices(utf8(whole.column(column)), CUT_BYTES)):
             kept, total, removed = [], [], []
             for text, spots in zip(batch.column(column), batch.column(len(names)), strict=True):
                 raw = text.as_buffer().to_pybytes() if text.is_valid else b""
