@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -53,3 +54,11 @@ def test_documents_without_languages(spark, rows):
     nameless = spark.createDataFrame([(*r[:2], None, *r[3:]) for r in rows], SCHEMA)
     with pytest.raises(ValueError, match="language"):
         corpus_pipeline.identified(spark, nameless, "")
+
+
+def test_python_gets_small_batches(spark, rows):
+    """However long the texts are, a worker holds few of them at once."""
+    corpus_pipeline.identified(spark, spark.createDataFrame(rows, SCHEMA), "")
+    long = spark.range(24, numPartitions=1).selectExpr("repeat('word ', 200000) AS text")
+    sizes = long.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"bytes": [b.nbytes]}) for b in batches), "bytes long")
+    assert max(r.bytes for r in sizes.collect()) < 6_000_000
