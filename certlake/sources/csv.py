read_inferred_csv: try type patterns only on values that start like a number

Symptom: Finding the types of an export took three times the CPU of storing it.
Evidence: For the domestic register (1.1 million rows) that stage used 146 s of JVM CPU; every text was tried against four patterns.
Fix: A value is compared first; only those that start with a digit or a minus meet the patterns. Types and counts stay the same.
Effect: at 1 GB of input CPU 4959 -> 2899 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.97 GB, longest task 208 -> 78 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 23237 -> 14132 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 23.84 -> 23.84 GB, longest task 268 -> 101 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 4596 -> 2855 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 3.94 GB, longest task 188 -> 79 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -91,7 +91,11 @@ _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def _kind(value: Column) -> Column:
-    """The narrowest kind of a non-null text."""
+    """The narrowest kind of a non-null text.
+
+    Numbers and dates start with a digit or a minus.  Most values don't, so this is
+    compared first and the patterns are tried on the rest only.
+    """
     fits = [
         (F.rlike(value, F.lit(r"^-?[0-9]+\z")) & value.try_cast("bigint").isNotNull(), BIGINT),
         (F.rlike(value, F.lit(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z")), DOUBLE),
@@ -101,7 +105,7 @@ def _kind(value: Column) -> Column:
     found = F.lit(TEXT)
     for fit, kind in reversed(fits):
         found = F.when(fit, F.lit(kind)).otherwise(found)
-    return found
+    return F.when(value.between("-", ":"), found).otherwise(F.lit(TEXT))
 
 
 def column_types(text: DataFrame) -> DataFrame:

@@ -77,6 +77,18 @@ def test_types_follow_from_all_values(spark, tmp_path):
     assert {r.text for r in typed.collect()} == set(columns["text"])
 
 
+def test_only_values_that_start_like_numbers_are_matched_against_patterns(spark):
+    values = {
+        "5": "bigint", "-5": "bigint", "-0.5": "double", "9e9": "double", "0001-01-01": "date", "2020-01-01T10:00": "timestamp",
+        ".5": "string", "+5": "string", "/5": "string", ":5": "string", "-": "string", "5 High St": "string", "٣": "string", "~": "string", "": "string", None: "string",
+    }
+    text = spark.createDataFrame([tuple(values)] * 2, ", ".join(f"c{i} string" for i in range(len(values))))
+    got = [(r.type, r.filled) for r in csv.column_types(text).collect()]
+    assert got == [(kind, 0 if value is None else 2) for value, kind in values.items()]
+    plan = csv.column_types(text.select("c0"))._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.find("<= :)") < plan.find("RLIKE")
+
+
 def test_fuels_are_standardised_once_and_joined_back(spark, tmp_path):
     rows = [(1, "Grid Supplied Electricity & Gas"), (2, None), (3, "OIL"), (4, "OIL")]
     spark.createDataFrame(rows, "LMK_KEY long, MAIN_HEATING_FUEL string").write.parquet(str(tmp_path / "nondom_certs.parquet"))
