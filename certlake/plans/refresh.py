@@ -52,13 +52,14 @@ def apply_delivery(spark: SparkSession, certificates: DataFrame, source_dir: str
 
     digests = stage.stage_and_reload(home_digests(certificates), f"{folder}/delivered")
     known = stage.version_info(spark, homes_path) == setting
-    affected = differing_homes(stage.read_stage(spark, homes_path), digests) if known else digests.select("UPRN")
-    affected = stage.stage_and_reload(affected, f"{folder}/affected")
-    cleaned = affected.count()
+    homes = cleaned = digests.count()
+    if known:
+        affected = stage.stage_and_reload(differing_homes(stage.read_stage(spark, homes_path), digests), f"{folder}/affected")
+        cleaned = affected.count()
     if cleaned or not known:
         if known:
-            homes = affected.withColumnRenamed("UPRN", "_home")
-            certificates = certificates.join(homes, parse_uprn(F.col("UPRN")) == F.col("_home"), "left_semi")
+            differing = affected.withColumnRenamed("UPRN", "_home")
+            certificates = certificates.join(differing, parse_uprn(F.col("UPRN")) == F.col("_home"), "left_semi")
         rows = cleaning.clean_domestic_frame(certificates, locations, cleaning.domestic_rules(spark, source_dir), f"{folder}/dictionary")
         if known:
             rows = stage.read_stage(spark, clean_path).join(affected, "UPRN", "left_anti").unionByName(rows)
@@ -66,7 +67,7 @@ def apply_delivery(spark: SparkSession, certificates: DataFrame, source_dir: str
     if cleaned or not known or stage.version_info(spark, table_path) != scottish:
         published = publication.gb_domestic_frame(stage.read_stage(spark, clean_path), cleaning.current_domestic_scotland(spark, source_dir))
         stage.write_stage(published, table_path, info=scottish)
-    stage.write_stage(spark.createDataFrame([(cleaned, digests.count())], "homes_cleaned long, homes long"), f"{folder}/report")
+    stage.write_stage(spark.createDataFrame([(cleaned, homes)], "homes_cleaned long, homes long"), f"{folder}/report")
     if cleaned or not known:
         stage.write_stage(digests, homes_path, info=setting)
     return stage.read_stage(spark, table_path)

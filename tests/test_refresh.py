@@ -34,6 +34,10 @@ def test_only_differing_homes_are_cleaned(spark, odd_dir, tmp_path):
     old = certificates.where(key % 5 != 0).withColumn("TENURE", F.when(key % 7 != 0, F.col("TENURE")))
     new = certificates.where(key % 6 != 0)
     refresh.apply_delivery(spark, old, odd_dir, folder)
+    # All homes are new in the first delivery, so none are listed again.
+    assert stage.current_version(spark, f"{folder}/affected") is None
+    first = stage.read_stage(spark, f"{folder}/report").first()
+    assert first.homes_cleaned == first.homes == refresh.home_digests(old).count()
     updated = refresh.apply_delivery(spark, new, odd_dir, folder)
     clean = cleaning.clean_domestic_frame(new, tables.read_table(spark, odd_dir, tables.LOCATIONS), cleaning.domestic_rules(spark, odd_dir))
     assert same(updated, publication.gb_domestic_frame(clean, cleaning.current_domestic_scotland(spark, odd_dir)))
